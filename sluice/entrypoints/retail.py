@@ -55,8 +55,8 @@ SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 def fill_sales_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed raw sales values with missing ones replaced by their sentinels."""
     raw = read_table(spark, root, "crm_sales_details")
-    defaults = {**{c: UNKNOWN for c in SALES_TEXT}, **{c: "0" for c in SALES_MEASURES},
-                **{c: DEFAULT_DATE for c in SALES_DATES}}
+    defaults = {**{c: UNKNOWN for c in SALES_TEXT}, **{c: DEFAULT_DATE for c in SALES_DATES},
+                **{c: "0" for c in SALES_MEASURES}}
     return raw.select(*[blank_to(F.trim(c), d).alias(c) for c, d in defaults.items()])
 
 
