@@ -51,7 +51,8 @@ def _build(spark: SparkSession, root: str, label: str = "housing", **kw) -> H.Hi
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).history
+    """The published history of a gated build (stage metrics not collected)."""
+    return _build(spark, root, audit=False).history
 
 
 # --- row-wise cleaning views --------------------------------------------------
@@ -78,7 +79,7 @@ def property_validity_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_values(spark: SparkSession, root: str) -> DataFrame:
     """Whole-value replacements of ZIP classifications and property classes."""
-    raw, _, pages = (read_table(spark, root, "property_rolls"), None, read_table(spark, root, "zip_pages"))
+    raw, pages = read_table(spark, root, "property_rolls"), read_table(spark, root, "zip_pages")
     zip_rows = H.zip_page_rows(pages)
     zip_part = zip_rows.select(
         F.lit("zip").alias("source"), F.col("classification_class").alias("original"),
@@ -118,7 +119,8 @@ def zip_page_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zip_lookup_clean(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).zip_lookup.select("dim_zip_code", "dim_classification_class", "dim_city")
+    """The gated, published ZIP lookup of the latest listing page."""
+    return H.publish_zip_lookup(read_table(spark, root, "zip_pages"), _warehouse(spark, "zip"), _params())
 
 
 def property_clean(spark: SparkSession, root: str) -> DataFrame:

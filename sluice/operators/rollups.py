@@ -20,25 +20,22 @@ def share_rollup(
 ) -> DataFrame:
     """Name list and share total per key, keeping totals in ``[low, high]``.
 
-    The share total is a plain partial aggregate.  Names are collected only
-    for keys that pass the total check, and only after they are made
-    distinct per key: an account with a huge owner list whose shares do
-    not add up (a timeshare) is filtered out before any list is built, and
-    no key's raw lines are ever gathered into one task.  Keys whose total
-    is NULL (no valid share) drop out.  A kept key with no non-NULL name
-    gets an empty list.
+    Lines are first summed per (key, name): that shuffle is keyed by the
+    name too, so an account with a huge owner list is spread over many
+    tasks.  Share totals and name lists are both derived from that one
+    aggregate (Spark reuses its exchange), and names are collected only
+    for keys whose total passes: an account whose shares do not add up
+    (a timeshare with thousands of owners) is dropped before any list is
+    built.  Keys whose total is NULL (no valid share) drop out.  A kept
+    key with no non-NULL name gets an empty list.
     """
     keys = list(keys)
-    totals = (
-        lines.groupBy(*keys)
-        .agg(F.sum(share_col).alias(total_out))
-        .filter(F.col(total_out).between(F.lit(str(low)).cast("decimal(10,2)"), F.lit(str(high)).cast("decimal(10,2)")))
-    )
-    names = (
-        lines.filter(F.col(name_col).isNotNull())
-        .select(*keys, F.col(name_col).alias("__name"))
-        .distinct()
-    )
+    lo = F.lit(str(low)).cast("decimal(10,2)")
+    hi = F.lit(str(high)).cast("decimal(10,2)")
+    per_name = lines.groupBy(*keys, F.col(name_col).alias("__name")).agg(F.sum(share_col).alias("__s"))
+    totals = (per_name.groupBy(*keys).agg(F.sum("__s").alias(total_out))
+              .filter(F.col(total_out).between(lo, hi)))
+    names = per_name.filter(F.col("__name").isNotNull()).select(*keys, "__name")
     kept_names = names.join(totals.select(*keys), keys_cond(names, totals, keys), "left_semi")
     lists = kept_names.groupBy(*keys).agg(F.sort_array(F.collect_list("__name")).alias(names_out))
     out = totals.join(lists, keys_cond(totals, lists, keys), "left")

@@ -112,6 +112,7 @@ class HousingParams:
     brackets: BracketCuts = HOUSING_BRACKETS
     durations: DurationClasses = HOUSING_DURATIONS
     run_id: str = "run"
+    audit: bool = True
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -531,6 +532,33 @@ def _log_checks(log: AuditLog, checks: list) -> None:
         log.check(NOTEBOOK[r["gate"]], table, r["check_name"], r["status"], msg)
 
 
+def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingParams,
+                       log: AuditLog | None = None) -> DataFrame:
+    """Clean the latest listing page into the ZIP lookup, gate it, publish it.
+
+    Raises ``GateFailed`` (after logging) when the lookup is empty or a
+    ZIP check fails; nothing is published then.
+    """
+    log = log or AuditLog(warehouse, params.run_id)
+    log.start("zip_codes_silver", "", "bronze.zip_codes", "silver.zip_codes")
+    staged = warehouse.stage(clean_zip_lookup(pages, params.listing_url, params.table_class), "zip_lookup")
+    rows = [r.asDict() for r in run_checks(staged, "zip", ZIP_CHECKS).collect()]
+    failed = sorted(r["check_name"] for r in rows if r["status"] == "FAIL")
+    clean_rows = staged.count()
+    if clean_rows == 0:
+        failed = sorted(set(failed) | {"no_rows"})
+    for r in rows:
+        log.check("zip_codes_silver", "zip", r["check_name"], r["status"], "" if r["status"] == "PASS" else str(r["measure"]))
+    if params.audit:
+        raw_rows = zip_page_rows(latest_listing(pages, params.listing_url), params.table_class).count()
+        log.metrics("zip_codes_silver", "", ["raw_rows", "clean_rows"], [raw_rows, clean_rows])
+    log.finish("zip_codes_silver", "", failed)
+    if failed:
+        log.flush()
+        raise GateFailed("zip", None, failed)
+    return warehouse.overwrite(staged, "silver", "zip_codes")
+
+
 def build_history(
     raw_property: DataFrame,
     raw_owners: DataFrame,
@@ -551,15 +579,14 @@ def build_history(
     raw_property = loaded_before(raw_property, params.files_before)
     raw_owners = loaded_before(raw_owners, params.files_before)
 
-    log.start("zip_codes_silver", "", "zip_pages", "silver.zip_codes")
-    zip_lookup = warehouse.stage(clean_zip_lookup(pages, params.listing_url, params.table_class), "zip_lookup")
+    zip_lookup = publish_zip_lookup(pages, warehouse, params, log)
     prop = warehouse.stage(clean_property(raw_property, params.years), "property_clean", [YEAR])
     prop = prop.select(*PROPERTY_CLEAN_COLUMNS)
     owners = warehouse.stage(clean_owners(raw_owners, params.years), "owner_clean", [YEAR])
     owners = owners.select(ACCOUNT, YEAR, "dim_name_list")
 
     checks = all_check_results(prop, owners, zip_lookup, params.min_rows)
-    check_rows = [r.asDict() for r in checks.collect()]
+    check_rows = [r.asDict() for r in checks.filter(F.col("gate") != "zip").collect()]
     _log_checks(log, check_rows)
     gates: dict[tuple, list[str]] = {}
     for r in check_rows:
@@ -567,24 +594,15 @@ def build_history(
         if r["status"] == "FAIL":
             gates[(r["gate"], r[YEAR])].append(r["check_name"])
 
-    zip_failed = sorted(gates.get(("zip", None), ["no_rows"]))
-    zip_count = zip_lookup.count()
-    log.metrics("zip_codes_silver", "", ["raw_rows", "clean_rows"],
-                [zip_page_rows(latest_listing(pages, params.listing_url), params.table_class).count(), zip_count])
-    if zip_count == 0:
-        zip_failed = sorted(set(zip_failed) | {"no_rows"})
-    log.finish("zip_codes_silver", "", zip_failed)
-    if zip_failed:
-        log.flush()
-        raise GateFailed("zip", None, zip_failed)
-
-    profile = {r[YEAR]: r for r in property_profile(raw_property, prop).collect()}
     years = sorted({y for (g, y) in gates if g in ("property", "owners") and y is not None})
-    owner_stats = {r[YEAR]: r for r in owners.groupBy(YEAR).agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.size("dim_name_list") == 0).alias("empty_name_lists")).collect()}
-    owner_raw = {r[YEAR]: r["n"] for r in raw_owners.groupBy(
-        year_start(owner_year(raw_owners)).alias(YEAR)).agg(F.count(F.lit(1)).alias("n")).collect()}
+    profile, owner_stats, owner_raw = {}, {}, {}
+    if params.audit:
+        profile = {r[YEAR]: r for r in property_profile(raw_property, prop).collect()}
+        owner_stats = {r[YEAR]: r for r in owners.groupBy(YEAR).agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_if(F.size("dim_name_list") == 0).alias("empty_name_lists")).collect()}
+        owner_raw = {r[YEAR]: r["n"] for r in raw_owners.groupBy(
+            year_start(owner_year(raw_owners)).alias(YEAR)).agg(F.count(F.lit(1)).alias("n")).collect()}
     passing = []
     for y in years:
         stage = _stage_name(y)
@@ -599,9 +617,10 @@ def build_history(
                          p["empty_market_value_rows"], p["invalid_zips"]])
         log.finish("property_silver", stage, sorted(pf))
         log.start("owners_silver", stage, "bronze.owners", f"silver.owners_{stage}")
-        o = owner_stats.get(y)
-        log.metrics("owners_silver", stage, ["raw_rows", "clean_rows", "empty_name_lists"],
-                    [owner_raw.get(y, 0), o["clean_rows"] if o else 0, o["empty_name_lists"] if o else 0])
+        if params.audit:
+            o = owner_stats.get(y)
+            log.metrics("owners_silver", stage, ["raw_rows", "clean_rows", "empty_name_lists"],
+                        [owner_raw.get(y, 0), o["clean_rows"] if o else 0, o["empty_name_lists"] if o else 0])
         log.finish("owners_silver", stage, sorted(of))
         log.start("joined_silver", stage, "silver", "silver.history")
         if pf or of:
@@ -611,7 +630,9 @@ def build_history(
 
     gated_prop = prop.filter(F.col(YEAR).isin(passing)) if passing else prop.limit(0)
     gated_owners = owners.filter(F.col(YEAR).isin(passing)) if passing else owners.limit(0)
-    orphans = {r[YEAR]: r for r in orphan_report(gated_prop, gated_owners, zip_lookup).collect()}
+    orphans = {}
+    if params.audit:
+        orphans = {r[YEAR]: r for r in orphan_report(gated_prop, gated_owners, zip_lookup).collect()}
     for y in passing:
         stage = _stage_name(y)
         r = orphans.get(y)
