@@ -35,7 +35,7 @@ RUNS = ("gold", "bracket_runs")
 def _read_history(wh: Warehouse) -> DataFrame | None:
     if not wh.exists(*HISTORY):
         return None
-    return wh.read(*HISTORY).select(*H.HISTORY_COLUMNS)
+    return wh.read(*HISTORY, _empty_history_schema())
 
 
 def _write_history_partitions(wh: Warehouse, rows: DataFrame, label: str) -> DataFrame:
@@ -98,8 +98,16 @@ def _empty_history_schema():
     ])
 
 
+def _runs_schema():
+    from pyspark.sql import types as T
+    return T.StructType([
+        T.StructField(H.ACCOUNT, T.StringType()), T.StructField("quartile", T.StringType()),
+        T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
+    ])
+
+
 def publish_runs(wh: Warehouse, history: DataFrame, params: H.HousingParams) -> DataFrame:
-    return wh.overwrite(H.bracket_runs(history, params.brackets), *RUNS).select(*H.RUN_COLUMNS)
+    return wh.overwrite(H.bracket_runs(history, params.brackets), *RUNS)
 
 
 def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H.HousingParams,
@@ -123,7 +131,7 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
     years = sorted({int(r["__y"]) for r in touched.select("__y").distinct().collect()
                     if r["__y"] and r["__y"].isdigit()})
     if not years:
-        return wh.read(*RUNS).select(*H.RUN_COLUMNS)
+        return wh.read(*RUNS, _runs_schema())
     accounts = touched.select(H.ACCOUNT).distinct()
 
     fresh = year_rows(raw_property, raw_owners, pages, wh, replace(params, run_id=f"{params.run_id}-late"),
@@ -135,7 +143,7 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
     kept = current.filter(in_years).join(accounts, H.ACCOUNT, "left_anti")
     history = _write_history_partitions(wh, kept.unionByName(fresh), "late")
 
-    old_runs = wh.read(*RUNS).select(*H.RUN_COLUMNS)
+    old_runs = wh.read(*RUNS, _runs_schema())
     untouched = old_runs.join(accounts, H.ACCOUNT, "left_anti")
     redone = H.bracket_runs(history.join(accounts, H.ACCOUNT, "left_semi"), params.brackets)
     staged = wh.stage(untouched.unionByName(redone), "runs")

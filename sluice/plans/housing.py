@@ -238,8 +238,8 @@ def property_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
         F.count_if(F.col("m_total_market_value") == 0).alias("empty_market_value_rows"),
         F.count_if(F.col("dim_zip_code") == ZIP_SENTINEL).alias("invalid_zips"),
     )
-    out = raw_counts.join(clean_counts, YEAR, "left")
-    return out.select(YEAR, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+    out = raw_counts.join(clean_counts, raw_counts[YEAR].eqNullSafe(clean_counts[YEAR]), "left")
+    return out.select(raw_counts[YEAR], *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                               ("raw_rows", "clean_rows", "empty_street_rows",
                                "empty_market_value_rows", "invalid_zips")])
 

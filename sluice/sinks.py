@@ -26,14 +26,18 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
+        """True once a table has been written (even with no rows)."""
         try:
-            self.spark.read.parquet(self.path(layer, name)).schema
+            self.spark.read.format("text").load(self.path(layer, name)).limit(0).collect()
             return True
         except AnalysisException:
             return False
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def read(self, layer: str, name: str, schema=None) -> DataFrame:
+        """Read a table; with ``schema`` an empty table reads back too, in column order."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.schema(schema).parquet(self.path(layer, name)).select(*schema.names)
 
     def overwrite(
         self,
@@ -49,14 +53,14 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
             writer = writer.option("partitionOverwriteMode", "dynamic" if partitions_only else "static")
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        return self.read(layer, name, df.schema)
 
     def create_once(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, bool]:
         """Write only when the table is absent; returns (table, written)."""
         if self.exists(layer, name):
-            return self.read(layer, name), False
+            return self.read(layer, name, df.schema), False
         df.write.mode("errorifexists").parquet(self.path(layer, name))
-        return self.read(layer, name), True
+        return self.read(layer, name, df.schema), True
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
@@ -76,7 +80,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.schema.names)
 
 
 def upsert(
