@@ -409,6 +409,200 @@ JOIN single s ON c.dim_sales_order_number = s.dim_sales_order_number AND c.dim_p
 WHERE c.dim_sales_order_number <> 'unknown' AND c.dim_product_key <> 'unknown'
 """
 
+
+def _collapse(c: str) -> str:
+    return f"regexp_replace({c}, '[\\s-]+', '_', 'g')"
+
+
+_CLEAN_PRODUCTS_ALL = f"""
+prd AS (
+  SELECT {_blank('prd_id')} AS dim_product_id, {_collapse(_blank('prd_key'))} AS k,
+         {_collapse(_blank('prd_nm'))} AS dim_product_name, {_blank('prd_cost', '0')} AS cost,
+         CASE {_blank('prd_line')} WHEN 'r' THEN 'road' WHEN 's' THEN 'standard' WHEN 'm' THEN 'mountain'
+              WHEN 't' THEN 'touring' ELSE {_blank('prd_line')} END AS dim_product_line,
+         {_iso_date('prd_start_dt')} AS dim_product_start_date, {_iso_date('prd_end_dt')} AS dim_product_end_date
+  FROM crm_prd_info),
+clean_products AS (
+  SELECT dim_product_id,
+         CASE WHEN k = 'unknown' THEN 'unknown' ELSE substr(k, 1, 5) END AS dim_category_id,
+         CASE WHEN k = 'unknown' THEN 'unknown' ELSE substr(k, 7) END AS dim_product_key,
+         CASE WHEN k = 'unknown' THEN 'unknown' ELSE substr(k, 1, 100) END AS intelligent_key,
+         dim_product_name, {_int_text('cost')} AS m_product_cost, dim_product_line,
+         dim_product_start_date, dim_product_end_date, true AS is_valid
+  FROM prd WHERE dim_product_line IN ('road', 'standard', 'mountain', 'touring'))
+"""
+
+CLEAN_CRM_PRODUCTS_SQL = "WITH " + _CLEAN_PRODUCTS_ALL + " SELECT * FROM clean_products"
+
+
+def _trailing_split(k: str) -> str:
+    return (f"CASE WHEN {k} = 'unknown' THEN 'unknown' ELSE substr({k}, greatest(length({k}) - 4, 1)) END "
+            f"AS dim_customer_id, "
+            f"CASE WHEN {k} = 'unknown' THEN 'unknown' ELSE substr({k}, 1, greatest(length({k}) - 5, 0)) END "
+            f"AS dim_customer_id_prefix, "
+            f"CASE WHEN {k} = 'unknown' THEN 'unknown' ELSE substr({k}, 1, 100) END AS intelligent_key")
+
+
+_CLEAN_ERP = f"""
+ec_raw AS (SELECT {_blank('cid')} AS k, {_iso_date('bdate')} AS dim_customer_birthdate,
+                  {_blank('gen')} AS dim_customer_gender FROM erp_cust_az12),
+clean_erp_customers AS (SELECT {_trailing_split('k')}, dim_customer_birthdate, dim_customer_gender FROM ec_raw),
+el_raw AS (
+  SELECT replace({_blank('cid')}, '-', '') AS k,
+         CASE WHEN {_blank('cntry')} = 'australia' THEN 'au'
+              WHEN {_blank('cntry')} IN ('us', 'usa', 'united states') THEN 'us'
+              WHEN {_blank('cntry')} = 'canada' THEN 'ca'
+              WHEN {_blank('cntry')} IN ('deutschland', 'de', 'germany') THEN 'de'
+              WHEN {_blank('cntry')} = 'united kingdom' THEN 'uk'
+              WHEN {_blank('cntry')} = 'france' THEN 'france' ELSE {_blank('cntry')} END AS dim_country
+  FROM erp_loc_a101),
+clean_erp_locations AS (
+  SELECT {_trailing_split('k')}, dim_country, true AS is_valid FROM el_raw
+  WHERE dim_country IN ('au', 'us', 'ca', 'de', 'uk', 'france', 'unknown'))
+"""
+
+CLEAN_ERP_CUSTOMERS_SQL = "WITH " + _CLEAN_ERP + " SELECT * FROM clean_erp_customers"
+CLEAN_ERP_LOCATIONS_SQL = "WITH " + _CLEAN_ERP + " SELECT * FROM clean_erp_locations"
+
+_CATEGORIES = f"""
+cat_c AS (
+  SELECT {_blank('id')} AS dim_category_id, {_blank('cat')} AS dim_category,
+         {_collapse(_blank('subcat'))} AS dim_subcategory,
+         CASE {_blank('maintenance')} WHEN 'yes' THEN 'true' WHEN 'no' THEN 'false'
+              ELSE {_blank('maintenance')} END AS dim_maintenence
+  FROM erp_px_cat_g1v2),
+clean_categories AS (
+  SELECT *, true AS is_valid FROM cat_c
+  WHERE dim_category IN ('accessories', 'bikes', 'clothing', 'components') AND dim_maintenence IN ('true', 'false'))
+"""
+
+
+def _published(name: str, source: str, key: str) -> str:
+    return (f"{name} AS (SELECT * FROM {source} WHERE {key} <> 'unknown' AND {key} IN "
+            f"(SELECT {key} FROM {source} GROUP BY 1 HAVING count(*) = 1))")
+
+
+_STAR = ("WITH " + _CLEAN_CUSTOMERS + "," + _CLEAN_ERP + "," + _CLEAN_PRODUCTS_ALL + "," + _CATEGORIES + ","
+         + _CLEAN_SALES + "," + ",".join([
+             _published("pub_customers", "clean_customers", "dim_customer_id"),
+             _published("pub_erp_customers", "clean_erp_customers", "dim_customer_id"),
+             _published("pub_locations", "clean_erp_locations", "dim_customer_id"),
+             _published("pub_products", "clean_products", "dim_product_id"),
+             _published("pub_categories", "clean_categories", "dim_category_id"),
+         ]) + """,
+single_sales AS (SELECT dim_sales_order_number, dim_product_key FROM clean_sales GROUP BY 1, 2 HAVING count(*) = 1),
+fact AS (
+  SELECT c.* FROM clean_sales c
+  JOIN single_sales s ON c.dim_sales_order_number = s.dim_sales_order_number AND c.dim_product_key = s.dim_product_key
+  WHERE c.dim_sales_order_number <> 'unknown' AND c.dim_product_key <> 'unknown'),
+dim_customers AS (
+  SELECT coalesce(a.dim_customer_id, b.dim_customer_id, c.dim_customer_id) AS dim_customer_id,
+         a.dim_customer_first_name, a.dim_customer_last_name, a.dim_customer_marital_status,
+         coalesce(a.dim_customer_gender, b.dim_customer_gender) AS dim_customer_gender,
+         a.dim_customer_create_date, b.dim_customer_birthdate, c.dim_country
+  FROM pub_customers a
+  FULL JOIN pub_erp_customers b ON a.dim_customer_id = b.dim_customer_id
+  FULL JOIN pub_locations c ON coalesce(a.dim_customer_id, b.dim_customer_id) = c.dim_customer_id),
+dim_products AS (
+  SELECT p.dim_product_key, p.dim_product_name, p.dim_product_line, p.dim_product_start_date,
+         p.dim_product_end_date, p.m_product_cost, coalesce(p.dim_category_id, c.dim_category_id) AS dim_category_id,
+         c.dim_category, c.dim_subcategory, c.dim_maintenence
+  FROM pub_products p FULL JOIN pub_categories c ON p.dim_category_id = c.dim_category_id)
+""")
+
+DIM_CUSTOMERS_SQL = _STAR + " SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = _STAR + " SELECT * FROM dim_products"
+SALES_BY_CATEGORY_COUNTRY_SQL = _STAR + """
+SELECT CAST(CASE WHEN f.dim_sales_order_id <> DATE '0001-01-01' THEN year(f.dim_sales_order_id) END AS INTEGER)
+         AS order_year,
+       p.dim_category, c.dim_country, sum(f.m_sale_value) AS revenue, sum(f.m_sales_quantity) AS quantity,
+       count(*) AS lines
+FROM fact f
+LEFT JOIN dim_customers c ON f.dim_customer_id = c.dim_customer_id
+LEFT JOIN (SELECT * FROM dim_products WHERE dim_product_end_date = DATE '0001-01-01') p
+  ON f.dim_product_key = p.dim_product_key
+GROUP BY 1, 2, 3
+"""
+FACT_ORPHAN_KEYS_SQL = _STAR + """
+SELECT 'customer' AS kind, count(*) AS orphan_lines, count(DISTINCT dim_customer_id) AS orphan_keys
+FROM fact WHERE dim_customer_id NOT IN (SELECT dim_customer_id FROM dim_customers WHERE dim_customer_id IS NOT NULL)
+UNION ALL
+SELECT 'product', count(*), count(DISTINCT dim_product_key)
+FROM fact WHERE dim_product_key NOT IN (SELECT dim_product_key FROM dim_products WHERE dim_product_key IS NOT NULL)
+"""
+
+CONFORM_ZIP_SQL = "WITH " + _PROPERTY_CLEAN + "," + _ZIP_LOOKUP + """
+SELECT p.dim_account_number, p.dim_year_date,
+       CASE WHEN z.dim_zip_code IS NULL THEN '00000' ELSE p.dim_zip_code END AS dim_zip_code,
+       coalesce(z.dim_city, p.dim_city) AS dim_city, p.dim_street, p.dim_state_class, p.m_building_area,
+       p.m_land_area, p.m_total_market_value
+FROM property_clean p LEFT JOIN zip_lookup z ON p.dim_zip_code = z.dim_zip_code
+"""
+
+OWNER_ENRICHMENT_SQL = "WITH " + _PROPERTY_CLEAN + "," + _OWNER_CLEAN + "," + _ZIP_LOOKUP + """
+SELECT p.dim_account_number, p.dim_year_date,
+       CASE WHEN z.dim_zip_code IS NULL THEN '00000' ELSE p.dim_zip_code END AS dim_zip_code,
+       coalesce(z.dim_city, p.dim_city) AS dim_city, p.dim_street, p.dim_state_class, p.m_building_area,
+       p.m_land_area, p.m_total_market_value, o.dim_name_list
+FROM property_clean p LEFT JOIN zip_lookup z ON p.dim_zip_code = z.dim_zip_code
+LEFT JOIN owner_clean o ON p.dim_account_number = o.dim_account_number AND p.dim_year_date = o.dim_year_date
+"""
+
+ORPHAN_COUNTS_SQL = "WITH " + _PROPERTY_CLEAN + "," + _OWNER_CLEAN + "," + _ZIP_LOOKUP + """,
+years AS (SELECT DISTINCT dim_year_date FROM property_clean)
+SELECT y.dim_year_date,
+  (SELECT count(*) FROM property_clean p WHERE p.dim_year_date IS NOT DISTINCT FROM y.dim_year_date
+     AND p.dim_zip_code NOT IN (SELECT dim_zip_code FROM zip_lookup)) AS property_rows_without_zip,
+  (SELECT count(*) FROM zip_lookup z WHERE z.dim_zip_code NOT IN (
+     SELECT dim_zip_code FROM property_clean p WHERE p.dim_year_date IS NOT DISTINCT FROM y.dim_year_date))
+     AS zip_rows_without_property,
+  (SELECT count(*) FROM property_clean p WHERE p.dim_year_date IS NOT DISTINCT FROM y.dim_year_date
+     AND NOT EXISTS (SELECT 1 FROM owner_clean o WHERE o.dim_account_number = p.dim_account_number
+                     AND o.dim_year_date = p.dim_year_date)) AS property_rows_without_owner,
+  (SELECT count(*) FROM owner_clean o WHERE o.dim_year_date IS NOT DISTINCT FROM y.dim_year_date
+     AND NOT EXISTS (SELECT 1 FROM property_clean p WHERE o.dim_account_number = p.dim_account_number
+                     AND o.dim_year_date = p.dim_year_date)) AS owner_rows_without_property
+FROM years y
+"""
+
+CHECK_UNIQUE_SQL = "WITH " + _PROPERTY_CLEAN + "," + _OWNER_CLEAN + "," + _ZIP_LOOKUP + """
+SELECT 'zip_lookup_clean' AS test_table, CAST(NULL AS DATE) AS dim_year_date,
+       count(*) FILTER (WHERE n > 1) AS violations,
+       CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT dim_zip_code, count(*) AS n FROM zip_lookup GROUP BY 1)
+UNION ALL
+SELECT 'owner_clean', d, count(*) FILTER (WHERE n > 1),
+       CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END
+FROM (SELECT dim_year_date AS d, dim_account_number, count(*) AS n FROM owner_clean GROUP BY 1, 2) GROUP BY d
+UNION ALL
+SELECT 'property_clean', d, count(*) FILTER (WHERE n > 1),
+       CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END
+FROM (SELECT dim_year_date AS d, dim_account_number, count(*) AS n FROM property_clean GROUP BY 1, 2) GROUP BY d
+"""
+
+CHECK_RANGE_SQL = "WITH " + _PROPERTY_CLEAN + """
+SELECT 'property_clean' AS test_table, dim_year_date,
+       count(*) FILTER (WHERE m_total_market_value < 0 OR m_total_market_value > 100000000) AS violations,
+       CASE WHEN count(*) FILTER (WHERE m_total_market_value < 0 OR m_total_market_value > 100000000) = 0
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM property_clean GROUP BY dim_year_date
+"""
+
+LANDING_NONEMPTY_PROBE_SQL = """
+SELECT 'property_rolls' AS table_name, src_file, true AS has_rows,
+       bool_or(coalesce(trim(acct) <> '', false)) AS has_usable_account
+FROM property_rolls GROUP BY src_file
+UNION ALL
+SELECT 'owner_lines', src_file, true, bool_or(coalesce(trim(acct) <> '', false)) FROM owner_lines GROUP BY src_file
+"""
+
+CLEAN_SEPARATORS_SQL = """
+SELECT 'collapse' AS mode, prd_key AS source_value, regexp_replace(prd_key, '[\\s-]+', '_', 'g') AS cleaned
+FROM crm_prd_info
+UNION ALL SELECT 'delete', cid, replace(cid, '-', '') FROM erp_loc_a101
+UNION ALL SELECT 'space', site_addr_1, replace(site_addr_1, ' ', '_') FROM property_rolls
+"""
+
 REFERENCE_SQL = {
     "normalize_owner_text": NORMALIZE_OWNER_TEXT_SQL,
     "property_validity_filter": PROPERTY_VALIDITY_FILTER_SQL,
@@ -440,4 +634,18 @@ REFERENCE_SQL = {
     "clean_erp_categories": CLEAN_ERP_CATEGORIES_SQL,
     "clean_crm_sales": CLEAN_CRM_SALES_SQL,
     "fact_sales": FACT_SALES_SQL,
+    "clean_crm_products": CLEAN_CRM_PRODUCTS_SQL,
+    "clean_erp_customers": CLEAN_ERP_CUSTOMERS_SQL,
+    "clean_erp_locations": CLEAN_ERP_LOCATIONS_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "sales_by_category_country": SALES_BY_CATEGORY_COUNTRY_SQL,
+    "fact_orphan_keys": FACT_ORPHAN_KEYS_SQL,
+    "conform_zip": CONFORM_ZIP_SQL,
+    "owner_enrichment": OWNER_ENRICHMENT_SQL,
+    "orphan_counts": ORPHAN_COUNTS_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_range": CHECK_RANGE_SQL,
+    "landing_nonempty_probe": LANDING_NONEMPTY_PROBE_SQL,
+    "clean_separators": CLEAN_SEPARATORS_SQL,
 }

@@ -356,9 +356,10 @@ def orphan_report(property_clean: DataFrame, owner_clean: DataFrame, zip_lookup:
              (F.lit(n_lookup) - F.col("__used")).alias("zip_rows_without_property"))
     owners = orphan_counts(property_clean.select(ACCOUNT, YEAR), owner_clean.select(ACCOUNT, YEAR),
                            [ACCOUNT, YEAR], YEAR, "property_rows_without_owner", "owner_rows_without_property")
-    out = years.join(zip_side, YEAR, "left").join(owners, YEAR, "left")
+    out = (years.join(zip_side, years[YEAR].eqNullSafe(zip_side[YEAR]), "left")
+           .join(owners, years[YEAR].eqNullSafe(owners[YEAR]), "left"))
     return out.select(
-        YEAR,
+        years[YEAR],
         F.coalesce("property_rows_without_zip", F.lit(0)).cast("bigint").alias("property_rows_without_zip"),
         F.coalesce("zip_rows_without_property", F.lit(n_lookup)).cast("bigint").alias("zip_rows_without_property"),
         F.coalesce("property_rows_without_owner", F.lit(0)).cast("bigint").alias("property_rows_without_owner"),
