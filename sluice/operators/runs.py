@@ -28,9 +28,10 @@ def change_flags(
     """
     ordered = Window.partitionBy(entity).orderBy(period)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(state, 1).over(ordered)
+    with_prev = df.withColumn("__prev", F.lag(state, 1).over(ordered))
+    prev = F.col("__prev")
     flag = F.when(prev.isNull() | (prev == F.col(state)), F.lit(0)).otherwise(F.lit(1))
-    flagged = df.withColumn(flag_out, flag.cast("int"))
+    flagged = with_prev.withColumn(flag_out, flag.cast("int")).drop("__prev")
     return flagged.withColumn(run_out, F.sum(flag_out).over(running).cast("bigint"))
 
 
