@@ -13,13 +13,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet dataset exists at ``path`` (checked via Hadoop FS)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file with a single row group cannot be split, so all work
+    before the first shuffle would run in one task.  Such inputs are
+    round-robined over the default parallelism; inputs that already have
+    at least that many splits (any large table) pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    df = spark.read.parquet(table_path(root, name))
+    return spread_small_input(df) if spread else df
