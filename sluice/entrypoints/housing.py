@@ -23,8 +23,9 @@ from sluice.plans.history import (
     correct_late_files,
     create_reports_once,
     merge_year_into_history,
-    yearly_history_loop as run_yearly_loop,
+    publish_runs,
 )
+from sluice.plans.history import yearly_history_loop as run_yearly_loop
 from sluice.session import new_work_dir
 from sluice.sinks import Warehouse
 from sluice.sources.tables import read_table
@@ -55,6 +56,14 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root, audit=False).history
 
 
+def _runs(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+    """Build and publish the history, then publish and return the bracket runs."""
+    wh = _warehouse(spark, "housing")
+    params = _params(audit=False)
+    build = H.build_history(*_raw(spark, root), wh, params)
+    return wh, publish_runs(wh, build.history, params)
+
+
 # --- row-wise cleaning views --------------------------------------------------
 
 
@@ -257,7 +266,8 @@ def bracket_change_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bracket_runs(spark: SparkSession, root: str) -> DataFrame:
-    return H.bracket_runs(_history(spark, root))
+    """Runs of unchanged price bracket, published to the runs table."""
+    return _runs(spark, root)[1]
 
 
 def duration_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -265,15 +275,19 @@ def duration_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_bracket_counts(spark: SparkSession, root: str) -> DataFrame:
-    return H.current_bracket_counts(H.bracket_runs(_history(spark, root)))
+    wh, runs = _runs(spark, root)
+    return wh.overwrite(H.current_bracket_counts(runs), "gold", "current_bracket_counts")
 
 
 def stability_report(spark: SparkSession, root: str) -> DataFrame:
-    return H.stability_report(H.bracket_runs(_history(spark, root)))
+    """Current homes by how long their bracket has held, most stable first (published)."""
+    wh, runs = _runs(spark, root)
+    return wh.overwrite(H.stability_report(runs), "gold", "stability_report").orderBy("sort_order")
 
 
 def bracket_change_report(spark: SparkSession, root: str) -> DataFrame:
-    return H.bracket_change_report(H.bracket_runs(_history(spark, root)))
+    wh, runs = _runs(spark, root)
+    return wh.overwrite(H.bracket_change_report(runs), "gold", "bracket_change_report").orderBy("quartile_changes")
 
 
 def supply_vs_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +307,16 @@ def bracket_counts_by_zip_class(spark: SparkSession, root: str) -> DataFrame:
     return H.bracket_counts_by_zip_class(H.bracket_runs(build.history), build.history, build.zip_lookup)
 
 
+def bracket_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year price-bracket transition matrix of the history."""
+    return H.bracket_transitions(_history(spark, root))
+
+
+def owner_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and bracket, homes whose owners changed since their previous kept year."""
+    return H.owner_turnover(_history(spark, root))
+
+
 def run_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
     from sluice.plans.audit import AuditLog
     wh = _warehouse(spark, "housing")

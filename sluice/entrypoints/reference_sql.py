@@ -603,6 +603,22 @@ UNION ALL SELECT 'delete', cid, replace(cid, '-', '') FROM erp_loc_a101
 UNION ALL SELECT 'space', site_addr_1, replace(site_addr_1, ' ', '_') FROM property_rolls
 """
 
+BRACKET_TRANSITIONS_SQL = "WITH " + _HISTORY + """,
+moves AS (SELECT dim_year_date, lag(quartile) OVER (PARTITION BY dim_account_number ORDER BY dim_year_date)
+                   AS from_quartile, quartile AS to_quartile FROM kept)
+SELECT dim_year_date, from_quartile, to_quartile, count(*) AS accounts
+FROM moves WHERE from_quartile IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+OWNER_TURNOVER_SQL = "WITH " + _HISTORY + """,
+prev AS (SELECT dim_year_date, quartile, dim_name_list,
+                lag(dim_name_list) OVER (PARTITION BY dim_account_number ORDER BY dim_year_date) AS p
+         FROM kept)
+SELECT dim_year_date, quartile, count(*) AS accounts_compared,
+       count(*) FILTER (WHERE p <> dim_name_list) AS owner_changes
+FROM prev WHERE p IS NOT NULL AND dim_name_list IS NOT NULL GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "normalize_owner_text": NORMALIZE_OWNER_TEXT_SQL,
     "property_validity_filter": PROPERTY_VALIDITY_FILTER_SQL,
@@ -648,4 +664,6 @@ REFERENCE_SQL = {
     "check_range": CHECK_RANGE_SQL,
     "landing_nonempty_probe": LANDING_NONEMPTY_PROBE_SQL,
     "clean_separators": CLEAN_SEPARATORS_SQL,
+    "bracket_transitions": BRACKET_TRANSITIONS_SQL,
+    "owner_turnover": OWNER_TURNOVER_SQL,
 }

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.brackets import (
@@ -505,6 +505,39 @@ def bracket_counts_by_zip_class(runs: DataFrame, history: DataFrame, zip_lookup:
         F.count(F.lit(1)).cast("bigint").alias("homes"))
 
 
+def bracket_transitions(history: DataFrame, brackets: BracketCuts = HOUSING_BRACKETS) -> DataFrame:
+    """Year-over-year bracket moves: per year, accounts by previous and current bracket.
+
+    Each bracketed row is compared with the account's previous kept row
+    (a missing or dropped year is skipped, as in the runs); the first
+    row of an account has no previous bracket and is not counted.
+    Staying in the same bracket counts as a move to itself, so the
+    matrix of one year sums to the accounts present in two kept years.
+    """
+    ordered = Window.partitionBy(ACCOUNT).orderBy(YEAR)
+    rows = value_brackets(history, brackets).withColumn("from_quartile", F.lag("quartile", 1).over(ordered))
+    return (rows.filter(F.col("from_quartile").isNotNull())
+            .groupBy(YEAR, "from_quartile", F.col("quartile").alias("to_quartile"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("accounts")))
+
+
+def owner_turnover(history: DataFrame, brackets: BracketCuts = HOUSING_BRACKETS) -> DataFrame:
+    """Per year and bracket, accounts whose owner list changed since their previous kept year.
+
+    Only rows whose owner list is known in both years are compared; a
+    changed list is the usual trace of a sale.
+    """
+    ordered = Window.partitionBy(ACCOUNT).orderBy(YEAR)
+    kept = exclude_sentinels(history).select(
+        ACCOUNT, YEAR, "dim_name_list", bracket_of("m_total_market_value", brackets).alias("quartile"))
+    rows = kept.withColumn("__prev", F.lag("dim_name_list", 1).over(ordered))
+    compared = rows.filter(F.col("__prev").isNotNull() & F.col("dim_name_list").isNotNull())
+    return compared.groupBy(YEAR, "quartile").agg(
+        F.count(F.lit(1)).cast("bigint").alias("accounts_compared"),
+        F.count_if(F.col("__prev") != F.col("dim_name_list")).cast("bigint").alias("owner_changes"),
+    )
+
+
 # --- the job ----------------------------------------------------------------
 
 
