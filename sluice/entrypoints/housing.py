@@ -123,8 +123,9 @@ def owner_share_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zip_page_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Body rows of the ZIP listing table on every fetched page."""
-    return H.zip_page_rows(read_table(spark, root, "zip_pages"))
+    """Body rows of the ZIP listing table on every fetched page (raw ZIP table overwritten)."""
+    rows = H.zip_page_rows(read_table(spark, root, "zip_pages"))
+    return _warehouse(spark, "zip").overwrite(rows, "bronze", "zip_codes")
 
 
 def zip_lookup_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -133,13 +134,13 @@ def zip_lookup_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean property rows of every year in the rolls."""
-    return H.clean_property(read_table(spark, root, "property_rolls"))
+    """Clean property rows of every year, staged and gated; passing years are published."""
+    return _build(spark, root).property_clean
 
 
 def owner_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean owner name lists of every year in the owner lists."""
-    return H.clean_owners(read_table(spark, root, "owner_lines"))
+    """Clean owner name lists of every year, staged and gated; passing years are published."""
+    return _build(spark, root).owner_clean
 
 
 def stage_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,8 @@ property_clean AS (
          {_int_text('land', 'BIGINT', True)} AS m_land_area,
          {_int_text('val', 'BIGINT', True)} AS m_total_market_value
   FROM pt
-  WHERE dim_state_class IN ('a1', 'a2') AND regexp_full_match(dim_zip_code, '[0-9]{{5}}'))
+  WHERE dim_state_class IN ('a1', 'a2') AND regexp_full_match(dim_zip_code, '[0-9]{{5}}')
+    AND dim_year_date IS NOT NULL)
 """
 
 PROPERTY_CLEAN_SQL = "WITH " + _PROPERTY_CLEAN + " SELECT * FROM property_clean"

@@ -142,7 +142,8 @@ def clean_property(raw: DataFrame, years: Sequence[int] | None = None) -> DataFr
     Per (trimmed account, year) only the latest landed file's lines count,
     and exact repeats count once.  Missing text becomes 'unknown' (ZIP
     '00000', numbers 0); areas and value are BIGINT when the text is an
-    integer, else NULL.  Only classes a1/a2 with a five-digit ZIP stay.
+    integer, else NULL.  Only classes a1/a2 with a five-digit ZIP and a
+    four-digit year stay.
     """
     lines = raw.withColumn("__yr", property_year(raw))
     if years is not None:
@@ -159,7 +160,8 @@ def clean_property(raw: DataFrame, years: Sequence[int] | None = None) -> DataFr
           for src, dst in (("bld_ar", "m_building_area"), ("land_ar", "m_land_area"),
                            ("tot_mkt_val", "m_total_market_value"))],
     )
-    valid = validity_filter(typed, ACCOUNT, "dim_state_class", "dim_zip_code")
+    # A line without a valid year belongs to no yearly snapshot.
+    valid = validity_filter(typed, ACCOUNT, "dim_state_class", "dim_zip_code").filter(F.col(YEAR).isNotNull())
     return valid.withColumns({
         "dim_state_class": alias_expr(F.col("dim_state_class"), {v: [k] for k, v in STATE_CLASS_NAMES.items()}),
         "dim_street": spaces_to_underscores("dim_street"),
@@ -566,6 +568,16 @@ def _log_checks(log: AuditLog, checks: list) -> None:
         log.check(NOTEBOOK[r["gate"]], table, r["check_name"], r["status"], msg)
 
 
+class MissingColumns(ValueError):
+    """A raw source lacks columns the job requires."""
+
+
+def require_columns(df: DataFrame, required: Sequence[str], source: str) -> None:
+    missing = sorted(set(required) - set(df.columns))
+    if missing:
+        raise MissingColumns(f"{source} lacks required columns: {', '.join(missing)}")
+
+
 def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingParams,
                        log: AuditLog | None = None) -> DataFrame:
     """Clean the latest listing page into the ZIP lookup, gate it, publish it.
@@ -575,6 +587,7 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
     """
     log = log or AuditLog(warehouse, params.run_id)
     log.start("zip_codes_silver", "", "bronze.zip_codes", "silver.zip_codes")
+    require_columns(pages, ("page_id", "url", "fetched_at", "html"), "zip pages")
     staged = warehouse.stage(clean_zip_lookup(pages, params.listing_url, params.table_class), "zip_lookup")
     rows = [r.asDict() for r in run_checks(staged, "zip", ZIP_CHECKS).collect()]
     failed = sorted(r["check_name"] for r in rows if r["status"] == "FAIL")
@@ -610,6 +623,8 @@ def build_history(
     Gate results (a few rows per year) are the only data collected.
     """
     log = log or AuditLog(warehouse, params.run_id)
+    require_columns(raw_property, PROPERTY_REQUIRED, "property")
+    require_columns(raw_owners, OWNER_REQUIRED, "owners")
     raw_property = loaded_before(raw_property, params.files_before)
     raw_owners = loaded_before(raw_owners, params.files_before)
 
@@ -678,6 +693,10 @@ def build_history(
                          r["property_rows_without_owner"], r["owner_rows_without_property"]])
         log.finish("joined_silver", stage, [])
 
+    if write and passing:
+        # Publish each passing year's clean tables; failed years stay staged only.
+        warehouse.overwrite(gated_prop, "silver", "property", [YEAR], partitions_only=True)
+        warehouse.overwrite(gated_owners, "silver", "owners", [YEAR], partitions_only=True)
     history = join_history_rows(gated_prop, gated_owners, zip_lookup)
     if write:
         history = warehouse.overwrite(history, "silver", "history", [YEAR]).select(*HISTORY_COLUMNS)
