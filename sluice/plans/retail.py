@@ -287,8 +287,16 @@ def key_and_publish(wh: Warehouse, clean: Mapping[str, DataFrame]) -> tuple[dict
 
 
 def build_star(wh: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean, standardise, key, publish and build the star schema from raw extracts."""
-    clean = {name: wh.overwrite(df, "silver_clean", name) for name, df in prepare_all(raw).items()}
+    """Clean, standardise, key, publish and build the star schema from raw extracts.
+
+    Each stage writes its tables and the next stage reads them, so a
+    failed stage leaves the earlier layers intact and stops the rest.
+    """
+    cleaned = {spec.clean_name: wh.overwrite(clean_table(raw[spec.name], spec), "silver_clean", spec.clean_name)
+               for spec in SPECS}
+    clean = {spec.clean_name: wh.overwrite(standardize_table(cleaned[spec.clean_name], spec),
+                                           "silver_standard", spec.clean_name)
+             for spec in SPECS}
     published, registry = key_and_publish(wh, clean)
     gold = {
         "dim_customers": wh.overwrite(dim_customers(published), "gold", "dim_customers"),
