@@ -6,8 +6,6 @@ Per key, only lines of the latest landed file holding that key count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,3 @@ def loaded_before(df: DataFrame, cutoff: str | None, loaded_col: str = "loaded_a
 def loaded_at_or_after(df: DataFrame, cutoff: str, loaded_col: str = "loaded_at") -> DataFrame:
     dtype = dict(df.dtypes)[loaded_col]
     return df.filter(F.col(loaded_col) >= F.lit(cutoff).cast(dtype))
-
-
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys).distinct()

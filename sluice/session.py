@@ -1,15 +1,16 @@
 """Session-level settings the jobs rely on.
 
-Jobs never invent a storage location.  Work tables, stream checkpoints
-and lineage cuts go under the shared folder the cluster names in
-``spark.checkpoint.dir``; a job fails clearly when it is not set.
+Jobs never invent a storage location.  Work tables, staged tables that
+cut lineage at gates, and stream checkpoints go under the shared folder
+the cluster names in ``spark.checkpoint.dir``; a job fails clearly when
+it is not set.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,11 +43,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/sluice-work/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
