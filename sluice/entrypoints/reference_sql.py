@@ -620,6 +620,185 @@ SELECT dim_year_date, quartile, count(*) AS accounts_compared,
 FROM prev WHERE p IS NOT NULL AND dim_name_list IS NOT NULL GROUP BY 1, 2
 """
 
+_CLEAN3 = "WITH " + _PROPERTY_CLEAN + "," + _OWNER_CLEAN + "," + _ZIP_LOOKUP
+
+
+def _status(v: str) -> str:
+    return f"CASE WHEN {v} = 0 THEN 'PASS' ELSE 'FAIL' END"
+
+
+_USABLE_PROPERTY = ("dim_account_number <> 'unknown' AND dim_state_class <> 'unknown' AND dim_city <> 'unknown' "
+                    "AND dim_zip_code <> '00000' AND coalesce(m_total_market_value <> 0, false)")
+
+CHECK_NOT_NULL_SQL = _CLEAN3 + f"""
+SELECT 'not_null_dim_zip_code' AS check_name, 'zip_lookup_clean' AS test_table, CAST(NULL AS DATE) AS dim_year_date,
+       count(*) FILTER (WHERE dim_zip_code IS NULL) AS violations,
+       {_status("count(*) FILTER (WHERE dim_zip_code IS NULL)")} AS status FROM zip_lookup
+UNION ALL
+SELECT 'not_null_dim_city', 'zip_lookup_clean', NULL, count(*) FILTER (WHERE dim_city IS NULL),
+       {_status("count(*) FILTER (WHERE dim_city IS NULL)")} FROM zip_lookup
+UNION ALL
+SELECT 'not_null_dim_account_number', 'owner_clean', dim_year_date,
+       count(*) FILTER (WHERE dim_account_number IS NULL),
+       {_status("count(*) FILTER (WHERE dim_account_number IS NULL)")} FROM owner_clean GROUP BY dim_year_date
+UNION ALL
+SELECT 'not_null_dim_account_number', 'property_clean', dim_year_date,
+       count(*) FILTER (WHERE dim_account_number IS NULL),
+       {_status("count(*) FILTER (WHERE dim_account_number IS NULL)")} FROM property_clean GROUP BY dim_year_date
+"""
+
+CHECK_MIN_ROWS_SQL = _CLEAN3 + f"""
+SELECT 'owner_clean' AS test_table, dim_year_date,
+       count(*) FILTER (WHERE dim_account_number IS NOT NULL) AS usable_rows,
+       CASE WHEN count(*) FILTER (WHERE dim_account_number IS NOT NULL) >= 1 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM owner_clean GROUP BY dim_year_date
+UNION ALL
+SELECT 'property_clean', dim_year_date, count(*) FILTER (WHERE {_USABLE_PROPERTY}),
+       CASE WHEN count(*) FILTER (WHERE {_USABLE_PROPERTY}) >= 1 THEN 'PASS' ELSE 'FAIL' END
+FROM property_clean GROUP BY dim_year_date
+"""
+
+_BAD_CLASS = "dim_state_class NOT IN ('single_family_residential', 'mobile_home')"
+CHECK_ACCEPTED_VALUES_SQL = "WITH " + _PROPERTY_CLEAN + f"""
+SELECT 'property_clean' AS test_table, dim_year_date, count(*) FILTER (WHERE {_BAD_CLASS}) AS violations,
+       {_status(f"count(*) FILTER (WHERE {_BAD_CLASS})")} AS status
+FROM property_clean GROUP BY dim_year_date
+"""
+
+CHECK_LENGTH_SQL = _CLEAN3 + f"""
+SELECT 'zip_lookup_clean' AS test_table, CAST(NULL AS DATE) AS dim_year_date,
+       count(*) FILTER (WHERE length(dim_zip_code) <> 5) AS violations,
+       {_status("count(*) FILTER (WHERE length(dim_zip_code) <> 5)")} AS status FROM zip_lookup
+UNION ALL
+SELECT 'property_clean', dim_year_date, count(*) FILTER (WHERE length(dim_zip_code) <> 5),
+       {_status("count(*) FILTER (WHERE length(dim_zip_code) <> 5)")} FROM property_clean GROUP BY dim_year_date
+"""
+
+QUALITY_GATE_SQL = _CLEAN3 + f""",
+checks AS (
+  SELECT 'owners' AS gate, dim_year_date AS d, 'min_rows' AS name,
+         count(*) FILTER (WHERE dim_account_number IS NOT NULL) < 1 AS failed FROM owner_clean GROUP BY 2
+  UNION ALL SELECT 'owners', dim_year_date, 'unique_account', count(DISTINCT dim_account_number) < count(*)
+  FROM owner_clean GROUP BY 2
+  UNION ALL SELECT 'owners', dim_year_date, 'not_null_account', count(*) FILTER (WHERE dim_account_number IS NULL) > 0
+  FROM owner_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'min_rows', count(*) FILTER (WHERE {_USABLE_PROPERTY}) < 1
+  FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'unique_account', count(DISTINCT dim_account_number) < count(*)
+  FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'not_null_account',
+         count(*) FILTER (WHERE dim_account_number IS NULL) > 0 FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'zip_length', count(*) FILTER (WHERE length(dim_zip_code) <> 5) > 0
+  FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'accepted_state_class', count(*) FILTER (WHERE {_BAD_CLASS}) > 0
+  FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'property', dim_year_date, 'market_value_range',
+         count(*) FILTER (WHERE m_total_market_value < 0 OR m_total_market_value > 100000000) > 0
+  FROM property_clean GROUP BY 2
+  UNION ALL SELECT 'zip', NULL, 'not_null_zip', count(*) FILTER (WHERE dim_zip_code IS NULL) > 0 FROM zip_lookup
+  UNION ALL SELECT 'zip', NULL, 'not_null_city', count(*) FILTER (WHERE dim_city IS NULL) > 0 FROM zip_lookup
+  UNION ALL SELECT 'zip', NULL, 'zip_length', count(*) FILTER (WHERE length(dim_zip_code) <> 5) > 0 FROM zip_lookup
+  UNION ALL SELECT 'zip', NULL, 'unique_zip', count(DISTINCT dim_zip_code) < count(*) FROM zip_lookup)
+SELECT gate, CAST(d AS DATE) AS dim_year_date, CASE WHEN bool_or(failed) THEN 'FAIL' ELSE 'PASS' END AS status,
+       coalesce(list_sort(list(name) FILTER (WHERE failed)), []::VARCHAR[]) AS failed_checks
+FROM checks GROUP BY gate, d
+"""
+
+INPUT_CONTRACT_SQL = "WITH " + _ZIP_ROWS + f"""
+SELECT 'property' AS source, {_year_date('trim(yr)')} AS dim_year_date, []::VARCHAR[] AS missing_columns,
+       count(*) FILTER (WHERE acct IS NOT NULL AND yr IS NOT NULL AND site_addr_1 IS NOT NULL
+                          AND site_addr_2 IS NOT NULL AND site_addr_3 IS NOT NULL AND state_class IS NOT NULL
+                          AND bld_ar IS NOT NULL AND land_ar IS NOT NULL AND tot_mkt_val IS NOT NULL)
+         AS complete_rows
+FROM property_rolls GROUP BY 2
+UNION ALL
+SELECT 'owners', {_year_date("regexp_extract(src_file, '([0-9]{4})', 1)")}, []::VARCHAR[],
+       count(*) FILTER (WHERE acct IS NOT NULL AND name IS NOT NULL AND pct_own IS NOT NULL)
+FROM owner_lines GROUP BY 2
+UNION ALL
+SELECT 'zip', NULL, []::VARCHAR[],
+       count(*) FILTER (WHERE cells[1] IS NOT NULL AND cells[2] IS NOT NULL AND cells[3] IS NOT NULL)
+FROM zip_rows
+"""
+INPUT_CONTRACT_SQL = ("SELECT source, dim_year_date, missing_columns, complete_rows, "
+                      "CASE WHEN complete_rows > 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+                      + INPUT_CONTRACT_SQL + ")")
+
+REPLACE_VALUES_SQL = "WITH " + _ZIP_ROWS + """
+SELECT 'zip' AS source, cells[2] AS original,
+       CASE WHEN lower(trim(cells[2])) = 'p.o. box' THEN 'p.o.box' ELSE lower(trim(cells[2])) END AS replaced
+FROM zip_rows
+UNION ALL
+SELECT 'property', state_class,
+       CASE lower(trim(state_class)) WHEN 'a1' THEN 'single_family_residential' WHEN 'a2' THEN 'mobile_home'
+            ELSE lower(trim(state_class)) END
+FROM property_rolls
+"""
+
+DISTINCT_STATE_CLASSES_SQL = f"""
+SELECT {_blank('state_class')} AS dim_state_class, count(*) AS value_rows
+FROM property_rolls GROUP BY 1 ORDER BY 1 LIMIT 10
+"""
+
+
+def _key_rows(table: str, source: str, keys: list[str]) -> str:
+    shown = " || '|' || ".join(f"coalesce({k}, 'unknown')" for k in keys)
+    bad = " OR ".join(f"{k} IS NULL OR {k} = 'unknown'" for k in keys)
+    return (f"SELECT '{table}' AS table_name, {shown} AS key_value, count(*) AS row_count FROM {source} "
+            f"GROUP BY {', '.join(keys)} HAVING count(*) > 1 OR {bad}")
+
+
+KEY_VIOLATIONS_SQL = _STAR + " " + " UNION ALL ".join([
+    _key_rows("clean_crm_customers", "clean_customers", ["dim_customer_id"]),
+    _key_rows("clean_crm_products", "clean_products", ["dim_product_id"]),
+    _key_rows("clean_crm_sales", "clean_sales", ["dim_sales_order_number", "dim_product_key"]),
+    _key_rows("clean_erp_customers", "clean_erp_customers", ["dim_customer_id"]),
+    _key_rows("clean_erp_locations", "clean_erp_locations", ["dim_customer_id"]),
+    _key_rows("clean_erp_categories", "clean_categories", ["dim_category_id"]),
+])
+
+
+def _publish_row(table: str, source: str, published: str) -> str:
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {source}) AS rows_in, "
+            f"(SELECT count(*) FROM {published}) AS rows_published, "
+            f"(SELECT count(*) FROM {source}) - (SELECT count(*) FROM {published}) AS rows_rejected")
+
+
+KEYED_SILVER_PUBLISH_SQL = _STAR + " " + " UNION ALL ".join([
+    _publish_row("clean_crm_customers", "clean_customers", "pub_customers"),
+    _publish_row("clean_crm_products", "clean_products", "pub_products"),
+    _publish_row("clean_crm_sales", "clean_sales", "fact"),
+    _publish_row("clean_erp_customers", "clean_erp_customers", "pub_erp_customers"),
+    _publish_row("clean_erp_locations", "clean_erp_locations", "pub_locations"),
+    _publish_row("clean_erp_categories", "clean_categories", "pub_categories"),
+])
+
+# The year-by-year loop must equal the one-plan backfill, and a late
+# correction must equal the runs built from all files.
+YEARLY_HISTORY_LOOP_SQL = HISTORY_BACKFILL_SQL
+LATE_YEAR_CORRECTION_SQL = BRACKET_RUNS_SQL
+
+# Reports are written once: the first run sees files landed before
+# 2024-06-01 and reports as of 2024-01-01.
+_FIRST_RUN_HISTORY = (_HISTORY
+                      .replace("FROM property_rolls)", "FROM property_rolls WHERE loaded_at < TIMESTAMP '2024-06-01')")
+                      .replace("FROM owner_lines)", "FROM owner_lines WHERE loaded_at < TIMESTAMP '2024-06-01')")
+                      .replace("DATE '2025-01-01'", "DATE '2024-01-01'"))
+CREATE_ONCE_REPORTS_SQL = STABILITY_REPORT_SQL.replace(_HISTORY, _FIRST_RUN_HISTORY)
+
+DIM_CUSTOMERS_PREFER_KNOWN_SQL = _STAR + """
+SELECT coalesce(nullif(a.dim_customer_id, 'unknown'), nullif(b.dim_customer_id, 'unknown'),
+                nullif(c.dim_customer_id, 'unknown'), a.dim_customer_id, b.dim_customer_id, c.dim_customer_id)
+         AS dim_customer_id,
+       a.dim_customer_first_name, a.dim_customer_last_name, a.dim_customer_marital_status,
+       coalesce(nullif(a.dim_customer_gender, 'unknown'), nullif(b.dim_customer_gender, 'unknown'),
+                a.dim_customer_gender, b.dim_customer_gender) AS dim_customer_gender,
+       a.dim_customer_create_date, b.dim_customer_birthdate, c.dim_country
+FROM pub_customers a
+FULL JOIN pub_erp_customers b ON a.dim_customer_id = b.dim_customer_id
+FULL JOIN pub_locations c ON coalesce(a.dim_customer_id, b.dim_customer_id) = c.dim_customer_id
+"""
+
 REFERENCE_SQL = {
     "normalize_owner_text": NORMALIZE_OWNER_TEXT_SQL,
     "property_validity_filter": PROPERTY_VALIDITY_FILTER_SQL,
@@ -667,4 +846,18 @@ REFERENCE_SQL = {
     "clean_separators": CLEAN_SEPARATORS_SQL,
     "bracket_transitions": BRACKET_TRANSITIONS_SQL,
     "owner_turnover": OWNER_TURNOVER_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_min_rows": CHECK_MIN_ROWS_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_length": CHECK_LENGTH_SQL,
+    "quality_gate": QUALITY_GATE_SQL,
+    "input_contract": INPUT_CONTRACT_SQL,
+    "replace_values": REPLACE_VALUES_SQL,
+    "distinct_state_classes": DISTINCT_STATE_CLASSES_SQL,
+    "key_violations": KEY_VIOLATIONS_SQL,
+    "keyed_silver_publish": KEYED_SILVER_PUBLISH_SQL,
+    "yearly_history_loop": YEARLY_HISTORY_LOOP_SQL,
+    "late_year_correction": LATE_YEAR_CORRECTION_SQL,
+    "create_once_reports": CREATE_ONCE_REPORTS_SQL,
+    "dim_customers_prefer_known": DIM_CUSTOMERS_PREFER_KNOWN_SQL,
 }
