@@ -45,10 +45,10 @@ def _write_history_partitions(wh: Warehouse, rows: DataFrame, label: str) -> Dat
 
 
 def year_rows(raw_property, raw_owners, pages, wh: Warehouse, params: H.HousingParams,
-              years, log: AuditLog | None = None) -> H.HistoryBuild:
+              years, log: AuditLog | None = None, zip_lookup: DataFrame | None = None) -> H.HistoryBuild:
     """Gated joined rows of the given years (not written to the history)."""
     return H.build_history(raw_property, raw_owners, pages, wh, replace(params, years=tuple(years)),
-                           log=log, write=False)
+                           log=log, write=False, zip_lookup=zip_lookup)
 
 
 def merge_year(wh: Warehouse, source: DataFrame, year) -> DataFrame:
@@ -72,11 +72,14 @@ def merge_year_into_history(raw_property, raw_owners, pages, wh: Warehouse, para
 def yearly_history_loop(raw_property, raw_owners, pages, wh: Warehouse, params: H.HousingParams) -> DataFrame:
     """One gated merge per year, in year order, resuming after a stop."""
     log = AuditLog(wh, params.run_id)
+    lookup = None
     for y in sorted(params.years):
         done = log.rows["run_log"].get((params.run_id, "joined_silver", str(y)))
         if done is not None and done["status"] in ("SUCCESS", "FAILURE"):
             continue
-        build = year_rows(raw_property, raw_owners, pages, wh, params, [y], log=log)
+        if lookup is None:
+            lookup = H.publish_zip_lookup(pages, wh, params, log)
+        build = year_rows(raw_property, raw_owners, pages, wh, params, [y], log=log, zip_lookup=lookup)
         if build.passing_years:
             merge_year(wh, build.history, f"{y}-01-01")
         log.flush()

@@ -614,6 +614,7 @@ def build_history(
     params: HousingParams = HousingParams(),
     log: AuditLog | None = None,
     write: bool = True,
+    zip_lookup: DataFrame | None = None,
 ) -> HistoryBuild:
     """Clean, gate and join every year at once into the history table.
 
@@ -621,6 +622,8 @@ def build_history(
     the checks and the publish step read them.  The ZIP gate failing
     stops the job; a failed property or owner gate drops only its year.
     Gate results (a few rows per year) are the only data collected.
+    A ``zip_lookup`` already published by ``publish_zip_lookup`` is
+    reused instead of rebuilt.
     """
     log = log or AuditLog(warehouse, params.run_id)
     require_columns(raw_property, PROPERTY_REQUIRED, "property")
@@ -628,7 +631,8 @@ def build_history(
     raw_property = loaded_before(raw_property, params.files_before)
     raw_owners = loaded_before(raw_owners, params.files_before)
 
-    zip_lookup = publish_zip_lookup(pages, warehouse, params, log)
+    if zip_lookup is None:
+        zip_lookup = publish_zip_lookup(pages, warehouse, params, log)
     prop = warehouse.stage(clean_property(raw_property, params.years), "property_clean", [YEAR])
     prop = prop.select(*PROPERTY_CLEAN_COLUMNS)
     owners = warehouse.stage(clean_owners(raw_owners, params.years), "owner_clean", [YEAR])
