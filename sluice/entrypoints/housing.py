@@ -351,18 +351,18 @@ REPORT_AS_OF = "2024-01-01"
 def history_year_merge(spark: SparkSession, root: str, year: int = MERGE_YEAR,
                        cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """History from files before ``cutoff``, then ``year`` merged from all files."""
-    return merge_year_into_history(*_raw(spark, root), _warehouse(spark, "merge"), _params(), year, cutoff)
+    return merge_year_into_history(*_raw(spark, root), _warehouse(spark, "merge"), _params(audit=False), year, cutoff)
 
 
 def yearly_history_loop(spark: SparkSession, root: str) -> DataFrame:
-    return run_yearly_loop(*_raw(spark, root), _warehouse(spark, "loop"), _params())
+    return run_yearly_loop(*_raw(spark, root), _warehouse(spark, "loop"), _params(audit=False))
 
 
 def late_year_correction(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
-    return correct_late_files(*_raw(spark, root), _warehouse(spark, "late"), _params(), cutoff)
+    return correct_late_files(*_raw(spark, root), _warehouse(spark, "late"), _params(audit=False), cutoff)
 
 
 def create_once_reports(spark: SparkSession, root: str) -> DataFrame:
     reports = create_reports_once(*_raw(spark, root), _warehouse(spark, "reports"),
-                                  _params(as_of=REPORT_AS_OF), REPORT_CUTOFF)
+                                  _params(as_of=REPORT_AS_OF, audit=False), REPORT_CUTOFF)
     return reports["stability_report"]
