@@ -147,6 +147,32 @@ def publish_table(keyed: DataFrame, spec: TableSpec) -> DataFrame:
     return reject_bad_keys(keyed, list(spec.primary_key))
 
 
+class ConstraintViolation(ValueError):
+    """A table about to be published breaks a declared key constraint."""
+
+
+def key_constraint_violations(df: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """NULL key parts and wrong-length keys, counted in one aggregate."""
+    checks = {f"not_null:{k}": F.count_if(F.col(k).isNull()) for k in spec.primary_key}
+    checks.update({f"length:{k}": F.count_if(F.coalesce(F.length(k) != F.lit(n), F.lit(False)))
+                   for k, n in spec.key_lengths.items()})
+    row = df.agg(*[c.alias(name) for name, c in checks.items()]).first()
+    return {name: row[name] for name in checks if row[name]}
+
+
+def constrained_write(wh: Warehouse, df: DataFrame, spec: TableSpec, layer: str = "silver") -> DataFrame:
+    """Stage the table, check its key constraints, then publish it.
+
+    Key columns must be non-NULL and, where a length is declared, exactly
+    that long.  On a violation nothing is published.
+    """
+    staged = wh.stage(df, spec.clean_name)
+    bad = key_constraint_violations(staged, spec)
+    if bad:
+        raise ConstraintViolation(f"{spec.clean_name}: {bad}")
+    return wh.overwrite(staged, layer, spec.clean_name)
+
+
 def publish_counts(clean: Mapping[str, DataFrame], published: Mapping[str, DataFrame]) -> DataFrame:
     """Rows in, published and rejected per table, one aggregate per table."""
     parts = []
@@ -277,7 +303,7 @@ def key_and_publish(wh: Warehouse, clean: Mapping[str, DataFrame]) -> tuple[dict
     published = {}
     for spec in SPECS:
         keyed = attach_keys(clean[spec.clean_name], spec, registry)
-        published[spec.clean_name] = wh.overwrite(publish_table(keyed, spec), "silver", spec.clean_name)
+        published[spec.clean_name] = constrained_write(wh, publish_table(keyed, spec), spec)
     return published, registry
 
 

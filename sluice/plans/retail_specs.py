@@ -60,6 +60,7 @@ class TableSpec:
     repairs: dict = field(default_factory=dict)
     key_split: KeySplit | None = None
     surrogates: dict = field(default_factory=dict)
+    key_lengths: dict = field(default_factory=dict)
 
 
 # Surrogate-key registries: registry name -> surrogate column.
@@ -103,6 +104,7 @@ CUSTOMERS = TableSpec(
     primary_key=("dim_customer_id",),
     aliases={"dim_customer_marital_status": MARITAL_ALIASES, "dim_customer_gender": GENDER_ALIASES},
     surrogates={"dim_customer_id": "customer"},
+    key_lengths={"dim_customer_id": 5},
 )
 
 PRODUCTS = TableSpec(
@@ -165,6 +167,7 @@ ERP_CUSTOMERS = TableSpec(
     primary_key=("dim_customer_id",),
     key_split=KeySplit("cid", "trailing", id_name="dim_customer_id", prefix_name="dim_customer_id_prefix"),
     surrogates={"dim_customer_id": "customer"},
+    key_lengths={"dim_customer_id": 5},
 )
 
 ERP_LOCATIONS = TableSpec(
@@ -180,6 +183,7 @@ ERP_LOCATIONS = TableSpec(
     enums={"dim_country": COUNTRIES},
     key_split=KeySplit("cid", "trailing", id_name="dim_customer_id", prefix_name="dim_customer_id_prefix"),
     surrogates={"dim_customer_id": "customer"},
+    key_lengths={"dim_customer_id": 5},
 )
 
 CATEGORIES_SPEC = TableSpec(
@@ -196,6 +200,7 @@ CATEGORIES_SPEC = TableSpec(
     aliases={"dim_maintenence": MAINTENANCE_ALIASES},
     enums={"dim_category": CATEGORIES, "dim_maintenence": MAINTENANCE_VALUES},
     surrogates={"dim_category_id": "category"},
+    key_lengths={"dim_category_id": 5},
 )
 
 SPECS = (CUSTOMERS, PRODUCTS, SALES, ERP_CUSTOMERS, ERP_LOCATIONS, CATEGORIES_SPEC)

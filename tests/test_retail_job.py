@@ -46,3 +46,18 @@ def test_registry_surrogates_are_hashes_of_natural_keys(spark):
     row = reg.filter((F.col("key_name") == "customer") & (F.col("natural_key") == "11001")).first()
     assert row is None or row.surrogate_key == -5485033990744338075
     assert reg.filter(F.col("surrogate_key") != F.xxhash64("natural_key")).count() == 0
+
+
+def test_constrained_write_rejects_a_wrong_length_key(spark):
+    from sluice.plans.retail_specs import CATEGORIES_SPEC
+    wh = Warehouse(spark, new_work_dir(spark, "test-constraint"))
+    good = spark.createDataFrame([("bk_rd", "bikes")], "dim_category_id string, dim_category string")
+    assert R.constrained_write(wh, good, CATEGORIES_SPEC).count() == 1
+    bad = spark.createDataFrame([("bk_rdx", "bikes"), (None, "bikes")], "dim_category_id string, dim_category string")
+    try:
+        R.constrained_write(wh, bad, CATEGORIES_SPEC)
+    except R.ConstraintViolation as e:
+        assert "length:dim_category_id" in str(e) and "not_null:dim_category_id" in str(e)
+    else:
+        raise AssertionError("a six-character category id must not publish")
+    assert wh.read("silver", CATEGORIES_SPEC.clean_name).count() == 1
