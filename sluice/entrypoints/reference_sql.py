@@ -799,6 +799,27 @@ FULL JOIN pub_erp_customers b ON a.dim_customer_id = b.dim_customer_id
 FULL JOIN pub_locations c ON coalesce(a.dim_customer_id, b.dim_customer_id) = c.dim_customer_id
 """
 
+_BEFORE_2023 = (_HISTORY
+                .replace("FROM property_rolls)", "FROM property_rolls WHERE loaded_at < TIMESTAMP '2023-01-01')")
+                .replace("FROM owner_lines)", "FROM owner_lines WHERE loaded_at < TIMESTAMP '2023-01-01')"))
+_MERGE_UPDATED = ("dim_zip_code", "dim_city", "dim_street", "m_building_area", "dim_name_list", "dim_state_class")
+_MERGE_COLUMNS = ("dim_zip_code", "dim_city", "dim_street", "dim_state_class", "m_building_area", "m_land_area",
+                  "m_total_market_value", "dim_name_list")
+
+# History of files landed before 2023-01-01, with year 2022 from all files
+# upserted: matched rows take the listed columns from the source.
+HISTORY_YEAR_MERGE_SQL = f"""
+WITH tgt AS (WITH {_BEFORE_2023} SELECT *, true AS in_t FROM history),
+src AS (WITH {_HISTORY} SELECT *, true AS in_s FROM history WHERE dim_year_date = DATE '2022-01-01')
+SELECT CASE WHEN t.in_t THEN t.dim_account_number ELSE s.dim_account_number END AS dim_account_number,
+       CASE WHEN t.in_t THEN t.dim_year_date ELSE s.dim_year_date END AS dim_year_date,
+       {", ".join(
+           f"CASE WHEN s.in_s THEN s.{c} ELSE t.{c} END AS {c}" if c in _MERGE_UPDATED
+           else f"CASE WHEN t.in_t THEN t.{c} ELSE s.{c} END AS {c}" for c in _MERGE_COLUMNS)}
+FROM tgt t FULL JOIN src s
+  ON t.dim_account_number = s.dim_account_number AND t.dim_year_date = s.dim_year_date
+"""
+
 REFERENCE_SQL = {
     "normalize_owner_text": NORMALIZE_OWNER_TEXT_SQL,
     "property_validity_filter": PROPERTY_VALIDITY_FILTER_SQL,
@@ -860,4 +881,5 @@ REFERENCE_SQL = {
     "late_year_correction": LATE_YEAR_CORRECTION_SQL,
     "create_once_reports": CREATE_ONCE_REPORTS_SQL,
     "dim_customers_prefer_known": DIM_CUSTOMERS_PREFER_KNOWN_SQL,
+    "history_year_merge": HISTORY_YEAR_MERGE_SQL,
 }
