@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sinks import Warehouse
@@ -62,7 +63,7 @@ class AuditLog:
         for name, (schema, keys) in LOGS.items():
             existing: dict[tuple, dict] = {}
             if self.warehouse.exists(self.layer, name):
-                df = self.read(name).filter(f"run_id = '{self.run_id}'")
+                df = self.read(name).filter(F.col("run_id") == F.lit(self.run_id))
                 for r in df.collect():
                     d = r.asDict()
                     existing[tuple(d[k] for k in keys)] = d

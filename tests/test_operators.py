@@ -187,3 +187,18 @@ def test_html_cells_strip_fragments_and_decode_entities():
     assert table_body_rows(html, "t x") == [["A& B", "2"], ["only"]]
     assert table_body_rows(html, "missing") == []
     assert table_body_rows(None, "t x") == []
+
+
+def test_share_rollup_with_a_hot_account(spark):
+    # Made-up owner lines: one timeshare-like account holds most lines with tiny shares,
+    # another holds one full share plus many zero shares; both must be exact.
+    rows = [("hot", f"owner {i:05d}", "0.00002") for i in range(20000)]
+    rows += [("full", "main owner", "1")] + [("full", f"minor {i:04d}", "0") for i in range(3000)]
+    rows += [("small", "a", "0.5"), ("small", "b", "0.5")]
+    df = strings(spark, rows, ["acct", "name", "pct"]).repartition(8).withColumn(
+        "share", F.round(F.col("pct").try_cast("decimal(38,18)"), 2))
+    out = {r.acct: r for r in share_rollup(df, ["acct"], "name", "share").collect()}
+    assert set(out) == {"full", "small"}
+    assert len(out["full"].dim_name_list) == 3001
+    assert out["full"].dim_name_list == sorted(out["full"].dim_name_list)
+    assert out["small"].dim_name_list == ["a", "b"]
