@@ -705,18 +705,18 @@ FROM checks GROUP BY gate, d
 """
 
 INPUT_CONTRACT_SQL = "WITH " + _ZIP_ROWS + f"""
-SELECT 'property' AS source, {_year_date('trim(yr)')} AS dim_year_date, []::VARCHAR[] AS missing_columns,
+SELECT 'property_rolls' AS source, {_year_date('trim(yr)')} AS dim_year_date, []::VARCHAR[] AS missing_columns,
        count(*) FILTER (WHERE acct IS NOT NULL AND yr IS NOT NULL AND site_addr_1 IS NOT NULL
                           AND site_addr_2 IS NOT NULL AND site_addr_3 IS NOT NULL AND state_class IS NOT NULL
                           AND bld_ar IS NOT NULL AND land_ar IS NOT NULL AND tot_mkt_val IS NOT NULL)
          AS complete_rows
 FROM property_rolls GROUP BY 2
 UNION ALL
-SELECT 'owners', {_year_date("regexp_extract(src_file, '([0-9]{4})', 1)")}, []::VARCHAR[],
+SELECT 'owner_lines', {_year_date("regexp_extract(src_file, '([0-9]{4})', 1)")}, []::VARCHAR[],
        count(*) FILTER (WHERE acct IS NOT NULL AND name IS NOT NULL AND pct_own IS NOT NULL)
 FROM owner_lines GROUP BY 2
 UNION ALL
-SELECT 'zip', NULL, []::VARCHAR[],
+SELECT 'zip_page_extract', NULL, []::VARCHAR[],
        count(*) FILTER (WHERE cells[1] IS NOT NULL AND cells[2] IS NOT NULL AND cells[3] IS NOT NULL)
 FROM zip_rows
 """

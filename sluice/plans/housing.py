@@ -318,9 +318,9 @@ def input_contract(raw_property: DataFrame, raw_owners: DataFrame, zip_rows: Dat
     property_year_col = year_start(F.trim(F.col("yr"))) if "yr" in raw_property.columns else None
     owner_year_col = year_start(owner_year(raw_owners)) if "src_file" in raw_owners.columns else None
     return (
-        one(raw_property, "property", PROPERTY_REQUIRED, property_year_col)
-        .unionByName(one(raw_owners, "owners", OWNER_REQUIRED, owner_year_col))
-        .unionByName(one(zip_rows, "zip", ZIP_REQUIRED, None))
+        one(raw_property, "property_rolls", PROPERTY_REQUIRED, property_year_col)
+        .unionByName(one(raw_owners, "owner_lines", OWNER_REQUIRED, owner_year_col))
+        .unionByName(one(zip_rows, "zip_page_extract", ZIP_REQUIRED, None))
     )
 
 
