@@ -308,6 +308,12 @@ def bracket_counts_by_zip_class(spark: SparkSession, root: str) -> DataFrame:
     return H.bracket_counts_by_zip_class(H.bracket_runs(build.history), build.history, build.zip_lookup)
 
 
+def stability_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Current homes by city, stability class and bracket."""
+    build = _build(spark, root, audit=False)
+    return H.stability_by_city(H.bracket_runs(build.history), build.history, build.zip_lookup)
+
+
 def bracket_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year price-bracket transition matrix of the history."""
     return H.bracket_transitions(_history(spark, root))

@@ -820,6 +820,16 @@ FROM tgt t FULL JOIN src s
   ON t.dim_account_number = s.dim_account_number AND t.dim_year_date = s.dim_year_date
 """
 
+STABILITY_BY_CITY_SQL = "WITH " + _HISTORY + f"""
+SELECT z.dim_city, c.stability_categorization, {_BRACKET_CELLS.replace("quartile", "c.quartile")},
+       CAST(CASE c.stability_categorization WHEN 'Very very stable price' THEN 1 WHEN 'Very stable price' THEN 2
+            WHEN 'stable price' THEN 3 ELSE 4 END AS INTEGER) AS sort_order
+FROM classed c
+JOIN history h ON h.dim_account_number = c.dim_account_number AND h.dim_year_date = DATE '2025-01-01'
+JOIN zip_lookup z ON z.dim_zip_code = h.dim_zip_code
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "normalize_owner_text": NORMALIZE_OWNER_TEXT_SQL,
     "property_validity_filter": PROPERTY_VALIDITY_FILTER_SQL,
@@ -882,4 +892,5 @@ REFERENCE_SQL = {
     "create_once_reports": CREATE_ONCE_REPORTS_SQL,
     "dim_customers_prefer_known": DIM_CUSTOMERS_PREFER_KNOWN_SQL,
     "history_year_merge": HISTORY_YEAR_MERGE_SQL,
+    "stability_by_city": STABILITY_BY_CITY_SQL,
 }

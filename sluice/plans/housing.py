@@ -509,6 +509,24 @@ def bracket_counts_by_zip_class(runs: DataFrame, history: DataFrame, zip_lookup:
         F.count(F.lit(1)).cast("bigint").alias("homes"))
 
 
+def stability_by_city(runs: DataFrame, history: DataFrame, zip_lookup: DataFrame, as_of: str = AS_OF,
+                      brackets: BracketCuts = HOUSING_BRACKETS,
+                      durations: DurationClasses = HOUSING_DURATIONS) -> DataFrame:
+    """The stability report split by the city of each home's ZIP in the as-of year.
+
+    Current runs join the account's as-of history row (one per account)
+    and the bounded ZIP lookup (broadcast); cells count homes per bracket.
+    """
+    cur = duration_classes(current_runs(runs, as_of), durations).select(
+        ACCOUNT, "quartile", "stability_categorization")
+    at = history.filter(F.col(YEAR) == F.lit(as_of).cast("date")).select(ACCOUNT, "dim_zip_code")
+    lk = F.broadcast(zip_lookup.select("dim_zip_code", F.col("dim_city").alias("zip_city")))
+    joined = cur.join(at, ACCOUNT, "inner").join(lk, "dim_zip_code", "inner")
+    return joined.groupBy(F.col("zip_city").alias("dim_city"), "stability_categorization").agg(
+        *_bracket_cells(brackets)).withColumn(
+        "sort_order", duration_order_of("stability_categorization", durations).cast("int"))
+
+
 def bracket_transitions(history: DataFrame, brackets: BracketCuts = HOUSING_BRACKETS) -> DataFrame:
     """Year-over-year bracket moves: per year, accounts by previous and current bracket.
 
