@@ -119,6 +119,7 @@ def landing_nonempty_probe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owner_share_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw owner line rolled up per account and year; accounts whose shares total 0.90-1.10."""
     return H.owner_share_rollup(read_table(spark, root, "owner_lines"))
 
 
@@ -144,27 +145,32 @@ def owner_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: raw lines, clean rows, and clean rows with an unknown street, zero value or sentinel ZIP."""
     raw = read_table(spark, root, "property_rolls")
     return H.property_profile(raw, H.clean_property(raw))
 
 
 def conform_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Clean property rows with ZIP and city conformed to the ZIP lookup ('00000' when unmatched)."""
     raw_p, _, pages = _raw(spark, root)
     return H.conform_zip(H.clean_property(raw_p), H.clean_zip_lookup(pages)).select(*H.PROPERTY_CLEAN_COLUMNS)
 
 
 def owner_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed property rows with the same year's owner name list (NULL when none)."""
     raw_p, raw_o, pages = _raw(spark, root)
     conformed = H.conform_zip(H.clean_property(raw_p), H.clean_zip_lookup(pages))
     return H.enrich_owners(conformed, H.clean_owners(raw_o)).select(*H.HISTORY_COLUMNS)
 
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, unmatched rows both ways for property/ZIP lookup and property/owners."""
     raw_p, raw_o, pages = _raw(spark, root)
     return H.orphan_report(H.clean_property(raw_p), H.clean_owners(raw_o), H.clean_zip_lookup(pages))
 
 
 def input_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw source and year: missing required columns and rows with every required field."""
     raw_p, raw_o, pages = _raw(spark, root)
     return H.input_contract(raw_p, raw_o, H.zip_page_rows(pages))
 
@@ -190,6 +196,7 @@ def _check_rows(prop, owners, lookup, checks_by_table: dict) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required columns of the ZIP lookup, owners and property, per year."""
     prop, owners, lookup = _clean_tables(spark, root)
     rows = _check_rows(prop, owners, lookup, {
         "zip_lookup_clean": [Check("not_null_dim_zip_code", "not_null", "dim_zip_code"),
@@ -205,6 +212,7 @@ def _violations(rows: DataFrame) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys per clean table and year (accounts; ZIP codes in the lookup)."""
     prop, owners, lookup = _clean_tables(spark, root)
     return _violations(_check_rows(prop, owners, lookup, {
         "zip_lookup_clean": [Check("unique", "unique", "dim_zip_code")],
@@ -214,6 +222,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_min_rows(spark: SparkSession, root: str, min_rows: int = ENTRY_MIN_ROWS) -> DataFrame:
+    """Usable rows per clean owner and property year against the minimum."""
     prop, owners, lookup = _clean_tables(spark, root)
     rows = _check_rows(prop, owners, lookup, {
         "owner_clean": [Check("min_rows", "min_rows", None, (F.col(H.ACCOUNT).isNotNull(), min_rows))],
@@ -223,18 +232,21 @@ def check_min_rows(spark: SparkSession, root: str, min_rows: int = ENTRY_MIN_ROW
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Clean property rows per year whose state class is not a mapped class name."""
     prop, owners, lookup = _clean_tables(spark, root)
     return _violations(_check_rows(prop, owners, lookup, {"property_clean": [
         Check("accepted", "accepted", "dim_state_class", tuple(H.STATE_CLASS_NAMES.values()))]}))
 
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
+    """Clean property rows per year whose market value is outside 0-100,000,000."""
     prop, owners, lookup = _clean_tables(spark, root)
     return _violations(_check_rows(prop, owners, lookup, {"property_clean": [
         Check("range", "range", "m_total_market_value", H.MARKET_VALUE_RANGE)]}))
 
 
 def check_length(spark: SparkSession, root: str) -> DataFrame:
+    """ZIP codes whose length is not five, in the lookup and per property year."""
     prop, owners, lookup = _clean_tables(spark, root)
     return _violations(_check_rows(prop, owners, lookup, {
         "zip_lookup_clean": [Check("length", "length", "dim_zip_code", 5)],
@@ -251,18 +263,22 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The per-account yearly history of every passing year, published partitioned by year."""
     return _history(spark, root)
 
 
 def exclude_sentinels(spark: SparkSession, root: str) -> DataFrame:
+    """History rows with a real market value and ZIP (sentinels dropped)."""
     return H.exclude_sentinels(_history(spark, root))
 
 
 def value_brackets(spark: SparkSession, root: str) -> DataFrame:
+    """Each kept history row with its fixed income-based price bracket."""
     return H.value_brackets(_history(spark, root))
 
 
 def bracket_change_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept history row: whether the bracket changed since the previous kept row, and its run."""
     return H.bracket_change_flags(_history(spark, root))
 
 
@@ -272,10 +288,12 @@ def bracket_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duration_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every bracket run with its length in days and stability class."""
     return H.duration_classes(H.bracket_runs(_history(spark, root)))
 
 
 def current_bracket_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Homes per bracket among runs ending on the as-of date (published)."""
     wh, runs = _runs(spark, root)
     return wh.overwrite(H.current_bracket_counts(runs), "gold", "current_bracket_counts")
 
@@ -287,23 +305,28 @@ def stability_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bracket_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Current homes by number of bracket changes and current bracket (published)."""
     wh, runs = _runs(spark, root)
     return wh.overwrite(H.bracket_change_report(runs), "gold", "bracket_change_report").orderBy("quartile_changes")
 
 
 def supply_vs_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Current homes per bracket against the household demand named for it."""
     return H.supply_vs_demand(H.bracket_runs(_history(spark, root)))
 
 
 def median_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Lower medians of run length and change count per bracket and overall."""
     return H.median_stability(H.bracket_runs(_history(spark, root)))
 
 
 def market_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count and approximate quartile cut points of market value per year."""
     return H.market_value_quantiles(_history(spark, root))
 
 
 def bracket_counts_by_zip_class(spark: SparkSession, root: str) -> DataFrame:
+    """Current homes per bracket by the ZIP's classification."""
     build = _build(spark, root)
     return H.bracket_counts_by_zip_class(H.bracket_runs(build.history), build.history, build.zip_lookup)
 
@@ -325,6 +348,7 @@ def owner_turnover(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
+    """The run log of a logged history build: one status row per step and year."""
     from sluice.plans.audit import AuditLog
     wh = _warehouse(spark, "housing")
     H.build_history(*_raw(spark, root), wh, _params(run_id=run_id))
@@ -332,6 +356,7 @@ def run_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
 
 
 def check_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
+    """The check log of a logged history build: the latest result of every check."""
     from sluice.plans.audit import AuditLog
     wh = _warehouse(spark, "housing")
     H.build_history(*_raw(spark, root), wh, _params(run_id=run_id))
@@ -339,6 +364,7 @@ def check_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
 
 
 def metric_log(spark: SparkSession, root: str, run_id: str = "run") -> DataFrame:
+    """The metric log of a logged history build: stage counts as named numbers."""
     from sluice.plans.audit import AuditLog
     wh = _warehouse(spark, "housing")
     H.build_history(*_raw(spark, root), wh, _params(run_id=run_id))
@@ -361,14 +387,17 @@ def history_year_merge(spark: SparkSession, root: str, year: int = MERGE_YEAR,
 
 
 def yearly_history_loop(spark: SparkSession, root: str) -> DataFrame:
+    """The history built one gated year at a time, each merged before the next."""
     return run_yearly_loop(*_raw(spark, root), _warehouse(spark, "loop"), _params(audit=False))
 
 
 def late_year_correction(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
+    """Bracket runs after late corrected files, recomputed for touched accounts only."""
     return correct_late_files(*_raw(spark, root), _warehouse(spark, "late"), _params(audit=False), cutoff)
 
 
 def create_once_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The stability report of the first of two runs; reports are written only once."""
     reports = create_reports_once(*_raw(spark, root), _warehouse(spark, "reports"),
                                   _params(as_of=REPORT_AS_OF, audit=False), REPORT_CUTOFF)
     return reports["stability_report"]

@@ -77,6 +77,7 @@ def clean_separators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cast_sales_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales dates and measures typed leniently (malformed NULL, missing the sentinel)."""
     raw = read_table(spark, root, "crm_sales_details")
     dates = [date_or_default(F.trim(c), "yyyyMMdd").alias(n)
              for c, n in zip(SALES_DATES, ("order_date", "ship_date", "due_date"))]
@@ -86,17 +87,20 @@ def cast_sales_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_country_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """ERP location countries mapped to one canonical code each."""
     raw = read_table(spark, root, "erp_loc_a101")
     return raw.select("cid", alias_expr(trim_lower("cntry"), COUNTRY_ALIASES).alias("country"))
 
 
 def product_line_filter(spark: SparkSession, root: str) -> DataFrame:
+    """CRM products whose mapped product line is one of the four accepted lines."""
     raw = read_table(spark, root, "crm_prd_info")
     mapped = raw.select("prd_id", alias_expr(trim_lower("prd_line"), PRODUCT_LINE_ALIASES).alias("dim_product_line"))
     return mapped.filter(enum_condition({"dim_product_line": PRODUCT_LINES})).withColumn("is_valid", F.lit(True))
 
 
 def impute_sales_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Sales measures with a zero value, quantity or price repaired from the other two."""
     raw = read_table(spark, root, "crm_sales_details")
     typed = raw.select(
         "sls_ord_num", "sls_prd_key",
@@ -113,26 +117,32 @@ def impute_sales_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_crm_customers(spark: SparkSession, root: str) -> DataFrame:
+    """CRM customers cleaned, typed and renamed, with canonical marital status and gender."""
     return _prepared(spark, root, "clean_crm_customers")
 
 
 def clean_crm_products(spark: SparkSession, root: str) -> DataFrame:
+    """CRM products cleaned, key split into category and product, accepted lines only."""
     return _prepared(spark, root, "clean_crm_products")
 
 
 def clean_crm_sales(spark: SparkSession, root: str) -> DataFrame:
+    """CRM order lines cleaned and typed, with zero measures repaired."""
     return _prepared(spark, root, "clean_crm_sales")
 
 
 def clean_erp_customers(spark: SparkSession, root: str) -> DataFrame:
+    """ERP customer demographics cleaned, id split into prefix and five-character id."""
     return _prepared(spark, root, "clean_erp_customers")
 
 
 def clean_erp_locations(spark: SparkSession, root: str) -> DataFrame:
+    """ERP customer countries cleaned and mapped, accepted countries only."""
     return _prepared(spark, root, "clean_erp_locations")
 
 
 def clean_erp_categories(spark: SparkSession, root: str) -> DataFrame:
+    """ERP product categories cleaned, maintenance as true/false, accepted categories only."""
     return _prepared(spark, root, "clean_erp_categories")
 
 
@@ -148,17 +158,20 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hash_surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct cleaned CRM customer id with its xxHash64 surrogate key."""
     raw = read_table(spark, root, "crm_cust_info")
     ids = raw.select(blank_to(trim_lower("cst_id"), UNKNOWN).alias("dim_customer_id")).distinct()
     return ids.select("dim_customer_id", surrogate_hash("dim_customer_id").alias("dim_customer_sk"))
 
 
 def surrogate_key_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Insert-only registry of every customer, product and category key with its surrogate."""
     wh = _warehouse(spark, "registry")
     return R.update_registry(wh, R.prepare_all(_raw(spark, root)))
 
 
 def attach_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sales lines with customer and product surrogate keys from the registry."""
     wh = _warehouse(spark, "registry")
     clean = R.prepare_all(_raw(spark, root))
     registry = R.update_registry(wh, clean)
@@ -166,14 +179,17 @@ def attach_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_bad_keys(spark: SparkSession, root: str) -> DataFrame:
+    """CRM customers whose id is known and occurs exactly once."""
     return reject_keys(_prepared(spark, root, CUSTOMERS.clean_name), list(CUSTOMERS.primary_key))
 
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key values that repeat or are unknown, per clean table, with row counts."""
     return R.key_violation_report(R.prepare_all(_raw(spark, root)))
 
 
 def keyed_silver_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in, published and rejected per table after keying and key gating."""
     wh = _warehouse(spark, "retail")
     clean = R.prepare_all(_raw(spark, root))
     published, _ = R.key_and_publish(wh, clean)
@@ -188,28 +204,34 @@ def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension: CRM, ERP demographics and ERP country merged on customer id."""
     return _star(spark, root)["dim_customers"]
 
 
 def dim_customers_prefer_known(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension where 'unknown' counts as missing when merging sources."""
     star = _star(spark, root)
     published = {k.split(".", 1)[1]: v for k, v in star.items() if k.startswith("published.")}
     return R.dim_customers(published, missing_values=(UNKNOWN,))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension: every product version merged with its category."""
     return _star(spark, root)["dim_products"]
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact: clean order lines whose order and product key pair is unique and known."""
     return _star(spark, root)["fact_sales"]
 
 
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines and distinct keys missing from the customer and product dimensions."""
     star = _star(spark, root)
     return R.fact_orphan_keys(star["fact_sales"], star["dim_customers"], star["dim_products"])
 
 
 def sales_by_category_country(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly revenue, quantity and lines by product category and customer country."""
     star = _star(spark, root)
     return R.sales_by_category_country(star["fact_sales"], star["dim_customers"], star["dim_products"])
