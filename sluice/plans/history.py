@@ -17,6 +17,7 @@ stores are single-writer and a rewrite is not atomic.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -121,7 +122,9 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
     late lines are "touched": their history rows are recomputed from all
     files and replaced (touched years' partitions only), and their runs
     are recomputed from their whole history; every other account's runs
-    are kept as stored.  Running it again gives the same tables.
+    are kept as stored.  If a touched year now fails its gate, the whole
+    year leaves the history and all its accounts are recomputed.  Running
+    it again gives the same tables.
     """
     before = H.build_history(raw_property, raw_owners, pages, wh, replace(params, files_before=cutoff))
     publish_runs(wh, before.history, params)
@@ -137,14 +140,28 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
         return wh.read(*RUNS, _runs_schema())
     accounts = touched.select(H.ACCOUNT).distinct()
 
-    fresh = year_rows(raw_property, raw_owners, pages, wh, replace(params, run_id=f"{params.run_id}-late"),
-                      years).history
-    fresh = fresh.join(accounts, H.ACCOUNT, "left_semi")
-    year_dates = [F.lit(f"{y}-01-01").cast("date") for y in years]
+    build = year_rows(raw_property, raw_owners, pages, wh, replace(params, run_id=f"{params.run_id}-late"), years)
+    passing = set(build.passing_years)
+    failed = [y for y in years if datetime.date(y, 1, 1) not in passing]
     current = _read_history(wh)
+    year_dates = [F.lit(f"{y}-01-01").cast("date") for y in years]
     in_years = F.col(H.YEAR).isin(*year_dates)
+    if failed:
+        # A year whose gate now fails leaves the history for every account,
+        # so all of its accounts are recomputed too.
+        failed_dates = [F.lit(f"{y}-01-01").cast("date") for y in failed]
+        in_failed = current.filter(F.col(H.YEAR).isin(*failed_dates)).select(H.ACCOUNT)
+        # Staged, because the history it is read from is about to be rewritten.
+        accounts = wh.stage(accounts.unionByName(in_failed).distinct(), "late-accounts")
+    fresh = build.history.join(accounts, H.ACCOUNT, "left_semi")
     kept = current.filter(in_years).join(accounts, H.ACCOUNT, "left_anti")
-    history = _write_history_partitions(wh, kept.unionByName(fresh), "late")
+    if failed:
+        rows = current.filter(~in_years).unionByName(kept).unionByName(fresh)
+        staged = wh.stage(rows.select(*H.HISTORY_COLUMNS), "late")
+        wh.overwrite(staged, *HISTORY, partition_by=[H.YEAR])
+        history = _read_history(wh)
+    else:
+        history = _write_history_partitions(wh, kept.unionByName(fresh), "late")
 
     old_runs = wh.read(*RUNS, _runs_schema())
     untouched = old_runs.join(accounts, H.ACCOUNT, "left_anti")

@@ -143,3 +143,24 @@ def test_audit_logs_record_every_stage(spark):
     metrics = {(r["notebook"], r["stage"], r["metric_name"]) for r in Q.metric_log(spark, root).collect()}
     assert ("property_silver", "2020", "raw_rows") in metrics
     assert ("joined_silver", "2020", "owner_rows_without_property") in metrics
+
+
+def test_late_file_that_fails_its_year_removes_the_year(spark, raw, params):
+    import datetime as dt
+    prop, owners, pages = raw
+    # Made-up late lines: two different 2022 lines without an account, so the
+    # corrected 2022 roll repeats the 'unknown' account and fails its gate.
+    late = [dict({c: None for c in prop.columns}, acct="", yr="2022", site_addr_1=street, site_addr_2="TALLOW",
+                 site_addr_3="77015", state_class="A1", bld_ar="1", land_ar="1", tot_mkt_val="100000",
+                 src_file="real_acct_2022_late.txt", loaded_at=dt.datetime(2026, 3, 1))
+            for street in ("1 A ST", "2 B ST")]
+    late_df = spark.createDataFrame([tuple(r[c] for c in prop.columns) for r in late], prop.schema)
+    prop2 = prop.unionByName(late_df)
+    wh = Warehouse(spark, new_work_dir(spark, "test-late-fail"))
+    updated = HI.correct_late_files(prop2, owners, pages, wh, params, "2026-01-01").collect()
+    full = H.build_history(prop2, owners, pages, Warehouse(spark, new_work_dir(spark, "test-late-fail-ref")), params)
+    assert 2022 not in {d.year for d in full.passing_years}
+    expected = H.bracket_runs(full.history).collect()
+    assert as_multiset(updated) == as_multiset(expected)
+    history = HI._read_history(wh).filter(F.year(H.YEAR) == 2022).count()
+    assert history == 0
