@@ -608,7 +608,11 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
     log = log or AuditLog(warehouse, params.run_id)
     log.start("zip_codes_silver", "", "bronze.zip_codes", "silver.zip_codes")
     require_columns(pages, ("page_id", "url", "fetched_at", "html"), "zip pages")
-    staged = warehouse.stage(clean_zip_lookup(pages, params.listing_url, params.table_class), "zip_lookup")
+    # The raw ZIP table holds the latest listing's extracted rows; pages are parsed once.
+    bronze = warehouse.overwrite(zip_page_rows(latest_listing(pages, params.listing_url), params.table_class),
+                                 "bronze", "zip_codes")
+    lookup = normalize_zip_rows(bronze).filter(is_exact_digits("dim_zip_code", 5)).distinct()
+    staged = warehouse.stage(lookup, "zip_lookup")
     rows = [r.asDict() for r in run_checks(staged, "zip", ZIP_CHECKS).collect()]
     failed = sorted(r["check_name"] for r in rows if r["status"] == "FAIL")
     clean_rows = staged.count()
@@ -617,8 +621,7 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
     for r in rows:
         log.check("zip_codes_silver", "zip", r["check_name"], r["status"], "" if r["status"] == "PASS" else str(r["measure"]))
     if params.audit:
-        raw_rows = zip_page_rows(latest_listing(pages, params.listing_url), params.table_class).count()
-        log.metrics("zip_codes_silver", "", ["raw_rows", "clean_rows"], [raw_rows, clean_rows])
+        log.metrics("zip_codes_silver", "", ["raw_rows", "clean_rows"], [bronze.count(), clean_rows])
     log.finish("zip_codes_silver", "", failed)
     if failed:
         log.flush()
