@@ -156,13 +156,16 @@ def training_sample(
     rows = documents.filter(usable & F.col(lang).isNotNull() & (F.col(text) != "")).select(
         F.col(lang).alias("lang"), F.xxhash64(text).alias("pick"), F.col(text).alias("text")
     )
-    # about a fifth more than asked for, so that the exact number is left after the cut below
-    share = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    sampled = rows.join(share, "lang").filter(
-        F.col("pick").cast("double") + 2.0**63 < 1.2 * 2.0**64 * per_language / F.col("n")
-    )
+    # one number for each language; it is about a fifth more than asked for, to be cut exactly below
+    sizes = rows.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    limit = F.lit(2.0**64)
+    for name, number in sizes:
+        limit = F.when(F.col("lang") == name, 1.2 * 2.0**64 * per_language / number).otherwise(limit)
+    sampled = rows.filter(F.col("pick").cast("double") + 2.0**63 < limit).orderBy("pick")
     out: dict[str, list[bytes]] = {}
-    for name, _, content in sampled.select("lang", "pick", "text").orderBy("pick").collect():
+    for name, _, content in sampled.collect():
         texts = out.setdefault(name, [])
         if len(texts) < per_language:
             texts.append(content.encode())
