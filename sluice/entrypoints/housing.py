@@ -112,8 +112,13 @@ def landing_nonempty_probe(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: whether it has lines and a line with a usable account."""
     def probe(name: str) -> DataFrame:
         raw = read_table(spark, root, name)
-        usable = F.coalesce(F.trim("acct") != F.lit(""), F.lit(False))
-        return raw.groupBy("src_file").agg(F.bool_or(usable).alias("has_usable_account")).select(
+        files = raw.select("src_file").distinct()
+        out = files.select("src_file", F.lit(False).alias("usable"))
+        for (file,) in files.collect():
+            # a file's search ends at its first usable line
+            found = raw.filter((F.col("src_file") == file) & (F.trim("acct") != "")).select("src_file").limit(1)
+            out = out.union(found.select("src_file", F.lit(True)))
+        return out.groupBy("src_file").agg(F.bool_or("usable").alias("has_usable_account")).select(
             F.lit(name).alias("table_name"), "src_file", F.lit(True).alias("has_rows"), "has_usable_account")
     return probe("property_rolls").unionByName(probe("owner_lines"))
 
@@ -136,12 +141,22 @@ def zip_lookup_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def property_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean property rows of every year, staged and gated; passing years are published."""
-    return _build(spark, root).property_clean
+    raw, params = read_table(spark, root, "property_rolls"), _params()
+    H.require_columns(raw, H.PROPERTY_REQUIRED, "property")
+    clean = H.clean_property(raw, params.years).select(*H.PROPERTY_CLEAN_COLUMNS)
+    return H.publish_clean_years(clean, "property", raw.count(), _warehouse(spark, "property"), params, {
+        "empty_street_rows": F.count_if(F.col("dim_street") == UNKNOWN),
+        "empty_market_value_rows": F.count_if(F.col("m_total_market_value") == 0),
+        "invalid_zips": F.count_if(F.col("dim_zip_code") == H.ZIP_SENTINEL)})
 
 
 def owner_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean owner name lists of every year, staged and gated; passing years are published."""
-    return _build(spark, root).owner_clean
+    raw, params = read_table(spark, root, "owner_lines"), _params()
+    H.require_columns(raw, H.OWNER_REQUIRED, "owners")
+    clean = H.clean_owners(raw, params.years).select(H.ACCOUNT, H.YEAR, "dim_name_list")
+    return H.publish_clean_years(clean, "owners", raw.count(), _warehouse(spark, "owners"), params,
+                                 {"empty_name_lists": F.count_if(F.size("dim_name_list") == 0)})
 
 
 def stage_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -153,13 +168,15 @@ def stage_profile(spark: SparkSession, root: str) -> DataFrame:
 def conform_zip(spark: SparkSession, root: str) -> DataFrame:
     """Clean property rows with ZIP and city conformed to the ZIP lookup ('00000' when unmatched)."""
     raw_p, _, pages = _raw(spark, root)
-    return H.conform_zip(H.clean_property(raw_p), H.clean_zip_lookup(pages)).select(*H.PROPERTY_CLEAN_COLUMNS)
+    lookup = H.publish_zip_lookup(pages, _warehouse(spark, "zip"), _params())
+    return H.conform_zip(H.clean_property(raw_p), lookup).select(*H.PROPERTY_CLEAN_COLUMNS)
 
 
 def owner_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Conformed property rows with the same year's owner name list (NULL when none)."""
     raw_p, raw_o, pages = _raw(spark, root)
-    conformed = H.conform_zip(H.clean_property(raw_p), H.clean_zip_lookup(pages))
+    lookup = H.publish_zip_lookup(pages, _warehouse(spark, "zip"), _params())
+    conformed = H.conform_zip(H.clean_property(raw_p), lookup)
     return H.enrich_owners(conformed, H.clean_owners(raw_o)).select(*H.HISTORY_COLUMNS)
 
 
@@ -255,16 +272,16 @@ def check_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Every gate's outcome per year, from a logged job run."""
-    return H.gate_table(_build(spark, root).checks)
+    """Every gate's outcome per year; a failing gate does not keep the others from running."""
+    return H.evaluate_gates(*_raw(spark, root), _warehouse(spark, "gates"), _params())
 
 
 # --- history and reports --------------------------------------------------------
 
 
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The per-account yearly history of every passing year, published partitioned by year."""
-    return _history(spark, root)
+    """The per-account yearly history of every passing year, published partitioned by year, with orphan counts and metrics logged."""
+    return _build(spark, root).history
 
 
 def exclude_sentinels(spark: SparkSession, root: str) -> DataFrame:
@@ -401,3 +418,13 @@ def create_once_reports(spark: SparkSession, root: str) -> DataFrame:
     reports = create_reports_once(*_raw(spark, root), _warehouse(spark, "reports"),
                                   _params(as_of=REPORT_AS_OF, audit=False), REPORT_CUTOFF)
     return reports["stability_report"]
+
+
+def multi_home_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Owners of several current homes, with those in the target households' bracket."""
+    return H.multi_home_owners(_history(spark, root))
+
+
+def value_index_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Per ZIP, how the same homes' market values moved from year to year (index from 100)."""
+    return H.value_index_by_zip(_history(spark, root))

@@ -235,3 +235,9 @@ def sales_by_category_country(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue, quantity and lines by product category and customer country."""
     star = _star(spark, root)
     return R.sales_by_category_country(star["fact_sales"], star["dim_customers"], star["dim_products"])
+
+
+def margin_at_order_date(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin per product line, each line costed with the product version of its order date."""
+    star = _star(spark, root)
+    return R.margin_at_order_date(star["fact_sales"], star["dim_products"])

@@ -97,13 +97,6 @@ def enum_filter(df: DataFrame, enums: Mapping[str, Sequence[str]], flag: str = "
     return df.filter(enum_condition(enums)).withColumn(flag, F.lit(True))
 
 
-def replace_whole_values(df: DataFrame, mapping: Mapping[str, str], subset: Sequence[str]) -> DataFrame:
-    """Whole-value replacement: only cells equal to a key change."""
-    return df.withColumns({
-        c: alias_expr(F.col(c), {new: [old] for old, new in mapping.items()}) for c in subset
-    })
-
-
 def _nonzero(c: Column) -> Column:
     return F.coalesce(c != F.lit(0), F.lit(False))
 
@@ -174,12 +167,3 @@ def split_composite_key(
     if drop_key and key not in parts:
         out = out.drop(key)
     return out
-
-
-def trailing_id_parts(key: str, id_len: int = 5) -> dict[str, tuple[Column, Column | None]]:
-    """Bounds that split 'prefix + last id_len characters' of a key column."""
-    n = F.length(F.col(key))
-    return {
-        "prefix": (F.lit(1), F.greatest(n - F.lit(id_len), F.lit(0))),
-        "id": (F.greatest(n - F.lit(id_len - 1), F.lit(1)), None),
-    }

@@ -7,10 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A five-digit code has at most 100,000 values; a lookup gated unique on
-# such a code is therefore bounded and safe to broadcast.
-FIVE_DIGIT_DOMAIN = 100_000
-
 
 def conform_to_lookup(
     df: DataFrame,
@@ -19,23 +15,18 @@ def conform_to_lookup(
     authority: Mapping[str, str],
     unmatched_key: str,
     matched_flag: str | None = None,
-    broadcast_bound: int | None = FIVE_DIGIT_DOMAIN,
 ) -> DataFrame:
     """Left-join a trusted lookup that is unique on ``key``.
 
     ``authority`` maps a column of ``df`` to the lookup column that
     overrides it when matched (else the row's own value stays).  An
     unmatched key becomes ``unmatched_key``.  Row count never changes.
-    Pass ``broadcast_bound`` only when the lookup's key domain is proven
-    to be that small; the lookup is then broadcast and ``df`` is never
-    shuffled.
+    Adaptive execution broadcasts the lookup when it measures it as small.
     """
     right = lookup.select(
         F.col(key).alias("__lk"), F.lit(True).alias("__matched"),
         *[F.col(src).alias(f"__lk_{dst}") for dst, src in authority.items()],
     )
-    if broadcast_bound is not None:
-        right = F.broadcast(right)
     joined = df.join(right, df[key] == right["__lk"], "left")
     matched = F.coalesce(F.col("__matched"), F.lit(False))
     out = {key: F.when(matched, F.col(key)).otherwise(F.lit(unmatched_key))}

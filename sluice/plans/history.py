@@ -23,7 +23,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import trim_lower, year_in_text
+from sluice.functions.text import UNKNOWN, blank_to, trim_lower, year_in_text
 from sluice.plans import housing as H
 from sluice.plans.audit import AuditLog
 from sluice.sinks import Warehouse, require_unique_keys
@@ -130,12 +130,12 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
     publish_runs(wh, before.history, params)
 
     late_p = loaded_at_or_after(raw_property, cutoff).select(
-        trim_lower("acct").alias(H.ACCOUNT), H.property_year(raw_property).alias("__y"))
+        blank_to(trim_lower("acct"), UNKNOWN).alias(H.ACCOUNT), H.property_year(raw_property).alias("__y"))
     late_o = loaded_at_or_after(raw_owners, cutoff).select(
         trim_lower("acct").alias(H.ACCOUNT), year_in_text("src_file").alias("__y"))
     touched = late_p.unionByName(late_o).filter(F.col(H.ACCOUNT).isNotNull())
-    years = sorted({int(r["__y"]) for r in touched.select("__y").distinct().collect()
-                    if r["__y"] and r["__y"].isdigit()})
+    known = touched.filter(F.col("__y").isin([str(y) for y in params.years]))
+    years = sorted(int(r["__y"]) for r in known.select("__y").distinct().collect())
     if not years:
         return wh.read(*RUNS, _runs_schema())
     accounts = touched.select(H.ACCOUNT).distinct()
@@ -153,6 +153,12 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
         in_failed = current.filter(F.col(H.YEAR).isin(*failed_dates)).select(H.ACCOUNT)
         # Staged, because the history it is read from is about to be rewritten.
         accounts = wh.stage(accounts.unionByName(in_failed).distinct(), "late-accounts")
+    stored = {r[0] for r in current.select(H.YEAR).distinct().collect()}
+    gained = [y for y in passing if y not in stored]
+    if gained:
+        # A year that passes only now enters the history for every account.
+        added = build.history.filter(F.col(H.YEAR).isin(gained)).select(H.ACCOUNT)
+        accounts = wh.stage(accounts.unionByName(added).distinct(), "gained-accounts")
     fresh = build.history.join(accounts, H.ACCOUNT, "left_semi")
     kept = current.filter(in_years).join(accounts, H.ACCOUNT, "left_anti")
     if failed:

@@ -306,8 +306,14 @@ def input_contract(raw_property: DataFrame, raw_owners: DataFrame, zip_rows: Dat
         complete = F.lit(True)
         for c in present:
             complete = complete & F.col(c).isNotNull()
-        grouped = df.groupBy(year.alias(YEAR)) if year is not None else df.groupBy(F.lit(None).cast("date").alias(YEAR))
-        counts = grouped.agg(F.count_if(complete).alias("complete_rows"))
+        no_year = F.lit(None).cast("date").alias(YEAR)
+        whole = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(complete).alias("complete_rows"))
+        if year is None:
+            counts = whole.select(no_year, "complete_rows")
+        else:
+            # an empty source has no year, but it is reported all the same
+            counts = df.groupBy(year.alias(YEAR)).agg(F.count_if(complete).alias("complete_rows")).unionByName(
+                whole.filter("rows = 0").select(no_year, "complete_rows"))
         return counts.select(
             F.lit(source).alias("source"), YEAR,
             F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_columns"),
@@ -345,13 +351,12 @@ def join_history_rows(property_clean: DataFrame, owner_clean: DataFrame, zip_loo
 def orphan_report(property_clean: DataFrame, owner_clean: DataFrame, zip_lookup: DataFrame) -> DataFrame:
     """Unmatched rows both ways, per year, for property/ZIP and property/owners.
 
-    Counts are of rows, not keys.  The ZIP side uses the bounded lookup
-    broadcast; the owner side is one full outer join of per-key counts.
+    Counts are of rows, not keys.  The owner side is one full outer join of per-key counts.
     """
     n_lookup = zip_lookup.count()
     years = property_clean.select(YEAR).distinct()
     p_zip = property_clean.select(YEAR, "dim_zip_code")
-    lk = F.broadcast(zip_lookup.select(F.col("dim_zip_code").alias("__z")).distinct())
+    lk = zip_lookup.select(F.col("dim_zip_code").alias("__z")).distinct()
     matched = p_zip.join(lk, p_zip["dim_zip_code"] == lk["__z"], "left")
     zip_side = matched.groupBy(YEAR).agg(
         F.count_if(F.col("__z").isNull()).alias("property_rows_without_zip"),
@@ -503,7 +508,7 @@ def bracket_counts_by_zip_class(runs: DataFrame, history: DataFrame, zip_lookup:
                                 as_of: str = AS_OF) -> DataFrame:
     cur = current_runs(runs, as_of).select(ACCOUNT, "quartile")
     at = history.filter(F.col(YEAR) == F.lit(as_of).cast("date")).select(ACCOUNT, "dim_zip_code")
-    lk = F.broadcast(zip_lookup.select("dim_zip_code", "dim_classification_class"))
+    lk = zip_lookup.select("dim_zip_code", "dim_classification_class")
     joined = cur.join(at, ACCOUNT, "inner").join(lk, "dim_zip_code", "inner")
     return joined.groupBy("dim_classification_class", "quartile").agg(
         F.count(F.lit(1)).cast("bigint").alias("homes"))
@@ -515,12 +520,12 @@ def stability_by_city(runs: DataFrame, history: DataFrame, zip_lookup: DataFrame
     """The stability report split by the city of each home's ZIP in the as-of year.
 
     Current runs join the account's as-of history row (one per account)
-    and the bounded ZIP lookup (broadcast); cells count homes per bracket.
+    and the ZIP lookup; cells count homes per bracket.
     """
     cur = duration_classes(current_runs(runs, as_of), durations).select(
         ACCOUNT, "quartile", "stability_categorization")
     at = history.filter(F.col(YEAR) == F.lit(as_of).cast("date")).select(ACCOUNT, "dim_zip_code")
-    lk = F.broadcast(zip_lookup.select("dim_zip_code", F.col("dim_city").alias("zip_city")))
+    lk = zip_lookup.select("dim_zip_code", F.col("dim_city").alias("zip_city"))
     joined = cur.join(at, ACCOUNT, "inner").join(lk, "dim_zip_code", "inner")
     return joined.groupBy(F.col("zip_city").alias("dim_city"), "stability_categorization").agg(
         *_bracket_cells(brackets)).withColumn(
@@ -560,6 +565,41 @@ def owner_turnover(history: DataFrame, brackets: BracketCuts = HOUSING_BRACKETS)
     )
 
 
+def multi_home_owners(history: DataFrame, as_of: str = AS_OF, target: str = "25-50%",
+                      brackets: BracketCuts = HOUSING_BRACKETS) -> DataFrame:
+    """Owners named on at least two homes of the as-of year, with their homes in the ``target`` bracket.
+
+    A home with several owners counts in full for each; blank and unknown
+    names are nobody.
+    """
+    homes = exclude_sentinels(history).filter(F.col(YEAR) == F.lit(as_of).cast("date"))
+    named = homes.select(F.explode(F.array_distinct("dim_name_list")).alias("dim_name"), "m_total_market_value",
+                         bracket_of("m_total_market_value", brackets).alias("quartile"))
+    return named.filter(~F.col("dim_name").isin("", UNKNOWN)).groupBy("dim_name").agg(
+        F.count(F.lit(1)).alias("homes"), F.count_if(F.col("quartile") == target).alias("target_homes"),
+        F.sum("m_total_market_value").alias("market_value")).filter("homes >= 2")
+
+
+def value_index_by_zip(history: DataFrame) -> DataFrame:
+    """Per ZIP and year, the median change of the same homes' values, chained to an index from 100.
+
+    A home is compared with its own row in the history's previous year, so
+    homes that enter or leave the rolls do not move the index.
+    """
+    # one row for each year of the history
+    years = history.select(YEAR).distinct().withColumn("__before", F.lag(YEAR).over(Window.orderBy(YEAR)))
+    kept = exclude_sentinels(history)
+    later = kept.join(years, YEAR).select(ACCOUNT, YEAR, "dim_zip_code", "__before", "m_total_market_value")
+    earlier = kept.select(ACCOUNT, F.col(YEAR).alias("__before"), F.col("m_total_market_value").alias("__value"))
+    pairs = later.join(earlier, [ACCOUNT, "__before"]).withColumn(
+        "change", F.col("m_total_market_value") / F.col("__value"))
+    changes = pairs.groupBy("dim_zip_code", YEAR).agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY change)").alias("value_change"))
+    so_far = Window.partitionBy("dim_zip_code").orderBy(YEAR).rowsBetween(Window.unboundedPreceding, 0)
+    return changes.withColumn("value_index", 100 * F.product("value_change").over(so_far))
+
+
 # --- the job ----------------------------------------------------------------
 
 
@@ -603,8 +643,10 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
     """Clean the latest listing page into the ZIP lookup, gate it, publish it.
 
     Raises ``GateFailed`` (after logging) when the lookup is empty or a
-    ZIP check fails; nothing is published then.
+    ZIP check fails; nothing is published then.  A ``log`` passed in is
+    left for the caller to save.
     """
+    own_log = log is None
     log = log or AuditLog(warehouse, params.run_id)
     log.start("zip_codes_silver", "", "bronze.zip_codes", "silver.zip_codes")
     require_columns(pages, ("page_id", "url", "fetched_at", "html"), "zip pages")
@@ -626,7 +668,48 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
     if failed:
         log.flush()
         raise GateFailed("zip", None, failed)
-    return warehouse.overwrite(staged, "silver", "zip_codes")
+    published = warehouse.overwrite(staged, "silver", "zip_codes")
+    if own_log:
+        log.flush()
+    return published
+
+
+def evaluate_gates(raw_property: DataFrame, raw_owners: DataFrame, pages: DataFrame, warehouse: Warehouse,
+                   params: HousingParams) -> DataFrame:
+    """Run and log every check of all three gates, whatever the others find; returns ``gate_table``."""
+    log = AuditLog(warehouse, params.run_id)
+    prop = warehouse.stage(clean_property(raw_property, params.years), "property_clean")
+    owners = warehouse.stage(clean_owners(raw_owners, params.years), "owner_clean")
+    lookup = warehouse.stage(clean_zip_lookup(pages), "zip_lookup")
+    results = warehouse.stage(all_check_results(prop, owners, lookup, params.min_rows), "checks")
+    _log_checks(log, [r.asDict() for r in results.collect()])
+    log.flush()
+    return gate_table(results)
+
+
+def publish_clean_years(clean: DataFrame, gate: str, raw_rows: int, warehouse: Warehouse, params: HousingParams,
+                        measures: dict[str, Column]) -> DataFrame:
+    """Stage one clean table, gate it year by year, publish the passing years; returns all staged rows.
+
+    ``gate`` is ``property`` or ``owners``.  Checks, row counts and the
+    ``measures`` (aggregates over the clean rows) are logged.
+    """
+    log = AuditLog(warehouse, params.run_id)
+    log.start(NOTEBOOK[gate], "", f"bronze.{gate}", f"silver.{gate}")
+    staged = warehouse.stage(clean, f"{gate}_clean", [YEAR]).select(*clean.columns)
+    checks = {"property": property_checks, "owners": owner_checks}[gate](params.min_rows)
+    results = run_checks(staged, gate, checks, YEAR).withColumnsRenamed({"test_table": "gate", "group_key": YEAR})
+    rows = [r.asDict() for r in results.collect()]
+    _log_checks(log, rows)
+    failed = {r[YEAR] for r in rows if r["status"] == "FAIL"}
+    passing = sorted({r[YEAR] for r in rows} - failed)
+    found = staged.agg(F.count(F.lit(1)), *measures.values()).first()
+    log.metrics(NOTEBOOK[gate], "", ["raw_rows", "clean_rows", *measures], [raw_rows, *found])
+    if passing:
+        warehouse.overwrite(staged.filter(F.col(YEAR).isin(passing)), "silver", gate, [YEAR], partitions_only=True)
+    log.finish(NOTEBOOK[gate], "", sorted({r["check_name"] for r in rows if r["status"] == "FAIL"}))
+    log.flush()
+    return staged
 
 
 def build_history(
@@ -646,8 +729,10 @@ def build_history(
     stops the job; a failed property or owner gate drops only its year.
     Gate results (a few rows per year) are the only data collected.
     A ``zip_lookup`` already published by ``publish_zip_lookup`` is
-    reused instead of rebuilt.
+    reused instead of rebuilt.  With ``write`` off, a ``log`` passed in is
+    left for the caller to save once it has stored the rows.
     """
+    save_log = write or log is None
     log = log or AuditLog(warehouse, params.run_id)
     require_columns(raw_property, PROPERTY_REQUIRED, "property")
     require_columns(raw_owners, OWNER_REQUIRED, "owners")
@@ -727,7 +812,8 @@ def build_history(
     history = join_history_rows(gated_prop, gated_owners, zip_lookup)
     if write:
         history = warehouse.overwrite(history, "silver", "history", [YEAR]).select(*HISTORY_COLUMNS)
-    log.flush()
+    if save_log:
+        log.flush()
     gate_rows = [(g, y, "FAIL" if f else "PASS", sorted(f)) for (g, y), f in gates.items()]
     return HistoryBuild(history, zip_lookup, prop, owners, checks, gate_rows, passing)
 

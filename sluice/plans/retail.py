@@ -294,6 +294,31 @@ def sales_by_category_country(fact: DataFrame, customers: DataFrame, products: D
     )
 
 
+def margin_at_order_date(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly gross margin per product line, at the cost in force on the order date.
+
+    A line is costed only when exactly one product version covers its date;
+    an order number and product key name one line of the fact.
+    """
+    never, date = F.lit("0001-01-01").cast("date"), F.col("dim_sales_order_id")
+    line_key = ["dim_sales_order_number", "dim_product_key"]
+    versions = products.select(F.col("dim_product_key").alias("__pk"), "dim_product_line", "m_product_cost",
+                               F.col("dim_product_start_date").alias("__from"),
+                               F.col("dim_product_end_date").alias("__to"))
+    in_force = ((F.col("dim_product_key") == F.col("__pk")) & (date != never) & (date >= F.col("__from"))
+                & ((F.col("__to") == never) | (date <= F.col("__to"))))
+    covered = fact.join(versions, in_force).groupBy(*line_key).agg(
+        F.count(F.lit(1)).alias("__versions"), F.first("dim_product_line").alias("dim_product_line"),
+        F.first("m_product_cost").alias("__cost")).filter("__versions = 1")
+    value, quantity, cost = F.col("m_sale_value"), F.col("m_sales_quantity"), F.col("__cost")
+    costed = value.isNotNull() & quantity.isNotNull() & F.coalesce(cost != 0, F.lit(False))
+    month = F.when(date != never, F.trunc(date, "month")).alias("order_month")
+    return fact.join(covered, line_key, "left").groupBy(month, "dim_product_line").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("revenue"),
+        F.count_if(costed).alias("costed_lines"),
+        F.coalesce(F.sum(F.when(costed, value - quantity * cost)), F.lit(0)).cast("bigint").alias("margin"))
+
+
 # --- the job ---------------------------------------------------------------------
 
 

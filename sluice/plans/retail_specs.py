@@ -104,7 +104,6 @@ CUSTOMERS = TableSpec(
     primary_key=("dim_customer_id",),
     aliases={"dim_customer_marital_status": MARITAL_ALIASES, "dim_customer_gender": GENDER_ALIASES},
     surrogates={"dim_customer_id": "customer"},
-    key_lengths={"dim_customer_id": 5},
 )
 
 PRODUCTS = TableSpec(
@@ -167,7 +166,6 @@ ERP_CUSTOMERS = TableSpec(
     primary_key=("dim_customer_id",),
     key_split=KeySplit("cid", "trailing", id_name="dim_customer_id", prefix_name="dim_customer_id_prefix"),
     surrogates={"dim_customer_id": "customer"},
-    key_lengths={"dim_customer_id": 5},
 )
 
 ERP_LOCATIONS = TableSpec(
@@ -183,7 +181,6 @@ ERP_LOCATIONS = TableSpec(
     enums={"dim_country": COUNTRIES},
     key_split=KeySplit("cid", "trailing", id_name="dim_customer_id", prefix_name="dim_customer_id_prefix"),
     surrogates={"dim_customer_id": "customer"},
-    key_lengths={"dim_customer_id": 5},
 )
 
 CATEGORIES_SPEC = TableSpec(
@@ -200,11 +197,9 @@ CATEGORIES_SPEC = TableSpec(
     aliases={"dim_maintenence": MAINTENANCE_ALIASES},
     enums={"dim_category": CATEGORIES, "dim_maintenence": MAINTENANCE_VALUES},
     surrogates={"dim_category_id": "category"},
-    key_lengths={"dim_category_id": 5},
 )
 
 SPECS = (CUSTOMERS, PRODUCTS, SALES, ERP_CUSTOMERS, ERP_LOCATIONS, CATEGORIES_SPEC)
-SPECS_BY_NAME = {s.name: s for s in SPECS}
 SPECS_BY_CLEAN_NAME = {s.clean_name: s for s in SPECS}
 
 

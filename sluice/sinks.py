@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +25,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        """True once a table has been written (even with no rows)."""
-        try:
-            self.spark.read.format("text").load(self.path(layer, name)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        """True once a table's write has been committed (even with no rows).
+
+        What an aborted first write left behind does not count.
+        """
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table; with ``schema`` an empty table reads back too, in column order."""
@@ -59,7 +58,7 @@ class Warehouse:
         """Write only when the table is absent; returns (table, written)."""
         if self.exists(layer, name):
             return self.read(layer, name, df.schema), False
-        df.write.mode("errorifexists").parquet(self.path(layer, name))
+        df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name, df.schema), True
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:

@@ -19,7 +19,8 @@ REQUIRED_FIELDS = ("file", "type", "target", "overwrite")
 ACCEPTED_TYPES = ("csv",)
 
 # Text options for landed CSV extracts: header names, every value kept
-# exactly as written (no white-space trimming, no type inference).
+# exactly as written (no white-space trimming, no type inference).  A record
+# is one line, so that a large file is read by many tasks.
 CSV_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -27,7 +28,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
@@ -38,10 +38,6 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-class EmptyInput(ValueError):
-    """A landed file holds no data rows."""
-
-
 def validate_entry(entry: Mapping) -> str | None:
     """The reason an entry is rejected, or None when it is acceptable."""
     missing = [f for f in REQUIRED_FIELDS if entry.get(f) in (None, "")]
@@ -61,8 +57,8 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[Mapping], wh: Wareho
     """Load every accepted manifest entry; one status row per entry.
 
     status is 'loaded', 'skipped' (target exists and overwrite is false)
-    or 'rejected' (bad entry); row_count is the rows now in the target.
-    A file with no data rows raises ``EmptyInput``.
+    or 'rejected' (bad entry, or a file without data rows); row_count is
+    the rows now in the target, 0 when rejected.  Later entries still load.
     """
     results = []
     for entry in manifest:
@@ -77,7 +73,8 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[Mapping], wh: Wareho
             continue
         df = read_extract(spark, entry["file"])
         if df.isEmpty():
-            raise EmptyInput(f"{entry['file']} has no data rows")
+            results.append((target, "rejected", 0))
+            continue
         written = wh.overwrite(df, layer, target)
         results.append((target, "loaded", written.count()))
     return spark.createDataFrame(results, RESULT_SCHEMA)

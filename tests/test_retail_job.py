@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from sluice.plans import retail as R
@@ -44,18 +46,19 @@ def test_registry_surrogates_are_hashes_of_natural_keys(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-registry"))
     reg = R.update_registry(wh, R.prepare_all(raw))
     row = reg.filter((F.col("key_name") == "customer") & (F.col("natural_key") == "11001")).first()
-    assert row is None or row.surrogate_key == -5485033990744338075
+    assert row.surrogate_key == -5485033990744338075
     assert reg.filter(F.col("surrogate_key") != F.xxhash64("natural_key")).count() == 0
 
 
 def test_constrained_write_rejects_a_wrong_length_key(spark):
     from sluice.plans.retail_specs import CATEGORIES_SPEC
+    spec = replace(CATEGORIES_SPEC, key_lengths={"dim_category_id": 5})
     wh = Warehouse(spark, new_work_dir(spark, "test-constraint"))
     good = spark.createDataFrame([("bk_rd", "bikes")], "dim_category_id string, dim_category string")
-    assert R.constrained_write(wh, good, CATEGORIES_SPEC).count() == 1
+    assert R.constrained_write(wh, good, spec).count() == 1
     bad = spark.createDataFrame([("bk_rdx", "bikes"), (None, "bikes")], "dim_category_id string, dim_category string")
     try:
-        R.constrained_write(wh, bad, CATEGORIES_SPEC)
+        R.constrained_write(wh, bad, spec)
     except R.ConstraintViolation as e:
         assert "length:dim_category_id" in str(e) and "not_null:dim_category_id" in str(e)
     else:
