@@ -25,12 +25,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        """True once a table's write has been committed (even with no rows).
+        """True once anything of a table has been written (even without rows)."""
+        return self._has(self.path(layer, name))
 
-        What an aborted first write left behind does not count.
-        """
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+    def _has(self, path: str) -> bool:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(target)
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table; with ``schema`` an empty table reads back too, in column order."""
@@ -55,8 +55,12 @@ class Warehouse:
         return self.read(layer, name, df.schema)
 
     def create_once(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, bool]:
-        """Write only when the table is absent; returns (table, written)."""
-        if self.exists(layer, name):
+        """Write only when the table is absent; returns (table, written).
+
+        The marker of a committed write decides, so what an aborted first
+        write left behind is written over.
+        """
+        if self._has(f"{self.path(layer, name)}/_SUCCESS"):
             return self.read(layer, name, df.schema), False
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name, df.schema), True

@@ -56,13 +56,40 @@ def test_yearly_loop_equals_backfill_and_rerun_changes_nothing(spark, raw, param
     assert as_multiset(again) == as_multiset(backfill)
 
 
-def test_stopped_loop_resumes_without_duplicates(spark, raw, params, backfill):
+def test_loop_stopped_inside_a_merge_resumes_at_that_year(spark, raw, params, backfill, monkeypatch):
     wh = Warehouse(spark, new_work_dir(spark, "test-resume"))
-    HI.yearly_history_loop(*raw, wh, replace(params, years=(2017, 2018, 2019)))
+    merge = HI.merge_year
+
+    def stop_at_2018(warehouse, source, year):
+        if year == "2018-01-01":
+            raise ConnectionError("stopped")
+        return merge(warehouse, source, year)
+
+    monkeypatch.setattr(HI, "merge_year", stop_at_2018)
+    with pytest.raises(ConnectionError):
+        HI.yearly_history_loop(*raw, wh, params)
+    monkeypatch.setattr(HI, "merge_year", merge)
     resumed = HI.yearly_history_loop(*raw, wh, params).collect()
     assert as_multiset(resumed) == as_multiset(backfill)
 
 
+def test_late_file_that_mends_a_failed_year_adds_all_its_accounts(spark, raw, params):
+    """A made-up line without an account, twice, fails 2019 until the corrected file lands."""
+    lines, owners, pages = raw
+    early = lines.filter((F.col("yr") == "2019") & (F.col("src_file") == "real_acct_2019.txt")
+                         & F.upper(F.trim("state_class")).isin("A1") & F.col("site_addr_3").rlike("^[0-9]{5}$"))
+    blank = early.limit(1).withColumn("acct", F.lit(""))
+    twice = blank.unionByName(blank.withColumn("str_num", F.lit("made up")))
+    mended = blank.withColumns({"src_file": F.lit("real_acct_2019_corrected.txt"),
+                                "loaded_at": F.lit("2025-12-31").cast("timestamp_ntz")})
+    lines = lines.unionByName(twice).unionByName(mended)
+    updated = HI.correct_late_files(lines, owners, pages, Warehouse(spark, new_work_dir(spark, "test-mend")),
+                                    params, "2025-12-01")
+    whole = H.build_history(lines, owners, pages, Warehouse(spark, new_work_dir(spark, "test-mend-ref")), params)
+    assert 2019 in {y.year for y in whole.passing_years}
+    assert as_multiset(updated.collect()) == as_multiset(H.bracket_runs(whole.history).collect())
+
+
 def test_year_merge_updates_listed_columns_and_is_idempotent(spark, raw, params):
     wh = Warehouse(spark, new_work_dir(spark, "test-merge"))
     before = H.build_history(*raw, wh, replace(params, files_before="2023-01-01")).history
