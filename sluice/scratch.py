@@ -33,8 +33,10 @@ class Scratch:
         """Let Spark remove the shuffle files of steps whose results have been saved.
 
         Spark's cleaner removes them once nothing refers to the step, which
-        it notices only when garbage is collected.
+        it notices only when garbage is collected.  The last job stays
+        referred to until another has run, hence the small one here.
         """
+        self.spark.range(1).count()
         gc.collect()
         self.spark.sparkContext._jvm.System.gc()
 
