@@ -25,6 +25,7 @@ from sluice.scratch import Scratch
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 6
+LETTERS = 2
 SHARD_WORDS = 1_000_000
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,26 +102,35 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays), kind))
 
 
-def locate(shard: list[tuple[list[bytes], list[int]]]) -> Iterator[np.ndarray]:
-    """Starts of the windows whose selected phrase recurs, for each (words, places) of a shard.
+def letters(codes: np.ndarray) -> str:
+    """Word codes as text, LETTERS characters a word.
 
-    The phrases at all ``places`` go into one automaton over word numbers,
-    and every document of the shard is searched for all of them.
+    An automaton looks through a node's branches one by one, so the alphabet
+    has to be small: sixteen characters.
     """
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    texts = []
-    for words, _ in shard:
-        texts.append(tuple([numbers.setdefault(w, len(numbers)) for w in words]))
+    shifts = np.arange(60, 60 - 4 * LETTERS, -4, dtype=np.uint64)
+    return ((codes[:, None] >> shifts & np.uint64(15)) + np.uint64(65)).astype(np.uint8).tobytes().decode("ascii")
+
+
+def locate(shard: list[tuple[np.ndarray, list[int]]]) -> Iterator[np.ndarray]:
+    """Starts of the windows whose selected phrase recurs, for each (word codes, places) of a shard.
+
+    The phrases at all ``places`` go into one automaton, and every document
+    of the shard is searched for all of them.  The automaton sees a part of
+    each word's code; should two phrases agree in it, a window is looked at
+    once more than needed, and the full codes decide.
+    """
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    texts = [letters(codes) for codes, _ in shard]
     for text, (_, places) in zip(texts, shard):
         for place in places:
-            automaton.add_word(text[place : place + PHRASE_WORDS])
+            automaton.add_word(text[LETTERS * place : LETTERS * (place + PHRASE_WORDS)])
     automaton.make_automaton()
-    for text, (words, _) in zip(texts, shard):
-        recurs = np.zeros(len(words), bool)
-        ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
-        recurs[ends - PHRASE_WORDS + 1] = True
-        phrases = run_hashes(word_codes(words), PHRASE_WORDS)
+    for text, (codes, _) in zip(texts, shard):
+        ends = np.fromiter((end + 1 for end, _ in automaton.iter(text)), np.int64)
+        recurs = np.zeros(len(codes), bool)
+        recurs[ends[ends % LETTERS == 0] // LETTERS - PHRASE_WORDS] = True
+        phrases = run_hashes(codes, PHRASE_WORDS)
         yield np.flatnonzero(recurs[selected_phrases(phrases, WINDOW_WORDS - PHRASE_WORDS + 1)])
 
 
@@ -129,9 +139,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush(rows, shard):
         starts = list(locate(shard))
-        hashes = [
-            run_hashes(word_codes(words), WINDOW_WORDS)[at].view(np.int64) for (words, _), at in zip(shard, starts)
-        ]
+        hashes = [run_hashes(codes, WINDOW_WORDS)[at].view(np.int64) for (codes, _), at in zip(shard, starts)]
         row, doc_id = zip(*rows)
         return pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(doc_id, pa.int64()),
@@ -142,10 +150,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, shard, size = [], [], 0
     for batch in batches:
         for row, doc_id, text, places in zip(*batch.columns):
-            words = split_words(text.as_py())
+            codes = word_codes(split_words(text.as_py()))
             rows.append((row.as_py(), doc_id.as_py()))
-            shard.append((words, places.as_py()))
-            size += len(words)
+            shard.append((codes, places.as_py()))
+            size += len(codes)
             if size >= SHARD_WORDS:
                 yield flush(rows, shard)
                 rows, shard, size = [], [], 0
