@@ -1,8 +1,8 @@
 """Stupid-backoff language-model scores, computed with joins.
 
 A word after another scores c(history, word) / c(history); a pair the
-corpus lacks backs off to 0.4 * c(word) / N.  Count tables and exploded
-word pairs are partitioned by the same hash and joined there; a document's
+corpus lacks backs off to 0.4 * c(word) / N.  Counts and exploded word
+pairs are partitioned by the same hash and meet there; a document's
 score is the mean log10 over its words.  The history of a first word is the
 start of a text.
 """
@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.repeats import MIX, split_words, word_codes
+from sluice.scratch import Scratch
 
 BACKOFF = 0.4
 START = np.uint64(0)
@@ -26,8 +27,8 @@ PIECE_ROWS = 200_000
 def _exploded(documents: DataFrame, kind: str) -> DataFrame:
     """One row for each distinct gram of a document: its hash, the row and how often it occurs.
 
-    ``kind`` is ``pair`` (columns gram, history, word) or ``history`` (gram
-    alone: the word before each word).
+    ``kind`` is ``pair`` (a word after another), ``history`` (the word
+    before each word) or ``parts`` (pairs, with the hashes of both words).
     """
     columns = {"pair": ["gram"], "history": ["gram"], "parts": ["gram", "history", "word"]}[kind]
 
@@ -63,16 +64,19 @@ def _own_row(documents: DataFrame) -> DataFrame:
 
 
 def _log_counts(documents: DataFrame, kind: str) -> DataFrame:
-    """(row, words, total): sum of log10 corpus counts over a document's grams."""
-    grams = _exploded(documents, kind).repartition("gram")
-    counts = grams.groupBy("gram").agg(F.sum("n").alias("seen"))
+    """(row, words, total): sum of log10 corpus counts over a document's grams.
+
+    The grams are shuffled once: each meets its count where it is counted.
+    A gram has one row per document at most, so no partition grows hot.
+    """
+    seen = F.sum("n").over(Window.partitionBy("gram"))
     return (
-        grams.join(counts, "gram").groupBy("row")
+        _exploded(documents, kind).select("row", "n", seen.alias("seen")).groupBy("row")
         .agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.log10("seen")).alias("total"))
     )
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Score every document under the counts of all of them: (doc_id, n_words, score).
 
     As every pair of the corpus has been counted, no score backs off, and
@@ -81,15 +85,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
     n_words 0 and a null score; rows that repeat id and text score alike.
     """
     texts = _own_row(documents)
-    pairs = _log_counts(texts, "pair")
-    histories = _log_counts(texts, "history").select("row", F.col("total").alias("before"))
-    scored = pairs.join(histories, "row").select("row", "words", ((F.col("total") - F.col("before"))).alias("sum"))
+    pairs, _ = scratch.save(_log_counts(texts, "pair"))
+    scratch.release()
+    histories, _ = scratch.save(_log_counts(texts, "history").select("row", F.col("total").alias("before")))
+    scratch.release()
+    scored = pairs.join(histories, "row").select("row", "words", (F.col("total") - F.col("before")).alias("sum"))
     # rows that repeat id and text were counted together
-    again = texts.groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
+    copies = texts.groupBy("row").agg(F.count("*").alias("copies"))
     return (
-        again.join(scored, "row", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(
+        texts.select("row", "doc_id").join(copies, "row").join(scored, "row", "left").select(
             "doc_id", F.coalesce((F.col("words") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"),
             (F.col("sum") / F.col("words")).alias("score"),
         )

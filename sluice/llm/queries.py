@@ -115,4 +115,4 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Stupid-backoff score of every document under the corpus's own counts."""
-    return lm_scores.score_documents(_table(spark, root, "documents"))
+    return lm_scores.score_documents(_table(spark, root, "documents"), Scratch(spark, "lm-scores"))
