@@ -5,6 +5,10 @@ corpus lacks backs off to 0.4 * c(word) / N.  Counts and exploded word
 pairs are partitioned by the same hash and meet there; a document's
 score is the mean log10 over its words.  The history of a first word is the
 start of a text.
+
+Grams that make up a fixed share of the corpus are counted beforehand.
+There is a proven limit to how many can, so every task gets their counts,
+and no partition receives a gram that a large part of all documents holds.
 """
 
 from __future__ import annotations
@@ -16,87 +20,187 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.repeats import MIX, split_words, word_codes
+from sluice.llm.words import MIX, word_hashes
 from sluice.scratch import Scratch
 
 BACKOFF = 0.4
 START = np.uint64(0)
 PIECE_ROWS = 200_000
+PIECE_GRAMS = 4_000_000
+FREQUENT_SHARE = 4e-6
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(pairs, histories, words, bounds): hashes for every word of a column of texts."""
+    words, bounds = word_hashes(texts)
+    histories = np.append(START, words[:-1])[: len(words)]
+    histories[bounds[:-1][bounds[:-1] < len(words)]] = START
+    return (histories * MIX + words) * MIX, histories, words, bounds
+
+
+def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+
+def _places(sorted_grams: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each gram would stand in a sorted array, and whether it is there."""
+    if not len(sorted_grams):
+        return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+    at = np.minimum(np.searchsorted(sorted_grams, grams), len(sorted_grams) - 1)
+    return at, sorted_grams[at] == grams
+
+
+def frequent_grams(texts: DataFrame, scratch: Scratch, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (sorted) and exact counts of the pairs and histories frequent in the corpus.
+
+    All that make up ``share`` of the grams are among them: such a gram is
+    counted in every piece of the corpus where it reaches half that share,
+    and in the others it cannot lose more than the other half.  At most
+    2 / share grams can reach half the share in total.
+    """
 
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def tally() -> pa.RecordBatch:
+            grams, number = np.unique(np.concatenate(held), return_counts=True)
+            often = number >= share / 2 * size
+            # the row without a gram counts them all
+            own = pa.array(np.append(grams[often].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True))
+            return pa.RecordBatch.from_arrays([own, pa.array(np.append(number[often], size))], ["gram", "n"])
+
+        for batch in batches:
+            pairs, histories, _, _ = _grams(batch.column(0))
+            held += [pairs, histories]
+            size += 2 * len(pairs)
+            if size >= PIECE_GRAMS:
+                yield tally()
+                held, size = [], 0
+        if size:
+            yield tally()
+
+    tallied, path = scratch.save(
+        texts.select("text").mapInArrow(pieces, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    )
+    total = tallied.filter("gram is null").first()
+    if total is None:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    often = tallied.filter(F.col("gram").isNotNull() & (F.col("n") >= share / 2 * total["n"]))
+    chosen = np.sort(often.select("gram").toArrow().column(0).to_numpy().view(np.uint64))
+    scratch.drop(path)
+    shared = texts.sparkSession.sparkContext.broadcast(chosen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for grams in _grams(batch.column(0))[:2]:
+                at, there = _places(shared.value, grams)
+                number += np.bincount(at[there], minlength=len(number))
+        seen = np.flatnonzero(number)
+        yield _batch({"gram": shared.value[seen].view(np.int64), "n": number[seen]})
 
-def _exploded(documents: DataFrame, kind: str) -> DataFrame:
-    """One row for each distinct gram of a document: its hash, the row and how often it occurs.
+    counted = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    table = counted.toArrow()
+    grams = table.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], table.column("n").to_numpy()[order]
 
-    ``kind`` is ``pair`` (a word after another), ``history`` (the word
-    before each word) or ``parts`` (pairs, with the hashes of both words).
+
+def _exploded(texts: DataFrame, columns: tuple[str, ...], without) -> DataFrame:
+    """One row for each distinct gram of a document: the row, its hashes and how often it occurs.
+
+    The first of ``columns`` (pair, history, word) is the gram; those in the
+    shared array ``without`` are left out.
     """
-    columns = {"pair": ["gram"], "history": ["gram"], "parts": ["gram", "history", "word"]}[kind]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(parts):
-            arrays = [pa.array(np.concatenate(p)) for p in zip(*parts)]
-            return pa.RecordBatch.from_arrays(arrays, ["row", *columns, "n"])
+            return _batch(dict(zip(("row", *columns, "n"), map(np.concatenate, zip(*parts)))))
 
         held, size = [], 0
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_codes(split_words(text.as_py()))
-                if not len(words):
-                    continue
-                history = np.append(START, words[:-1])
-                grams = history if kind == "history" else (history * MIX + words) * MIX
-                own, first, number = np.unique(grams, return_index=True, return_counts=True)
-                fields = [own] if kind != "parts" else [own, history[first], words[first]]
-                held.append((np.full(len(own), row), *[f.view(np.int64) for f in fields], number.astype(np.int32)))
+            pairs, histories, words, bounds = _grams(batch.column(1))
+            hashes = {"pair": pairs, "history": histories, "word": words}
+            rare = ~_places(without.value[0], hashes[columns[0]])[1]
+            for row, low, high in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                kept = rare[low:high]
+                own, first, number = np.unique(
+                    hashes[columns[0]][low:high][kept], return_index=True, return_counts=True
+                )
+                others = [hashes[c][low:high][kept][first] for c in columns[1:]]
+                held.append((np.full(len(own), row), *[h.view(np.int64) for h in (own, *others)], number.astype(np.int32)))
                 size += len(own)
                 if size >= PIECE_ROWS:
                     yield batch_of(held)
                     held, size = [], 0
-        if held:
+        if size:
             yield batch_of(held)
 
     schema = ", ".join(["row long", *[f"{c} long" for c in columns], "n int"])
-    return documents.select("row", "text").mapInArrow(explode, schema)
+    return texts.select("row", "text").mapInArrow(explode, schema)
 
 
 def _own_row(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    return documents.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
 
 
-def _log_counts(documents: DataFrame, kind: str) -> DataFrame:
-    """(row, words, total): sum of log10 corpus counts over a document's grams.
+def _rare_means(texts: DataFrame, kind: str, frequent) -> DataFrame:
+    """(row, mean): mean log10 corpus count of a document's grams that are not frequent.
 
     The grams are shuffled once: each meets its count where it is counted.
-    A gram has one row per document at most, so no partition grows hot.
     """
-    seen = F.sum("n").over(Window.partitionBy("gram"))
+    seen = F.sum("n").over(Window.partitionBy(kind))
     return (
-        _exploded(documents, kind).select("row", "n", seen.alias("seen")).groupBy("row")
-        .agg(F.sum("n").alias("words"), F.sum(F.col("n") * F.log10("seen")).alias("total"))
+        _exploded(texts, (kind,), frequent).select("row", "n", seen.alias("seen")).groupBy("row")
+        .agg((F.sum(F.col("n") * F.log10("seen")) / F.sum("n")).alias("mean"))
     )
 
 
-def score_documents(documents: DataFrame, scratch: Scratch) -> DataFrame:
+def _frequent_part(texts: DataFrame, frequent) -> DataFrame:
+    """Per document: its words, its grams that are not frequent, and the summed logs of those that are."""
+    names = ("row", "doc_id", "n_words", "rare_pairs", "rare_histories", "known")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = frequent.value
+        logs = np.log10(counts)
+        for batch in batches:
+            pairs, histories, words, bounds = _grams(batch.column(2))
+            known, rare = np.zeros(len(words) + 1), []
+            for sign, own in ((1, pairs), (-1, histories)):
+                at, there = _places(grams, own)
+                known[:-1][there] += sign * logs[at[there]]
+                rare.append(np.diff(np.append(0, np.cumsum(~there))[bounds]))
+            number = np.diff(bounds)
+            summed = np.where(number > 0, np.add.reduceat(known, bounds[:-1]), 0.0) if len(number) else known[:0]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *map(pa.array, (number, *rare, summed))], list(names)
+            )
+
+    schema = "row long, doc_id long, n_words long, rare_pairs long, rare_histories long, known double"
+    return texts.select("row", "doc_id", "text").mapInArrow(add_up, schema)
+
+
+def score_documents(documents: DataFrame, scratch: Scratch, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """Score every document under the counts of all of them: (doc_id, n_words, score).
 
     As every pair of the corpus has been counted, no score backs off, and
     the sums over pairs and over histories can be taken apart: each needs
-    one shuffle of the grams.  Null texts and texts without a word have
-    n_words 0 and a null score; rows that repeat id and text score alike.
+    one shuffle of the grams that are not frequent.  Null texts and texts
+    without a word have n_words 0 and a null score; rows that repeat id and
+    text score alike.  ``frequent_share`` changes how the work is dealt, not
+    the scores.
     """
     texts = _own_row(documents)
-    pairs, _ = scratch.save(_log_counts(texts, "pair"))
-    scratch.release()
-    histories, _ = scratch.save(_log_counts(texts, "history").select("row", F.col("total").alias("before")))
-    scratch.release()
-    scored = pairs.join(histories, "row").select("row", "words", (F.col("total") - F.col("before")).alias("sum"))
-    # rows that repeat id and text were counted together
-    copies = texts.groupBy("row").agg(F.count("*").alias("copies"))
-    return (
-        texts.select("row", "doc_id").join(copies, "row").join(scored, "row", "left").select(
-            "doc_id", F.coalesce((F.col("words") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"),
-            (F.col("sum") / F.col("words")).alias("score"),
-        )
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_grams(texts, scratch, frequent_share))
+    scored = _frequent_part(texts, frequent)
+    total = F.col("known")
+    for kind, rare, sign in (("pair", "rare_pairs", 1), ("history", "rare_histories", -1)):
+        means, _ = scratch.save(_rare_means(texts, kind, frequent).withColumnRenamed("mean", kind))
+        scratch.release()
+        scored = scored.join(means, "row", "left")
+        total = total + sign * F.col(rare) * F.coalesce(kind, F.lit(0.0))
+    return scored.select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("score")
     )
 
 
@@ -106,13 +210,15 @@ def score_against(documents: DataFrame, corpus: DataFrame) -> DataFrame:
     Returns (doc_id, score) for every document with a word; a word that the
     corpus lacks counts as seen once.
     """
-    pairs = _exploded(_own_row(corpus), "parts").groupBy("gram", "history", "word").agg(F.sum("n").alias("n"))
+    every = documents.sparkSession.sparkContext.broadcast((np.zeros(0, np.uint64), None))
+    parts = ("pair", "history", "word")
+    pairs = _exploded(_own_row(corpus), parts, every).groupBy(*parts).agg(F.sum("n").alias("n"))
     after = pairs.groupBy("history").agg(F.sum("n").alias("after"))
-    known = pairs.join(after, "history").select("gram", (F.col("n") / F.col("after")).alias("share"))
+    known = pairs.join(after, "history").select("pair", (F.col("n") / F.col("after")).alias("share"))
     words = pairs.groupBy("word").agg(F.sum("n").alias("seen"))
     total = pairs.agg(F.sum("n").alias("all"))
     texts = _own_row(documents).dropDuplicates(["row"])
-    wanted = _exploded(texts, "parts").join(known, "gram", "left").join(words, "word", "left")
+    wanted = _exploded(texts, parts, every).join(known, "pair", "left").join(words, "word", "left")
     size = float(total.first()["all"] or 1)
     share = F.coalesce("share", BACKOFF * F.coalesce("seen", F.lit(1)) / F.lit(size))
     scores = wanted.groupBy("row").agg((F.sum(F.col("n") * F.log10(share)) / F.sum("n")).alias("score"))

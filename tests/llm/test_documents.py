@@ -232,14 +232,15 @@ def test_quality_model_separates_held_out_texts():
     assert quality.train([]).score("any text") == 0.5
 
 
-def test_lm_scores_equal_counts(spark, documents, texts):
+@pytest.mark.parametrize("frequent_share", [lm_scores.FREQUENT_SHARE, 0.002, 2.0])
+def test_lm_scores_equal_counts(spark, documents, texts, frequent_share):
     pairs, histories = Counter(), Counter()
     for text in texts.values():
         words = split(text)
         for before, word in zip([None, *words], words):
             pairs[before, word] += 1
             histories[before] += 1
-    for r in lm_scores.score_documents(documents, Scratch(spark, "test")).collect():
+    for r in lm_scores.score_documents(documents, Scratch(spark, "test"), frequent_share).collect():
         words = split(texts[r["doc_id"]])
         assert r["n_words"] == len(words)
         if words:
