@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.words import MIX, word_hashes
+from sluice.llm.words import MIX, text_slices, word_hashes
 from sluice.scratch import Scratch
 
 BACKOFF = 0.4
@@ -69,7 +69,7 @@ def frequent_grams(texts: DataFrame, scratch: Scratch, share: float) -> tuple[np
             own = pa.array(np.append(grams[often].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True))
             return pa.RecordBatch.from_arrays([own, pa.array(np.append(number[often], size))], ["gram", "n"])
 
-        for batch in batches:
+        for batch in text_slices(batches):
             pairs, histories, _, _ = _grams(batch.column(0))
             held += [pairs, histories]
             size += 2 * len(pairs)
@@ -92,7 +92,7 @@ def frequent_grams(texts: DataFrame, scratch: Scratch, share: float) -> tuple[np
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             for grams in _grams(batch.column(0))[:2]:
                 at, there = _places(shared.value, grams)
                 number += np.bincount(at[there], minlength=len(number))
@@ -118,7 +118,7 @@ def _exploded(texts: DataFrame, columns: tuple[str, ...], without) -> DataFrame:
             return _batch(dict(zip(("row", *columns, "n"), map(np.concatenate, zip(*parts)))))
 
         held, size = [], 0
-        for batch in batches:
+        for batch in text_slices(batches):
             pairs, histories, words, bounds = _grams(batch.column(1))
             hashes = {"pair": pairs, "history": histories, "word": words}
             rare = ~_places(without.value[0], hashes[columns[0]])[1]
@@ -163,7 +163,7 @@ def _frequent_part(texts: DataFrame, frequent) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = frequent.value
         logs = np.log10(counts)
-        for batch in batches:
+        for batch in text_slices(batches):
             pairs, histories, words, bounds = _grams(batch.column(2))
             known, rare = np.zeros(len(words) + 1), []
             for sign, own in ((1, pairs), (-1, histories)):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 LONG_WORD = 256
+SLICE_BYTES = 1 << 21
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,3 +49,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for word in np.flatnonzero(lengths > LONG_WORD).tolist():
         hashes[word] = xxhash.xxh3_64_intdigest(raw[first[word] : first[word] + lengths[word]].tobytes())
     return hashes, np.searchsorted(first, bounds)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text (one row at least), to bound memory."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(size)]):
+            yield batch.slice(low, high - low)
