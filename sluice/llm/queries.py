@@ -114,5 +114,5 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Stupid-backoff score of every document under the corpus's own counts."""
+    """Stupid-backoff score of every document under the counts of all the others."""
     return lm_scores.score_documents(_table(spark, root, "documents"), Scratch(spark, "lm-scores"))

@@ -232,22 +232,43 @@ def test_quality_model_separates_held_out_texts():
     assert quality.train([]).score("any text") == 0.5
 
 
-@pytest.mark.parametrize("frequent_share", [lm_scores.FREQUENT_SHARE, 0.002, 2.0])
-def test_lm_scores_equal_counts(spark, documents, texts, frequent_share):
-    pairs, histories = Counter(), Counter()
-    for text in texts.values():
-        words = split(text)
-        for before, word in zip([None, *words], words):
-            pairs[before, word] += 1
-            histories[before] += 1
-    for r in lm_scores.score_documents(documents, Scratch(spark, "test"), frequent_share).collect():
+def grams_of(words: list[str]) -> Counter:
+    padded = [None, *words]
+    return Counter(tuple(padded[i : i + n]) for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+
+
+@pytest.mark.parametrize("part_grams", [lm_scores.PART_GRAMS, 500])
+def test_lm_scores_equal_counts_of_the_other_documents(spark, documents, texts, part_grams, monkeypatch):
+    monkeypatch.setattr(lm_scores, "PIECE_BYTES", part_grams)
+    every = sum((grams_of(split(t)) for t in texts.values() if split(t)), Counter())
+    total = sum(len(split(t)) for t in texts.values())
+    rows = lm_scores.score_documents(documents, Scratch(spark, "test"), part_grams).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    for r in rows:
         words = split(texts[r["doc_id"]])
         assert r["n_words"] == len(words)
-        if words:
-            logs = [math.log10(pairs[p] / histories[p[0]]) for p in zip([None, *words], words)]
-            assert r["score"] == pytest.approx(sum(logs) / len(words))
-        else:
+        if not words:
             assert r["score"] is None
+            continue
+        own = grams_of(words)
+
+        def share(gram):
+            if len(gram) == 1:
+                return max(every[gram] - own[gram], 1) / (total - len(words))
+            seen = every[gram] - own[gram]
+            return seen / (every[gram[:-1]] - own[gram[:-1]]) if seen else 0.4 * share(gram[1:])
+
+        padded = [None, *words]
+        logs = [math.log10(share(tuple(padded[max(0, i - 2) : i + 1]))) for i in range(1, len(padded))]
+        assert r["score"] == pytest.approx(sum(logs) / len(words))
+
+
+def test_words_found_nowhere_else_score_below_prose(spark):
+    # the last text is random letters, made up for this test
+    rows = [(1, "the cat sat on the mat"), (2, "the dog sat on the mat"), (3, "xq zzv kkw pfj qqx wvz")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in lm_scores.score_documents(documents, Scratch(spark, "test")).collect()}
+    assert scores[3] < min(scores[1], scores[2]) - 1
 
 
 def test_unseen_pairs_back_off(spark):
