@@ -177,11 +177,12 @@ def find_passages(index: PassageIndex, table: np.ndarray, texts: list[str]) -> I
     if not len(rich):
         return
     starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-    # a window may reach into the following texts
+    # a window may reach into the following texts, and hold short ones whole
     first = np.searchsorted(starts, rich, "right") - 1
     last = np.minimum(np.searchsorted(starts, rich + WINDOW - 1, "right") - 1, len(texts) - 1)
-    for number in np.unique(np.concatenate((first, last))).tolist():
-        own = rich[(first <= number) & (last >= number)] - starts[number]
+    touched = np.bincount(first, minlength=len(starts)) - np.bincount(last + 1, minlength=len(starts))
+    for number in np.flatnonzero(np.cumsum(touched)).tolist():
+        own = rich[np.searchsorted(last, number) : np.searchsorted(first, number, "right")] - starts[number]
         for match in matches(index, texts[number], np.maximum(own, 0)):
             yield number, match
 

@@ -183,6 +183,15 @@ def test_passages_with_edits_are_found_and_clean_texts_are_not(spark):
     assert {r["doc_id"] for r in decontaminate.without_leaks(documents, found).collect()} == {900, 901, 902}
 
 
+def test_short_texts_between_others_are_searched(spark):
+    # questions made up for this test
+    passages = ["who made glue?", "name two rivers", "what is a vole?", "how old is tin?", "where do eels go?"]
+    documents = spark.createDataFrame([*enumerate(passages), (9, "nothing")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([*enumerate(passages)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(documents, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(5)]
+
+
 def test_language_code_lengths_equal_the_definition():
     samples = {"a": [b"the cat the hat", b"then"], "b": [b"le chat le chapeau", b"la"]}
     trees = language_id.train(samples, order=2)
