@@ -42,6 +42,11 @@ CLUTTER_NAMES = {
     "newsletter", "notice", "pager", "pagination", "popup", "promo", "promotion", "related", "replies", "share",
     "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "masthead",
 }
+# of these, what readers wrote: it may be longer than the article itself
+THREADS = {"comment", "comments", "disqus", "replies"}
+# names that tell how a page is laid out, not what an element holds
+STATES = re.compile(r"(?<![a-z])(?:(?:with|without|has|have|no)[-_][\w-]+|comments?-(?:open|closed)|elementor-widget(?![a-z]))")
+PARAGRAPH_CHARS = 80
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # an opening tag that ends an open element of these kinds
@@ -52,12 +57,15 @@ ENDS = {
 
 
 class Node:
-    """A block element: its place in the tree, its points and its text sizes."""
+    """A block element: its place in the tree, its points and its text sizes.
 
-    __slots__ = ("tag", "parent", "clutter", "points", "chars", "linked")
+    ``names`` are those parts of its class and id that suggest clutter.
+    """
+
+    __slots__ = ("tag", "parent", "clutter", "names", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, clutter: bool):
-        self.tag, self.parent, self.clutter = tag, parent, clutter
+    def __init__(self, tag: str, parent: Node | None, clutter: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.clutter, self.names = tag, parent, clutter, names
         self.points, self.chars, self.linked = 0.0, 0, 0
 
     def path(self) -> Iterator[Node]:
@@ -67,25 +75,60 @@ class Node:
             node = node.parent
 
 
-def is_clutter(tag: str, attributes: str, parent: Node) -> bool:
-    """Whether an element holds menus, notices, adverts, forms, comments or the like."""
+def new_node(tag: str, attributes: str, parent: Node) -> Node:
+    """The element, marked as clutter if its tag, role or style says that it holds menus, forms or the like."""
     if parent.clutter or tag in CLUTTER:
-        return True
+        return Node(tag, parent, True)
     if tag == "header" and not any(n.tag in ARTICLE for n in parent.path()):
-        return True
+        return Node(tag, parent, True)
+    names: set[str] = set()
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return Node(tag, parent, False)
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return Node(tag, parent, True)
         if name == "role" and value.strip() in CLUTTER_ROLES:
-            return True
-        if name in ("class", "id") and CLUTTER_NAMES.intersection(re.split(r"[^a-z]+", value)):
-            return True
+            return Node(tag, parent, True)
+        if name in ("class", "id"):
+            names |= CLUTTER_NAMES.intersection(re.split(r"[^a-z]+", STATES.sub(" ", value)))
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+            return Node(tag, parent, True)
+    return Node(tag, parent, False, frozenset(names))
+
+
+def without_named_clutter(found: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """Leave out the blocks in elements that are named like clutter.
+
+    An element stays, whatever its name, if it holds most of the page's text
+    or the page's longest article.  Beside an article that stands in no such
+    element, an advert can be the longer text, so there only elements within
+    the article stay.  Readers' comments do not count as the page's text where
+    a paragraph stands outside them.
+    """
+    paths = [list(node.path()) for node, _, _ in found]
+    if not any(n.names for path in paths for n in path):
+        return found
+    in_thread = [any(n.names & THREADS for n in path) for path in paths]
+    if not any(len(text) - linked > PARAGRAPH_CHARS and not own for (_, text, linked), own in zip(found, in_thread)):
+        in_thread = [False] * len(found)
+    held: dict[Node, int] = {}
+    open_chars = 0
+    for (_, text, linked), path, thread in zip(found, paths, in_thread):
+        if not thread:
+            for holder in path:
+                held[holder] = held.get(holder, 0) + len(text) - linked
+            if not any(n.names for n in path):
+                open_chars += len(text) - linked
+    every = max(held.values(), default=0)
+    kept = {n for n, chars in held.items() if 2 * chars > every}
+    articles = sorted((n for n in held if n.tag in ARTICLE), key=held.__getitem__)
+    plain = next((n for n in reversed(articles) if held[n] and not any(m.names for m in n.path())), None)
+    if plain:
+        kept = {n for n in kept if plain in n.path()}
+    if articles and held[articles[-1]] > open_chars:
+        kept.update(articles[-1].path())
+    return [block for block, path in zip(found, paths) if not any(n.names and n not in kept for n in path)]
 
 
 def blocks(html: str) -> list[tuple[Node, str, int]]:
@@ -142,9 +185,9 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
             node = node.parent
         elif node.tag in ENDS.get(tag, ()):
             node = node.parent
-        node = Node(tag, node, is_clutter(tag, token[3], node))
+        node = new_node(tag, token[3], node)
     close_block()
-    return found
+    return without_named_clutter(found)
 
 
 def main_text(html: str | None) -> str:

@@ -26,6 +26,24 @@ def test_sections_of_an_article_stay_together():
     assert main_text(page) == f"T\n{LONG}\nEnd."
 
 
+def test_a_name_alone_does_not_remove_the_article():
+    aside = f'<div class="sidebar"><p>{LONG}</p></div>'
+    for name in ("layout with-sidebar", "elementor-widget", "right-sidebar", "site-widget", "post comments-open"):
+        assert main_text(f'<div class="{name}"><article><p>{LONG}</p><p>End.</p></article>{aside}</div>') == f"{LONG}\nEnd."
+        assert main_text(f'<div class="{name}"><div><p>{LONG}</p><p>{LONG}</p></div>{aside}</div>') == f"{LONG}\n{LONG}"
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    assert main_text(f'<div class="ad">{LONG}</div><article><h1>Title</h1><p>Short.</p></article>') == "Title\nShort."
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    # readers' comments made up for this test
+    comments = f'<div id="comments">{f"<article class=comment><p>{LONG}</p></article>" * 9}</div>'
+    assert main_text(f'<div class="widget"><p>{LONG}</p><p>End.</p></div>{comments}') == f"{LONG}\nEnd."
+    assert main_text(f"<article><p>{LONG}</p></article>{comments}") == LONG
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p", "<p>", "plain &lt;text", "<script>x")] == [
         "", "", "<p", "", "plain <text", "",
