@@ -190,15 +190,23 @@ def blocks(html: str) -> list[tuple[Node, str, int]]:
     return without_named_clutter(found)
 
 
+def is_prose(node: Node, text: str, linked: int) -> bool:
+    """Whether a block reads like a part of an article: a heading, a sentence or a long text, with few links."""
+    return linked < len(text) / 4 and (len(text) > PARAGRAPH_CHARS or node.tag in HEADINGS or text[-1] in ".!?")
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one block per line; empty for null or a page without text."""
     found = blocks(html) if html else []
     if not found:
         return ""
     candidates: dict[int, Node] = {}
+    with_prose: set[Node] = set()
     for node, text, linked in found:
         around = [n for n in node.path() if n.tag != "p" and n.tag not in HEADINGS]
         points = 1 + text.count(",") + min(len(text) / 100, 3)
+        if is_prose(node, text, linked):
+            with_prose.update(around)
         for depth, holder in enumerate(around):
             candidates[id(holder)] = holder
             holder.chars += len(text)
@@ -211,6 +219,9 @@ def main_text(html: str | None) -> str:
     best = max(candidates.values(), key=total)
     # an article split into sections is one article
     best = next((n for tag in ("article", "main") for n in best.path() if n.tag == tag), best)
+    # what stands beside an element that only wraps the best one stands beside that one
+    while best.tag not in ARTICLE and best.parent and best.parent.chars == best.chars:
+        best = best.parent
     least = max(10, total(best) / 5)
 
     def belongs(node: Node, text: str, linked: int) -> bool:
@@ -224,8 +235,11 @@ def main_text(html: str | None) -> str:
         if top is None or best.tag in ARTICLE and top.tag not in ARTICLE:
             return False
         if top.tag == "p" or top.tag in HEADINGS:
-            return linked < len(text) / 4 and (len(text) > 80 or top.tag in HEADINGS or text[-1] in ".!?")
-        return total(top) >= least
+            return is_prose(top, text, linked)
+        if total(top) >= least:
+            return True
+        # another article may be a teaser; beside a plain element, all prose is of the same article
+        return best.tag not in ARTICLE and top in with_prose and top.linked < top.chars / 4
 
     return "\n".join(text for node, text, linked in found if belongs(node, text, linked))
 

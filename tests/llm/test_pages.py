@@ -44,6 +44,15 @@ def test_comments_longer_than_the_article_are_left_out():
     assert main_text(f"<article><p>{LONG}</p></article>{comments}") == LONG
 
 
+def test_short_sections_beside_the_longest_stay():
+    closing = "A closing paragraph that is short beside the others."
+    links = "<div><a href=1>One page.</a> <a href=2>Another page.</a></div>"
+    for page in ("{}", "<section>{}</section>"):
+        long = page.format(f"<div>{f'<p>{LONG}</p>' * 5}</div>")
+        text = main_text(f"<body>{long}<div><p>{closing}</p></div>{links}</body>")
+        assert text.split("\n") == [LONG] * 5 + [closing]
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p", "<p>", "plain &lt;text", "<script>x")] == [
         "", "", "<p", "", "plain <text", "",
