@@ -148,7 +148,7 @@ def _code_lengths(trees: ContextTrees, texts: list[bytes]) -> np.ndarray:
 def training_sample(
     documents: DataFrame, usable, per_language: int = 1000, text: str = "text", lang: str = "lang"
 ) -> dict[str, list[bytes]]:
-    """Whole texts of at most ``per_language`` rows of each language, chosen by a hash of the text.
+    """At most ``per_language`` different whole texts of each language, chosen by a hash of the text.
 
     ``usable`` is the condition on rows to learn from; null and empty texts
     and null languages are passed over.
@@ -157,13 +157,14 @@ def training_sample(
         F.col(lang).alias("lang"), F.xxhash64(text).alias("pick"), F.col(text).alias("text")
     )
     # one number for each language; it is about a fifth more than asked for, to be cut exactly below
-    sizes = rows.groupBy("lang").count().collect()
+    sizes = rows.select("lang", "pick").distinct().groupBy("lang").count().collect()
     if not sizes:
         return {}
     limit = F.lit(2.0**64)
     for name, number in sizes:
         limit = F.when(F.col("lang") == name, 1.2 * 2.0**64 * per_language / number).otherwise(limit)
-    sampled = rows.filter(F.col("pick").cast("double") + 2.0**63 < limit).orderBy("pick")
+    drawn = rows.filter(F.col("pick").cast("double") + 2.0**63 < limit)
+    sampled = drawn.dropDuplicates(["lang", "pick"]).orderBy("pick")
     out: dict[str, list[bytes]] = {}
     for name, _, content in sampled.collect():
         texts = out.setdefault(name, [])

@@ -231,6 +231,13 @@ def test_languages_of_odd_texts(spark):
     assert nothing == {}
 
 
+def test_language_sample_holds_each_text_once(spark):
+    rows = [(i, "the same text" if i < 2000 else f"text {i}", "en") for i in range(2050)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id.training_sample(documents, F.lit(True), per_language=100)
+    assert sorted(sample["en"]) == sorted({text.encode() for _, text, _ in rows})
+
+
 def test_quality_model_separates_held_out_texts():
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice(VOCABULARY) for _ in range(40))
