@@ -25,12 +25,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and all without an id."""
+    named = docs.filter("doc_id is not null")
     groups = simhash.near_duplicates(
-        docs, Scratch(spark, "near-duplicates"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE
+        named, Scratch(spark, "near-duplicates"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE
     )
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    chosen = named.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return chosen.union(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

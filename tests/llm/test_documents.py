@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import decontaminate, language_id, lm_scores, packing, prefix_hash, quality, repeats, simhash
 from sluice.scratch import Scratch
 
@@ -104,6 +105,13 @@ def test_dense_group_of_fingerprints_is_one_component(spark):
     assert parts.count() == len(set(prints))
 
 
+def test_documents_without_an_id_are_no_near_duplicates(spark):
+    text = "one text that all of these rows hold"
+    documents = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, documents.filter("doc_id is null or doc_id = 1").collect()))
+
+
 def test_packing_round_trip(spark, documents, texts):
     from tokenizers import Tokenizer
 
