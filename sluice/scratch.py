@@ -8,6 +8,7 @@ loop's plan stays small.
 from __future__ import annotations
 
 import gc
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,11 @@ class Scratch:
         self.root = new_work_dir(spark, label)
         self.written = 0
 
-    def save(self, df: DataFrame) -> tuple[DataFrame, str]:
+    def save(self, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
         """Write ``df`` as Parquet; returns the table read back and its path."""
         self.written += 1
         path = f"{self.root}/{self.written:04d}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
     def release(self) -> None:
