@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    decontaminate, html_text, language_id, lm_scores, packing, prefix_hash, quality, repeats, simhash, url_filter,
+    bpe, decontaminate, filter_audit, html_text, language_id, lm_scores, packing, prefix_hash, quality, repeats, simhash,
+    url_filter,
 )
 from sluice.llm.url_filter import UrlRule
 from sluice.scratch import Scratch
@@ -116,3 +117,23 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Stupid-backoff score of every document under the counts of all the others."""
     return lm_scores.score_documents(_table(spark, root, "documents"), Scratch(spark, "lm-scores"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
+    definition = packing.tokenizer_json()
+    encoded = bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), definition)
+    return bpe.decode(encoded, definition).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each order, for each source, with the good and toxic documents lost."""
+    scratch, labels = Scratch(spark, "filter-audit"), _table(spark, root, "labels")
+    documents, failing = filter_audit.judge_documents(_table(spark, root, "documents"), scratch)
+    labelled = {"good": labels.filter("quality = 1"), "toxic": labels.filter("toxic = 1")}
+    return filter_audit.audit_filters(documents, failing, labelled, "ABCDE", scratch).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley")
