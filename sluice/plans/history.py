@@ -5,8 +5,8 @@
 * ``yearly_history_loop``: build the history one year at a time, each
   gated and merged before the next; a stopped loop resumes at the first
   year its run log does not show as done.
-* ``correct_late_files``: after late (corrected) files land, recompute
-  history rows and runs of only the accounts those files touch.
+* ``correct_late_files``: after late (corrected) files land, rebuild only
+  the years they have lines of and the runs of accounts that changed.
 * ``create_reports_once``: publish reports only where absent.
 * ``run_housing_job``: land files, build history, runs and reports.
 
@@ -17,17 +17,16 @@ stores are single-writer and a rewrite is not atomic.
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.text import UNKNOWN, blank_to, trim_lower, year_in_text
 from sluice.plans import housing as H
 from sluice.plans.audit import AuditLog
 from sluice.sinks import Warehouse, require_unique_keys
-from sluice.operators.snapshots import loaded_at_or_after
+from sluice.operators.snapshots import loaded_before
+from sluice.plans.change_feed import update_history, update_runs
 
 HISTORY = ("silver", "history")
 RUNS = ("gold", "bracket_runs")
@@ -118,62 +117,16 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
                        cutoff: str) -> DataFrame:
     """Bring history and runs up to date after files landed at or after ``cutoff``.
 
-    The state before is built from earlier files.  Accounts and years in
-    late lines are "touched": their history rows are recomputed from all
-    files and replaced (touched years' partitions only), and their runs
-    are recomputed from their whole history; every other account's runs
-    are kept as stored.  If a touched year now fails its gate, the whole
-    year leaves the history and all its accounts are recomputed.  Running
-    it again gives the same tables.
+    Earlier files count as one first landing.  Later ones rebuild only the
+    years they have lines of, and only accounts whose history changed get
+    new runs; all others keep their stored ones.  Running it again changes
+    nothing.
     """
-    before = H.build_history(raw_property, raw_owners, pages, wh, replace(params, files_before=cutoff))
-    publish_runs(wh, before.history, params)
-
-    late_p = loaded_at_or_after(raw_property, cutoff).select(
-        blank_to(trim_lower("acct"), UNKNOWN).alias(H.ACCOUNT), H.property_year(raw_property).alias("__y"))
-    late_o = loaded_at_or_after(raw_owners, cutoff).select(
-        trim_lower("acct").alias(H.ACCOUNT), year_in_text("src_file").alias("__y"))
-    touched = late_p.unionByName(late_o).filter(F.col(H.ACCOUNT).isNotNull())
-    known = touched.filter(F.col("__y").isin([str(y) for y in params.years]))
-    years = sorted(int(r["__y"]) for r in known.select("__y").distinct().collect())
-    if not years:
-        return wh.read(*RUNS, _runs_schema())
-    accounts = touched.select(H.ACCOUNT).distinct()
-
-    build = year_rows(raw_property, raw_owners, pages, wh, replace(params, run_id=f"{params.run_id}-late"), years)
-    passing = set(build.passing_years)
-    failed = [y for y in years if datetime.date(y, 1, 1) not in passing]
-    current = _read_history(wh)
-    year_dates = [F.lit(f"{y}-01-01").cast("date") for y in years]
-    in_years = F.col(H.YEAR).isin(*year_dates)
-    if failed:
-        # A year whose gate now fails leaves the history for every account,
-        # so all of its accounts are recomputed too.
-        failed_dates = [F.lit(f"{y}-01-01").cast("date") for y in failed]
-        in_failed = current.filter(F.col(H.YEAR).isin(*failed_dates)).select(H.ACCOUNT)
-        # Staged, because the history it is read from is about to be rewritten.
-        accounts = wh.stage(accounts.unionByName(in_failed).distinct(), "late-accounts")
-    stored = {r[0] for r in current.select(H.YEAR).distinct().collect()}
-    gained = [y for y in passing if y not in stored]
-    if gained:
-        # A year that passes only now enters the history for every account.
-        added = build.history.filter(F.col(H.YEAR).isin(gained)).select(H.ACCOUNT)
-        accounts = wh.stage(accounts.unionByName(added).distinct(), "gained-accounts")
-    fresh = build.history.join(accounts, H.ACCOUNT, "left_semi")
-    kept = current.filter(in_years).join(accounts, H.ACCOUNT, "left_anti")
-    if failed:
-        rows = current.filter(~in_years).unionByName(kept).unionByName(fresh)
-        staged = wh.stage(rows.select(*H.HISTORY_COLUMNS), "late")
-        wh.overwrite(staged, *HISTORY, partition_by=[H.YEAR])
-        history = _read_history(wh)
-    else:
-        history = _write_history_partitions(wh, kept.unionByName(fresh), "late")
-
-    old_runs = wh.read(*RUNS, _runs_schema())
-    untouched = old_runs.join(accounts, H.ACCOUNT, "left_anti")
-    redone = H.bracket_runs(history.join(accounts, H.ACCOUNT, "left_semi"), params.brackets)
-    staged = wh.stage(untouched.unionByName(redone), "runs")
-    return wh.overwrite(staged, *RUNS).select(*H.RUN_COLUMNS)
+    early = (loaded_before(raw_property, cutoff), loaded_before(raw_owners, cutoff))
+    for lines in (early, (raw_property, raw_owners)):
+        update_history(*lines, pages, wh, params, each_landing=False)
+        runs = update_runs(wh, params)
+    return runs
 
 
 REPORTS = ("current_bracket_counts", "stability_report", "bracket_change_report")

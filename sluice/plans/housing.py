@@ -136,20 +136,17 @@ def validity_filter(df: DataFrame, account: str, state_class: str, zip_code: str
     )
 
 
-def clean_property(raw: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Raw property lines of the given years to the nine typed columns.
+def typed_property(raw: DataFrame, years: Sequence[int] | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Property lines that count, typed and with defaults, before any class or ZIP is judged.
 
-    Per (trimmed account, year) only the latest landed file's lines count,
-    and exact repeats count once.  Missing text becomes 'unknown' (ZIP
-    '00000', numbers 0); areas and value are BIGINT when the text is an
-    integer, else NULL.  Only classes a1/a2 with a five-digit ZIP and a
-    four-digit year stay.
+    ``within`` names further columns that, like the year, tell snapshots apart.
     """
     lines = raw.withColumn("__yr", property_year(raw))
     if years is not None:
         lines = lines.filter(F.col("__yr").isin([str(y) for y in years]))
-    kept = latest_file_lines(lines, {"__acct": F.trim("acct"), "__ykey": F.col("__yr")})
-    typed = kept.select(
+    keys = {"__acct": F.trim("acct"), "__ykey": F.col("__yr"), **{c: F.col(c) for c in within}}
+    kept = latest_file_lines(lines, keys)
+    return kept.select(
         _text_or("acct", UNKNOWN).alias(ACCOUNT),
         year_start(F.col("__yr")).alias(YEAR),
         _text_or("site_addr_3", ZIP_SENTINEL).alias("dim_zip_code"),
@@ -159,38 +156,52 @@ def clean_property(raw: DataFrame, years: Sequence[int] | None = None) -> DataFr
         *[lenient_integer(_text_or(src, "0"), "bigint", allow_plus=True).alias(dst)
           for src, dst in (("bld_ar", "m_building_area"), ("land_ar", "m_land_area"),
                            ("tot_mkt_val", "m_total_market_value"))],
+        *within,
     )
+
+
+def clean_property(raw: DataFrame, years: Sequence[int] | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Raw property lines of the given years to the nine typed columns (and ``within``).
+
+    Per (trimmed account, year) only the latest landed file's lines count,
+    and exact repeats count once.  Missing text becomes 'unknown' (ZIP
+    '00000', numbers 0); areas and value are BIGINT when the text is an
+    integer, else NULL.  Only classes a1/a2 with a five-digit ZIP and a
+    four-digit year stay.
+    """
+    typed = typed_property(raw, years, within)
     # A line without a valid year belongs to no yearly snapshot.
     valid = validity_filter(typed, ACCOUNT, "dim_state_class", "dim_zip_code").filter(F.col(YEAR).isNotNull())
     return valid.withColumns({
         "dim_state_class": alias_expr(F.col("dim_state_class"), {v: [k] for k, v in STATE_CLASS_NAMES.items()}),
         "dim_street": spaces_to_underscores("dim_street"),
-    }).select(*PROPERTY_CLEAN_COLUMNS)
+    }).select(*PROPERTY_CLEAN_COLUMNS, *within)
 
 
 def owner_year(raw: DataFrame) -> Column:
     return year_in_text(F.col("src_file"))
 
 
-def normalized_owner_lines(raw: DataFrame) -> DataFrame:
+def normalized_owner_lines(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Account, name and share per raw owner line, with its year."""
     return raw.select(
         trim_lower("acct").alias(ACCOUNT),
         year_start(owner_year(raw)).alias(YEAR),
         trim_lower("name").alias("__name"),
         rounded_decimal(F.trim("pct_own"), 2).alias("__share"),
+        *within,
     )
 
 
-def clean_owners(raw: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+def clean_owners(raw: DataFrame, years: Sequence[int] | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One sorted name list per account and year whose shares total about one."""
     lines = raw.withColumn("__y", owner_year(raw))
     if years is not None:
         lines = lines.filter(F.col("__y").isin([str(y) for y in years]))
-    kept = latest_file_lines(lines, {"__acct": F.trim("acct"), "__ykey": F.col("__y")})
-    norm = normalized_owner_lines(kept).filter(F.col(ACCOUNT).isNotNull())
-    rolled = share_rollup(norm, [ACCOUNT, YEAR], "__name", "__share")
-    return rolled.select(ACCOUNT, YEAR, "dim_name_list")
+    kept = latest_file_lines(lines, {"__acct": F.trim("acct"), "__ykey": F.col("__y"), **{c: F.col(c) for c in within}})
+    norm = normalized_owner_lines(kept, within).filter(F.col(ACCOUNT).isNotNull())
+    rolled = share_rollup(norm, [ACCOUNT, YEAR, *within], "__name", "__share")
+    return rolled.select(ACCOUNT, YEAR, "dim_name_list", *within)
 
 
 def owner_share_rollup(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -26,11 +31,11 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         """True once anything of a table has been written (even without rows)."""
-        return self._has(self.path(layer, name))
+        return path_exists(self.spark, self.path(layer, name))
 
-    def _has(self, path: str) -> bool:
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(target)
+    def complete(self, layer: str, name: str) -> bool:
+        """True once a write of a table has been committed; what an aborted one left behind does not count."""
+        return path_exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         """Read a table; with ``schema`` an empty table reads back too, in column order."""
@@ -60,7 +65,7 @@ class Warehouse:
         The marker of a committed write decides, so what an aborted first
         write left behind is written over.
         """
-        if self._has(f"{self.path(layer, name)}/_SUCCESS"):
+        if self.complete(layer, name):
             return self.read(layer, name, df.schema), False
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name, df.schema), True

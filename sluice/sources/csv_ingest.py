@@ -68,7 +68,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[Mapping], wh: Wareho
             results.append((target, "rejected", 0))
             continue
         overwrite = entry["overwrite"] in (True, "true", "True", 1)
-        if not overwrite and wh.exists(layer, target):
+        if not overwrite and wh.complete(layer, target):
             results.append((target, "skipped", wh.read(layer, target).count()))
             continue
         df = read_extract(spark, entry["file"])

@@ -7,6 +7,7 @@ folder) under a root folder the caller passes in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -15,3 +16,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def schema_of(**kinds: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])

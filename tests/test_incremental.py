@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.entrypoints import housing as Q
+from sluice.plans import change_feed
 from sluice.plans import history as HI
 from sluice.plans import housing as H
 from sluice.session import new_work_dir
@@ -189,5 +190,4 @@ def test_late_file_that_fails_its_year_removes_the_year(spark, raw, params):
     assert 2022 not in {d.year for d in full.passing_years}
     expected = H.bracket_runs(full.history).collect()
     assert as_multiset(updated) == as_multiset(expected)
-    history = HI._read_history(wh).filter(F.year(H.YEAR) == 2022).count()
-    assert history == 0
+    assert change_feed.history(wh).filter(F.year(H.YEAR) == 2022).count() == 0
