@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import UNKNOWN, blank_to, trim_lower
 from sluice.operators.cleaning import alias_expr
 from sluice.operators.quality import Check, run_checks
+from sluice.plans import change_feed, home_values
 from sluice.plans import housing as H
 from sluice.plans.history import (
     correct_late_files,
@@ -428,3 +429,36 @@ def multi_home_owners(spark: SparkSession, root: str) -> DataFrame:
 def value_index_by_zip(spark: SparkSession, root: str) -> DataFrame:
     """Per ZIP, how the same homes' market values moved from year to year (index from 100)."""
     return H.value_index_by_zip(_history(spark, root))
+
+
+def history_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every change that each landing made to the stored history: inserted, updated and deleted home years."""
+    wh = _warehouse(spark, "feed")
+    change_feed.update_history(*_raw(spark, root), wh, _params(audit=False))
+    return change_feed.changes(wh)
+
+
+def home_report_status(spark: SparkSession, root: str) -> DataFrame:
+    """For every home and year of the rolls, whether the price-bracket reports count it and, if not, why."""
+    build = _build(spark, root, audit=False)
+    return home_values.home_report_status(
+        read_table(spark, root, "property_rolls"), build.passing_years, build.zip_lookup, _params().years)
+
+
+FORECAST_YEARS = (2025, 2026)
+
+
+def next_year_values(spark: SparkSession, root: str) -> DataFrame:
+    """Expected market value and bracket of every home, for the coming year and, as proof, the last known one."""
+    return home_values.next_year_values(_history(spark, root), FORECAST_YEARS)
+
+
+def area_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Market value quartiles of every ZIP, city and the county, from summaries stored per ZIP and year."""
+    sketches = home_values.store_value_sketches(_history(spark, root), _warehouse(spark, "sketches"))
+    return home_values.area_value_quantiles(sketches)
+
+
+def bracket_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How likely homes are to stay in a price bracket beyond each age, open stays included."""
+    return home_values.bracket_survival(H.bracket_runs(_history(spark, root)))

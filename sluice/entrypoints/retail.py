@@ -241,3 +241,13 @@ def margin_at_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gross margin per product line, each line costed with the product version of its order date."""
     star = _star(spark, root)
     return R.margin_at_order_date(star["fact_sales"], star["dim_products"])
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line revenue published in the sales fact, lost to unknown or repeated keys, and recoverable."""
+    return R.revenue_bridge(read_table(spark, root, SALES.name))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs that customers buy in one order, with their lift over chance."""
+    return R.products_bought_together(reject_keys(_prepared(spark, root, SALES.clean_name), list(SALES.primary_key)))

@@ -160,12 +160,13 @@ def quarantine_split(df: DataFrame, rules: QuarantineRules, sentinel: str = UNKN
     """Every input row with ``accepted`` and the ordered list of ``reasons``.
 
     Reasons: ``enum:<column>`` per validated column outside its list (NULL
-    fails), ``key_repeated`` when the key occurs more than once,
+    fails), ``key_repeated`` when the key occurs more than once among the rows
+    without such a reason, as only those would be published,
     ``key_unknown`` when a key part is unknown or NULL.  Accepted rows have
     no reason; accepted plus quarantined rows equal the input.
     """
     keys = list(rules.keys)
-    counts = key_counts(df, keys)
+    counts = key_counts(df.filter(enum_condition(rules.enums)), keys)
     joined = df.join(counts, [df[k].eqNullSafe(counts[k]) for k in keys], "left").select(
         df["*"], counts["__key_rows"])
     reasons = [

@@ -15,7 +15,7 @@ Gold joins the published tables with full outer joins on their keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,13 @@ from sluice.operators.cleaning import (
     split_composite_key,
 )
 from sluice.operators.joins import consolidate_sources
-from sluice.operators.quality import QuarantineRules, key_violations, quarantine_split, reject_bad_keys
+from sluice.operators.quality import (
+    QuarantineRules,
+    key_is_unknown,
+    key_violations,
+    quarantine_split,
+    reject_bad_keys,
+)
 from sluice.plans.retail_specs import (
     CATEGORIES_SPEC,
     CUSTOMERS,
@@ -69,8 +75,8 @@ def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def standardize_table(clean: DataFrame, spec: TableSpec, validate: bool = True) -> DataFrame:
-    """Map aliases, keep accepted values, repair measures, split the key."""
+def standardize_table(clean: DataFrame, spec: TableSpec, validate: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Map aliases, keep accepted values, repair measures, split the key; ``keep`` names further columns to pass on."""
     df = clean.transform(map_aliases, spec.aliases)
     if validate:
         df = df.transform(enum_filter, spec.enums)
@@ -78,7 +84,7 @@ def standardize_table(clean: DataFrame, spec: TableSpec, validate: bool = True)
     if spec.key_split is not None:
         df = split_composite_key(df, spec.key_split.column, split_bounds(spec.key_split))
     out = [c for c in spec.output if c in df.columns]
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
 def prepared_table(raw: DataFrame, spec: TableSpec, validate: bool = True) -> DataFrame:
@@ -319,6 +325,46 @@ def margin_at_order_date(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(costed, value - quantity * cost)), F.lit(0)).cast("bigint").alias("margin"))
 
 
+def revenue_bridge(raw_sales: DataFrame) -> DataFrame:
+    """Where the revenue of the source's order lines went: published, or lost to an unknown or repeated key.
+
+    One aggregate per key tells whether it repeats and whether its lines are
+    all alike; such a key's revenue could be recovered by keeping one line.
+    """
+    cleaned = clean_table(raw_sales, SALES).withColumn("__source", F.col("m_sale_value"))
+    lines = standardize_table(cleaned, SALES, keep=["__source"])
+    whole = F.struct(*SALES.output)
+    keys = lines.groupBy(*SALES.primary_key).agg(
+        F.count("*").alias("lines"), F.sum("__source").alias("source"), F.sum("m_sale_value").alias("value"),
+        F.min(whole).eqNullSafe(F.max(whole)).alias("alike"), F.first("m_sale_value").alias("one"))
+    outcome = (F.when(key_is_unknown(SALES.primary_key), "key_unknown").when(F.col("lines") > 1, "key_repeated")
+               .otherwise("published"))
+    recoverable = F.when((F.col("outcome") == "key_repeated") & F.col("alike"), F.col("one"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return keys.withColumn("outcome", outcome).groupBy("outcome").agg(
+        F.sum("lines").alias("lines"), total("source").alias("source_revenue"), total("value").alias("revenue"),
+        total(recoverable).alias("recoverable_revenue"))
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold together, and how much more often than chance would have it.
+
+    An order holds few products, so its pairs are few; they are counted
+    before they leave their task.
+    """
+    held = fact.select("dim_sales_order_number", "dim_product_key").distinct()
+    orders = held.groupBy("dim_product_key").agg(F.count("*").alias("orders"))
+    every = held.select("dim_sales_order_number").distinct().agg(F.count("*").alias("every"))
+    a = held.withColumnRenamed("dim_product_key", "product_a")
+    b = held.withColumnRenamed("dim_product_key", "product_b")
+    pairs = a.join(b, "dim_sales_order_number").filter("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"))
+    counted = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(
+        orders.toDF("product_b", "orders_b"), "product_b").join(F.broadcast(every))  # one row
+    lift = F.col("orders_together") * F.col("every") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 # --- the job ---------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.entrypoints import housing as HQ
 from sluice.entrypoints import retail as RQ
+from sluice.operators.quality import QuarantineRules, quarantine_split
 from tests.compare import TABLES
 from tests.conftest import data_dir
 
@@ -95,3 +96,14 @@ def test_quarantine_accepts_exactly_the_published_rows(spark):
     assert ("key_repeated",) in reasons
     assert all(r for r in reasons)
     assert report.filter(F.col("accepted") & (F.size("reasons") > 0)).count() == 0
+    published = {r["table_name"]: r["rows_published"] for r in RQ.keyed_silver_publish(spark, root).collect()}
+    assert {table: accepted for table, (_, accepted) in counts.items()} == published
+
+
+def test_a_filtered_row_does_not_reject_the_good_one_with_its_key(spark):
+    rows = [("1", "ok"), ("1", "bad"), ("2", "ok"), ("2", "ok"), ("2", None), ("unknown", "ok")]
+    split = quarantine_split(spark.createDataFrame(rows, "key string, line string"),
+                             QuarantineRules(("key",), {"line": ["ok"]}))
+    assert sorted((r["key"], r["line"] or "", tuple(r["reasons"])) for r in split.collect()) == [
+        ("1", "bad", ("enum:line",)), ("1", "ok", ()), ("2", "", ("enum:line", "key_repeated")),
+        ("2", "ok", ("key_repeated",)), ("2", "ok", ("key_repeated",)), ("unknown", "ok", ("key_unknown",))]
