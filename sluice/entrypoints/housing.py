@@ -163,28 +163,27 @@ def owner_clean(spark: SparkSession, root: str) -> DataFrame:
 def stage_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per year: raw lines, clean rows, and clean rows with an unknown street, zero value or sentinel ZIP."""
     raw = read_table(spark, root, "property_rolls")
-    return H.property_profile(raw, H.clean_property(raw))
+    return H.property_profile(raw, H.clean_property(raw, _params().years))
 
 
 def conform_zip(spark: SparkSession, root: str) -> DataFrame:
     """Clean property rows with ZIP and city conformed to the ZIP lookup ('00000' when unmatched)."""
     raw_p, _, pages = _raw(spark, root)
     lookup = H.publish_zip_lookup(pages, _warehouse(spark, "zip"), _params())
-    return H.conform_zip(H.clean_property(raw_p), lookup).select(*H.PROPERTY_CLEAN_COLUMNS)
+    return H.conform_zip(H.clean_property(raw_p, _params().years), lookup).select(*H.PROPERTY_CLEAN_COLUMNS)
 
 
 def owner_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Conformed property rows with the same year's owner name list (NULL when none)."""
     raw_p, raw_o, pages = _raw(spark, root)
     lookup = H.publish_zip_lookup(pages, _warehouse(spark, "zip"), _params())
-    conformed = H.conform_zip(H.clean_property(raw_p), lookup)
-    return H.enrich_owners(conformed, H.clean_owners(raw_o)).select(*H.HISTORY_COLUMNS)
+    conformed = H.conform_zip(H.clean_property(raw_p, _params().years), lookup)
+    return H.enrich_owners(conformed, H.clean_owners(raw_o, _params().years)).select(*H.HISTORY_COLUMNS)
 
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per year, unmatched rows both ways for property/ZIP lookup and property/owners."""
-    raw_p, raw_o, pages = _raw(spark, root)
-    return H.orphan_report(H.clean_property(raw_p), H.clean_owners(raw_o), H.clean_zip_lookup(pages))
+    return H.orphan_report(*_clean_tables(spark, root))
 
 
 def input_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -197,8 +196,8 @@ def input_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_tables(spark: SparkSession, root: str):
-    raw_p, raw_o, pages = _raw(spark, root)
-    return H.clean_property(raw_p), H.clean_owners(raw_o), H.clean_zip_lookup(pages)
+    (raw_p, raw_o, pages), years = _raw(spark, root), _params().years
+    return H.clean_property(raw_p, years), H.clean_owners(raw_o, years), H.clean_zip_lookup(pages)
 
 
 def _check_rows(prop, owners, lookup, checks_by_table: dict) -> DataFrame:

@@ -19,13 +19,18 @@ from sluice.operators.cleaning import alias_expr, enum_condition, impute_arithme
 from sluice.operators.quality import reject_bad_keys as reject_keys
 from sluice.plans import retail as R
 from sluice.plans.retail_specs import (
+    CATEGORIES_SPEC,
     COUNTRY_ALIASES,
     CUSTOMERS,
+    ERP_CUSTOMERS,
+    ERP_LOCATIONS,
     PRODUCT_LINE_ALIASES,
     PRODUCT_LINES,
+    PRODUCTS,
     SALES,
     SPECS,
     SPECS_BY_CLEAN_NAME,
+    TableSpec,
 )
 from sluice.session import new_work_dir
 from sluice.sinks import Warehouse
@@ -199,48 +204,67 @@ def keyed_silver_publish(spark: SparkSession, root: str) -> DataFrame:
 # --- star schema ------------------------------------------------------------------
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return R.build_star(_warehouse(spark, "retail"), _raw(spark, root))
+DIM_CUSTOMER_SOURCES = (CUSTOMERS, ERP_CUSTOMERS, ERP_LOCATIONS)
+DIM_PRODUCT_SOURCES = (PRODUCTS, CATEGORIES_SPEC)
+
+
+class _Star:
+    """The star's tables, each published from just the extracts that it needs."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.wh = spark, root, _warehouse(spark, "retail")
+
+    def published(self, *specs: TableSpec) -> dict[str, DataFrame]:
+        return {spec.clean_name: R.constrained_write(
+            self.wh, R.publish_table(_prepared(self.spark, self.root, spec.clean_name), spec), spec) for spec in specs}
+
+    def customers(self, missing_values: tuple[str, ...] = ()) -> DataFrame:
+        merged = R.dim_customers(self.published(*DIM_CUSTOMER_SOURCES), missing_values)
+        return self.wh.overwrite(merged, "gold", "dim_customers")
+
+    def products(self) -> DataFrame:
+        return self.wh.overwrite(R.dim_products(self.published(*DIM_PRODUCT_SOURCES)), "gold", "dim_products")
+
+    def sales(self) -> DataFrame:
+        return R.fact_sales(self.published(SALES))
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension: CRM, ERP demographics and ERP country merged on customer id."""
-    return _star(spark, root)["dim_customers"]
+    return _Star(spark, root).customers()
 
 
 def dim_customers_prefer_known(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension where 'unknown' counts as missing when merging sources."""
-    star = _star(spark, root)
-    published = {k.split(".", 1)[1]: v for k, v in star.items() if k.startswith("published.")}
-    return R.dim_customers(published, missing_values=(UNKNOWN,))
+    return _Star(spark, root).customers(missing_values=(UNKNOWN,))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """The product dimension: every product version merged with its category."""
-    return _star(spark, root)["dim_products"]
+    return _Star(spark, root).products()
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact: clean order lines whose order and product key pair is unique and known."""
-    return _star(spark, root)["fact_sales"]
+    return _Star(spark, root).sales()
 
 
 def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines and distinct keys missing from the customer and product dimensions."""
-    star = _star(spark, root)
-    return R.fact_orphan_keys(star["fact_sales"], star["dim_customers"], star["dim_products"])
+    star = _Star(spark, root)
+    return R.fact_orphan_keys(star.sales(), star.customers(), star.products())
 
 
 def sales_by_category_country(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue, quantity and lines by product category and customer country."""
-    star = _star(spark, root)
-    return R.sales_by_category_country(star["fact_sales"], star["dim_customers"], star["dim_products"])
+    star = _Star(spark, root)
+    return R.sales_by_category_country(star.sales(), star.customers(), star.products())
 
 
 def margin_at_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gross margin per product line, each line costed with the product version of its order date."""
-    star = _star(spark, root)
-    return R.margin_at_order_date(star["fact_sales"], star["dim_products"])
+    star = _Star(spark, root)
+    return R.margin_at_order_date(star.sales(), star.products())
 
 
 def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:

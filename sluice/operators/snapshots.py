@@ -44,7 +44,3 @@ def loaded_before(df: DataFrame, cutoff: str | None, loaded_col: str = "loaded_a
     dtype = dict(df.dtypes)[loaded_col]
     return df.filter(F.col(loaded_col) < F.lit(cutoff).cast(dtype))
 
-
-def loaded_at_or_after(df: DataFrame, cutoff: str, loaded_col: str = "loaded_at") -> DataFrame:
-    dtype = dict(df.dtypes)[loaded_col]
-    return df.filter(F.col(loaded_col) >= F.lit(cutoff).cast(dtype))

@@ -1,11 +1,11 @@
 """Run, check and metric logs of a job run.
 
-Each log is a Parquet table partitioned by ``run_id`` and keyed as
-below.  A run's log rows are few (stages x years x checks), so a run
-keeps them in memory, merges new events by key (latest wins) and
-rewrites only its own ``run_id`` partition at every flush; other runs'
-rows are never touched.  Rerunning with the same run id replaces values
-key by key.
+Each log is a Parquet table of events, partitioned by ``run_id``, that only
+grows; a key's latest event is its state.  A step's START is saved before
+its work begins, so a run that crashes leaves a trace of where it was.  A
+run's events are few (stages x years x checks) and are kept in memory until
+they are saved together.  Rerunning with the same run id replaces values key
+by key.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ METRIC_LOG_SCHEMA = T.StructType([
     T.StructField("metric_value", T.DoubleType()),
 ])
 
+# when an event was saved; a key has at most one event of one time
+EVENT = T.StructField("saved_at", T.LongType())
+
 LOGS = {
     "run_log": (RUN_LOG_SCHEMA, ("run_id", "notebook", "stage")),
     "check_log": (CHECK_LOG_SCHEMA, ("run_id", "test_table", "test_name")),
@@ -58,6 +61,7 @@ class AuditLog:
     layer: str = "logs"
     rows: dict[str, dict[tuple, dict]] = field(default_factory=dict)
     started: dict[tuple, float] = field(default_factory=dict)
+    unsaved: dict[str, dict[tuple, dict]] = field(default_factory=lambda: {name: {} for name in LOGS})
 
     def __post_init__(self):
         for name, (schema, keys) in LOGS.items():
@@ -70,13 +74,17 @@ class AuditLog:
             self.rows[name] = existing
 
     def read(self, name: str):
-        schema, _ = LOGS[name]
-        path = self.warehouse.path(self.layer, name)
-        return self.warehouse.spark.read.schema(schema).parquet(path).select(*schema.names)
+        """The latest event of every key."""
+        schema, keys = LOGS[name]
+        events = self.warehouse.spark.read.schema(T.StructType([*schema.fields, EVENT])).parquet(
+            self.warehouse.path(self.layer, name))
+        latest = events.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), EVENT.name).alias("__latest"))
+        return latest.select("__latest.*")
 
     def _put(self, name: str, row: dict) -> None:
         _, keys = LOGS[name]
-        self.rows[name][tuple(row[k] for k in keys)] = row
+        key = tuple(row[k] for k in keys)
+        self.rows[name][key] = self.unsaved[name][key] = row
 
     def start(self, notebook: str, stage: str, input_table: str, output_table: str) -> None:
         self.started[(notebook, stage)] = time.monotonic()
@@ -111,11 +119,11 @@ class AuditLog:
             self.metric(notebook, stage, n, v)
 
     def flush(self) -> None:
-        spark = self.warehouse.spark
+        """Save the events since the last time."""
+        spark, now = self.warehouse.spark, time.time_ns()
         for name, (schema, _) in LOGS.items():
-            rows = list(self.rows[name].values())
-            if not rows:
-                continue
-            df = spark.createDataFrame([tuple(r[f] for f in schema.names) for r in rows], schema)
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(self.warehouse.path(self.layer, name)))
+            rows = [(*[row[f] for f in schema.names], now) for row in self.unsaved[name].values()]
+            if rows:
+                events = spark.createDataFrame(rows, T.StructType([*schema.fields, EVENT])).coalesce(1)
+                events.write.mode("append").partitionBy("run_id").parquet(self.warehouse.path(self.layer, name))
+            self.unsaved[name] = {}

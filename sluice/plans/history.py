@@ -101,14 +101,6 @@ def _empty_history_schema():
     ])
 
 
-def _runs_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField(H.ACCOUNT, T.StringType()), T.StructField("quartile", T.StringType()),
-        T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
-    ])
-
-
 def publish_runs(wh: Warehouse, history: DataFrame, params: H.HousingParams) -> DataFrame:
     return wh.overwrite(H.bracket_runs(history, params.brackets), *RUNS)
 

@@ -687,7 +687,10 @@ def publish_zip_lookup(pages: DataFrame, warehouse: Warehouse, params: HousingPa
 
 def evaluate_gates(raw_property: DataFrame, raw_owners: DataFrame, pages: DataFrame, warehouse: Warehouse,
                    params: HousingParams) -> DataFrame:
-    """Run and log every check of all three gates, whatever the others find; returns ``gate_table``."""
+    """Run and log every check of all three gates, whatever the others find; returns ``gate_table``.
+
+    Only what passes its gate is published: the ZIP lookup, and single years of the other tables.
+    """
     log = AuditLog(warehouse, params.run_id)
     prop = warehouse.stage(clean_property(raw_property, params.years), "property_clean")
     owners = warehouse.stage(clean_owners(raw_owners, params.years), "owner_clean")
@@ -695,7 +698,16 @@ def evaluate_gates(raw_property: DataFrame, raw_owners: DataFrame, pages: DataFr
     results = warehouse.stage(all_check_results(prop, owners, lookup, params.min_rows), "checks")
     _log_checks(log, [r.asDict() for r in results.collect()])
     log.flush()
-    return gate_table(results)
+    outcome = gate_table(results)
+    passing: dict[str, list] = {}
+    for r in outcome.filter("status = 'PASS'").collect():
+        passing.setdefault(r["gate"], []).append(r[YEAR])
+    for gate, staged in (("property", prop), ("owners", owners)):
+        if gate in passing:
+            warehouse.overwrite(staged.filter(F.col(YEAR).isin(passing[gate])), "silver", gate, [YEAR], partitions_only=True)
+    if "zip" in passing:
+        warehouse.overwrite(lookup, "silver", "zip_codes")
+    return outcome
 
 
 def publish_clean_years(clean: DataFrame, gate: str, raw_rows: int, warehouse: Warehouse, params: HousingParams,
@@ -723,6 +735,32 @@ def publish_clean_years(clean: DataFrame, gate: str, raw_rows: int, warehouse: W
     return staged
 
 
+# Conditions on clean rows whose yearly counts are logged.
+PROPERTY_MEASURES = {
+    "clean_rows": "true",
+    "empty_street_rows": f"dim_street = '{UNKNOWN}'",
+    "empty_market_value_rows": "m_total_market_value = 0",
+    "invalid_zips": f"dim_zip_code = '{ZIP_SENTINEL}'",
+}
+OWNER_MEASURES = {"clean_rows": "true", "empty_name_lists": "size(dim_name_list) = 0"}
+
+
+def by_year(measures: dict[str, str], years: Sequence) -> dict[str, Column]:
+    """Each measure counted apart for each year, as ``<measure>_<year>``."""
+    return {f"{name}_{y.year}": F.count_if(F.expr(condition) & (F.year(YEAR) == y.year))
+            for y in years for name, condition in measures.items()}
+
+
+def landed_years(raw_property: DataFrame, raw_owners: DataFrame, years: Sequence[int]) -> tuple[list, dict]:
+    """The years (as dates) that either table has lines of, and the number of lines per table and year."""
+    found = {}
+    for table, raw, year in (("property", raw_property, property_year(raw_property)),
+                             ("owners", raw_owners, owner_year(raw_owners))):
+        lines = raw.groupBy(year_start(year).alias(YEAR)).count().collect()  # a row for each year
+        found[table] = {r[YEAR]: r["count"] for r in lines if r[YEAR] is not None and r[YEAR].year in years}
+    return sorted({y for counts in found.values() for y in counts}), found
+
+
 def build_history(
     raw_property: DataFrame,
     raw_owners: DataFrame,
@@ -752,10 +790,17 @@ def build_history(
 
     if zip_lookup is None:
         zip_lookup = publish_zip_lookup(pages, warehouse, params, log)
-    prop = warehouse.stage(clean_property(raw_property, params.years), "property_clean", [YEAR])
-    prop = prop.select(*PROPERTY_CLEAN_COLUMNS)
-    owners = warehouse.stage(clean_owners(raw_owners, params.years), "owner_clean", [YEAR])
-    owners = owners.select(ACCOUNT, YEAR, "dim_name_list")
+    years, raw_rows = landed_years(raw_property, raw_owners, params.years)
+    steps = (("property_silver", "bronze.property", "silver.property_{}"),
+             ("owners_silver", "bronze.owners", "silver.owners_{}"), ("joined_silver", "silver", "silver.history"))
+    for y in years:
+        for notebook, source, target in steps:
+            log.start(notebook, _stage_name(y), source, target.format(_stage_name(y)))
+    log.flush()  # a run that stops from here on leaves its open steps in the log
+    prop, in_property = warehouse.stage_measured(
+        clean_property(raw_property, params.years), "property_clean", [YEAR], by_year(PROPERTY_MEASURES, years))
+    owners, in_owners = warehouse.stage_measured(
+        clean_owners(raw_owners, params.years), "owner_clean", [YEAR], by_year(OWNER_MEASURES, years))
 
     checks = all_check_results(prop, owners, zip_lookup, params.min_rows)
     check_rows = [r.asDict() for r in checks.filter(F.col("gate") != "zip").collect()]
@@ -766,35 +811,17 @@ def build_history(
         if r["status"] == "FAIL":
             gates[(r["gate"], r[YEAR])].append(r["check_name"])
 
-    years = sorted({y for (g, y) in gates if g in ("property", "owners") and y is not None})
-    profile, owner_stats, owner_raw = {}, {}, {}
-    if params.audit:
-        profile = {r[YEAR]: r for r in property_profile(raw_property, prop).collect()}
-        owner_stats = {r[YEAR]: r for r in owners.groupBy(YEAR).agg(
-            F.count(F.lit(1)).alias("clean_rows"),
-            F.count_if(F.size("dim_name_list") == 0).alias("empty_name_lists")).collect()}
-        owner_raw = {r[YEAR]: r["n"] for r in raw_owners.groupBy(
-            year_start(owner_year(raw_owners)).alias(YEAR)).agg(F.count(F.lit(1)).alias("n")).collect()}
     passing = []
     for y in years:
         stage = _stage_name(y)
         pf = gates.get(("property", y), ["no_rows"])
         of = gates.get(("owners", y), ["no_rows"])
-        log.start("property_silver", stage, "bronze.property", f"silver.property_{stage}")
-        p = profile.get(y)
-        if p is not None:
-            log.metrics("property_silver", stage,
-                        ["raw_rows", "clean_rows", "empty_street_rows", "empty_market_value_rows", "invalid_zips"],
-                        [p["raw_rows"], p["clean_rows"], p["empty_street_rows"],
-                         p["empty_market_value_rows"], p["invalid_zips"]])
+        for notebook, table, measures, found in (("property_silver", "property", PROPERTY_MEASURES, in_property),
+                                                 ("owners_silver", "owners", OWNER_MEASURES, in_owners)):
+            log.metrics(notebook, stage, ["raw_rows", *measures],
+                        [raw_rows[table].get(y, 0), *[found[f"{m}_{stage}"] for m in measures]])
         log.finish("property_silver", stage, sorted(pf))
-        log.start("owners_silver", stage, "bronze.owners", f"silver.owners_{stage}")
-        if params.audit:
-            o = owner_stats.get(y)
-            log.metrics("owners_silver", stage, ["raw_rows", "clean_rows", "empty_name_lists"],
-                        [owner_raw.get(y, 0), o["clean_rows"] if o else 0, o["empty_name_lists"] if o else 0])
         log.finish("owners_silver", stage, sorted(of))
-        log.start("joined_silver", stage, "silver", "silver.history")
         if pf or of:
             log.finish("joined_silver", stage, sorted(set(pf) | set(of)))
         else:

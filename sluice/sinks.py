@@ -9,10 +9,10 @@ table replaces only the partitions present in the new data when
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -90,6 +90,15 @@ class Warehouse:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.schema.names)
 
+    def stage_measured(self, df: DataFrame, label: str, partition_by: Sequence[str],
+                       measures: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+        """Stage ``df`` and count the ``measures`` (aggregates) while it is written, without another scan."""
+        if not measures:
+            return self.stage(df, label, partition_by), {}
+        counted = Observation()
+        staged = self.stage(df.observe(counted, *[c.alias(name) for name, c in measures.items()]), label, partition_by)
+        return staged, counted.get
+
 
 def upsert(
     target: DataFrame | None,

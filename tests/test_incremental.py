@@ -11,6 +11,7 @@ from sluice.entrypoints import housing as Q
 from sluice.plans import change_feed
 from sluice.plans import history as HI
 from sluice.plans import housing as H
+from sluice.plans.audit import AuditLog
 from sluice.session import new_work_dir
 from sluice.sinks import Warehouse
 from sluice.sources.tables import read_table
@@ -191,3 +192,33 @@ def test_late_file_that_fails_its_year_removes_the_year(spark, raw, params):
     expected = H.bracket_runs(full.history).collect()
     assert as_multiset(updated) == as_multiset(expected)
     assert change_feed.history(wh).filter(F.year(H.YEAR) == 2022).count() == 0
+
+
+def test_a_crash_leaves_the_start_of_its_steps(spark, raw, params, monkeypatch):
+    wh = Warehouse(spark, new_work_dir(spark, "test-crash"))
+
+    def crash(*args):
+        raise ConnectionError("stopped while cleaning")
+
+    monkeypatch.setattr(H, "clean_owners", crash)
+    with pytest.raises(ConnectionError):
+        H.build_history(*raw, wh, replace(params, run_id="crashed"))
+    log = {(r["notebook"], r["stage"]): r["status"] for r in AuditLog(wh, "crashed").read("run_log").collect()}
+    assert log["property_silver", "2019"] == log["joined_silver", "2025"] == "START"
+    assert log["zip_codes_silver", ""] == "SUCCESS"
+
+
+def test_metrics_counted_while_writing_equal_the_profile(spark, raw, params):
+    wh = Warehouse(spark, new_work_dir(spark, "test-metrics"))
+    H.build_history(*raw, wh, replace(params, audit=True))
+    logged = {(r["stage"], r["metric_name"]): r["metric_value"] for r in AuditLog(wh, "run").read("metric_log").collect()
+              if r["notebook"] == "property_silver"}
+    profile = H.property_profile(raw[0], H.clean_property(raw[0], params.years)).collect()
+    assert logged == {(str(r[H.YEAR].year), name): r[name] for r in profile for name in r.asDict() if name != H.YEAR}
+
+
+@pytest.mark.parametrize("missing", [(0,), (0, 1)])
+def test_a_history_without_lines_is_empty(spark, raw, params, missing):
+    wh = Warehouse(spark, new_work_dir(spark, "test-none"))
+    tables = [t.limit(0) if i in missing else t for i, t in enumerate(raw)]
+    assert H.build_history(*tables, wh, params).history.collect() == []
