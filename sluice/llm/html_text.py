@@ -44,6 +44,11 @@ CLUTTER_NAMES = {
 }
 # of these, what readers wrote: it may be longer than the article itself
 THREADS = {"comment", "comments", "disqus", "replies"}
+# what an id may add to such a name and still mean the same, as in "comments-section"
+PLACES = {
+    "area", "block", "bottom", "box", "container", "content", "left", "list", "main", "notice", "page", "right", "section",
+    "site", "top", "wrap", "wrapper",
+}
 # names that tell how a page is laid out, not what an element holds
 STATES = re.compile(r"(?<![a-z])(?:(?:with|without|has|have|no)[-_][\w-]+|comments?-(?:open|closed)|elementor-widget(?![a-z]))")
 PARAGRAPH_CHARS = 80
@@ -76,7 +81,11 @@ class Node:
 
 
 def new_node(tag: str, attributes: str, parent: Node) -> Node:
-    """The element, marked as clutter if its tag, role or style says that it holds menus, forms or the like."""
+    """The element, marked as clutter if its tag, role or style says that it holds menus, forms or the like.
+
+    A class names clutter by any of its parts.  An id does so only as a
+    whole, as site generators make ids from headings ("related-work").
+    """
     if parent.clutter or tag in CLUTTER:
         return Node(tag, parent, True)
     if tag == "header" and not any(n.tag in ARTICLE for n in parent.path()):
@@ -90,8 +99,11 @@ def new_node(tag: str, attributes: str, parent: Node) -> Node:
             return Node(tag, parent, True)
         if name == "role" and value.strip() in CLUTTER_ROLES:
             return Node(tag, parent, True)
-        if name in ("class", "id"):
-            names |= CLUTTER_NAMES.intersection(re.split(r"[^a-z]+", STATES.sub(" ", value)))
+        if name == "class" or name == "id" and tag not in HEADINGS:
+            parts = set(re.split(r"[^a-z]+", STATES.sub(" ", value))) - {""}
+            if name == "class" or parts <= CLUTTER_NAMES | PLACES:
+                # a section's id is often made from its heading, be it "Navigation" or "Login"
+                names |= parts & (THREADS if name == "id" and tag == "section" else CLUTTER_NAMES)
         if name == "style" and re.search(r"display\s*:\s*none", value):
             return Node(tag, parent, True)
     return Node(tag, parent, False, frozenset(names))

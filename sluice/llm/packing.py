@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sluice.llm.words import sole_cache
 from sluice.scratch import Scratch
 
 CAPACITY = 4096
@@ -109,7 +110,7 @@ def tokenised_pieces(documents: DataFrame, definition: str) -> DataFrame:
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task, met = word_tokens(shared.value), TaskContext.get().partitionId(), {}
+        tokens, task, met = sole_cache(word_tokens(shared.value)), TaskContext.get().partitionId(), {}
         end = _packed([END_ID])
         for batch in batches:
             rows = []

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from sluice.llm.words import sole_cache
+
 WORD = re.compile(r"\w+|[^\w\s]+")
 REPEAT = zlib.crc32(b"\x00repeat")
 CACHED_WORDS = 300_000
@@ -132,6 +134,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text",
 
     @F.pandas_udf(DoubleType())
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sole_cache(HASHES)
         for texts in batches:
             yield pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 

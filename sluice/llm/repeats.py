@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.words import sole_cache
 from sluice.scratch import Scratch
 
 WINDOW_WORDS = 20
@@ -85,6 +86,7 @@ def _own_row(documents: DataFrame) -> DataFrame:
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's selected phrases with their first position, twice if they recur in it."""
+    sole_cache(HASHES)
     for batch in batches:
         hashes, places = [], []
         for text in batch.column(1):
@@ -147,6 +149,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "doc_id", "starts", "windows"],
         )
 
+    sole_cache(HASHES)
     rows, shard, size = [], [], 0
     for batch in batches:
         for row, doc_id, text, places in zip(*batch.columns):

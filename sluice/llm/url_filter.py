@@ -65,22 +65,45 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*branches, nothing)
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    last = F.element_at(steps, -1)
+    # a path that ends in a dot step names a folder
+    steps = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    taken = F.aggregate(
+        F.slice(steps, 2, F.greatest(F.size(steps) - 1, F.lit(0))), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
 def address(url: Column) -> Column:
-    """A URL without its fragment, which never reaches a server."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """One spelling for all that a server takes for the same address.
+
+    The scheme and host lose their capitals, an empty path becomes ``/``, dot
+    steps are taken, and the fragment, which never reaches a server, goes.
+    """
+    before = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path, query = url_path(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    whole = F.concat(F.translate(before, UPPER, LOWER), F.when(path == "", "/").otherwise(without_dots(path)), query)
+    return F.when(before == "", url).otherwise(whole)
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Alias edges (source, target) that pages state: canonical links and refresh redirects.
 
     Relative targets are resolved against the page's address.  Pages with a
-    null address or text, or without such a tag, give no edge.
+    null address or text, or without such a tag outside comments, give no edge.
     """
+    shown = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
     href = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
     moved = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
     targets = F.array(
-        F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 1), href, 1),
-        F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 1), moved, 1),
+        F.regexp_extract(F.regexp_extract(shown, CANONICAL_TAG, 1), href, 1),
+        F.regexp_extract(F.regexp_extract(shown, REFRESH_TAG, 1), moved, 1),
     )
     found = pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).filter("target != ''")
     to, base = F.replace("target", F.lit("&amp;"), F.lit("&")), F.col("source")
@@ -91,6 +114,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         F.when(F.contains(to, F.lit("://")), to)
         .when(F.startswith(to, F.lit("//")), F.concat(scheme, to))
         .when(F.startswith(to, F.lit("/")), F.concat(origin, to))
+        .when(F.startswith(to, F.lit("?")), F.concat(origin, url_path(base), to))
         .otherwise(F.concat_ws("/", folder, to))
     )
     return found.select(address(base).alias("source"), address(whole).alias("target"))

@@ -58,3 +58,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterat
         cuts = np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1
         for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(size)]):
             yield batch.slice(low, high - low)
+
+
+IN_USE: list[dict] = []
+
+
+def sole_cache(cache: dict) -> dict:
+    """``cache``, once the one that another operator filled in this Python worker is emptied.
+
+    Workers are reused from job to job, and would otherwise keep the words of every operator.
+    """
+    if IN_USE and IN_USE[0] is not cache:
+        IN_USE[0].clear()
+    IN_USE[:] = [cache]
+    return cache

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from sluice.llm.html_text import extract_main_text, main_text
 from sluice.llm.queries import URL_RULES
 from sluice.llm.url_filter import UrlRule, judge_urls, page_links
@@ -33,6 +35,14 @@ def test_a_name_alone_does_not_remove_the_article():
         assert main_text(f'<div class="{name}"><div><p>{LONG}</p><p>{LONG}</p></div>{aside}</div>') == f"{LONG}\n{LONG}"
 
 
+def test_ids_made_from_headings_lose_no_text():
+    for name in ("market-share", "related-work", "social-impact", "footer-notes", "navigation", "login", "comment-on-results"):
+        page = f'<article><p>{LONG}</p><h2 id="{name}">Title</h2><section id="{name}"><p>{LONG}</p></section></article>'
+        assert main_text(page) == f"{LONG}\nTitle\n{LONG}"
+    for name in ("sidebar", "ad-1", "comments-section", "cookie-banner", "newsletter-signup-box"):
+        assert main_text(f'<article><p>{LONG}</p><div id="{name}"><p>Gone.</p></div></article>') == LONG
+
+
 def test_an_advert_longer_than_the_article_is_left_out():
     assert main_text(f'<div class="ad">{LONG}</div><article><h1>Title</h1><p>Short.</p></article>') == "Title\nShort."
 
@@ -95,3 +105,38 @@ def test_aliases_inherit_a_block_unless_one_is_allowed(spark):
     rules = [UrlRule("block", "bad.org"), UrlRule("allow", "good.org")]
     got = {k: v[3] for k, v in judged(spark, rows, rules).items()}
     assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block"}
+
+
+def test_every_spelling_of_an_alias_is_found(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://one.org/a/b/x", link.format("http://BAD.org")), (2, "http://one.org/a/y", link.format("./../../bad?id=1")),
+        (3, "http://One.org/bad?id=1#top", link.format("http://bad.org/")), (4, "HTTP://four.org", link.format("?id=2")),
+        (5, "http://four.org/?id=2", link.format("http://bad.org/../")), (6, "http://six.org/", f"<!-- {link.format('http://bad.org')} -->"),
+        (7, "http://seven.org/a/..", None), (8, "http://eight.org", link.format("http://seven.org/b/../../")),
+        (9, "http://seven.org/", link.format("http://bad.org/x/..")),
+    ]
+    got = {k: v[3] for k, v in judged(spark, rows, [UrlRule("block", "bad.org")]).items()}
+    assert got == {k: "allow" if k == 6 else "block" for k in range(1, 10)}
+
+
+def test_aliases_follow_a_search_through_all_links(spark):
+    rng = random.Random(4)
+    hosts = [f"http://h{i}.{rng.choice(['org', 'bad', 'good', 'org'])}/" for i in range(80)]
+    links = [(rng.choice(hosts), rng.choice(hosts)) for _ in range(60)]
+    near = {h: {h} for h in hosts}
+    for a, b in links:
+        near[a].add(b), near[b].add(a)
+    wanted = {}
+    for i, host in enumerate(hosts):
+        seen, left = set(), [host]
+        while left:
+            seen.add(at := left.pop())
+            left += near[at] - seen
+        ends = {h.rstrip("/").rsplit(".", 1)[1] for h in seen}
+        own = host.rstrip("/").rsplit(".", 1)[1]
+        wanted[i] = {"good": "allow", "bad": "block"}.get(own) or ("block" if "bad" in ends and "good" not in ends else "allow")
+    pages = spark.createDataFrame(list(enumerate(hosts)), "page_id long, url string")
+    rules = [UrlRule("block", "bad"), UrlRule("allow", "good")]
+    found = judge_urls(pages, rules, spark.createDataFrame(links, "source string, target string"), Scratch(spark, "test"))
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == wanted
