@@ -40,15 +40,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage keep their text as it is.
     """
-    cut = repeats.cut_repeats(docs, Scratch(spark, "repeats"), keep=tuple(docs.columns))
+    # the cut adds columns of its own, so those of the documents take other names meanwhile
+    names = {c: c if c in ("doc_id", "text") else f"__kept_{i}" for i, c in enumerate(docs.columns)}
+    named = docs.toDF(*names.values())
+    cut = repeats.cut_repeats(named, Scratch(spark, "repeats"), keep=tuple(named.columns))
     changed = F.col("n_removed") > 0
-    out = cut.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn(
-            "n_chars", F.when(changed, F.char_length("text").cast(kind)).otherwise(F.col("n_chars"))
-        )
-    return out.select(docs.columns)
+    out = {c: F.col(name) for c, name in names.items()}
+    out["text"] = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    if "n_chars" in names:
+        letters = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
+        out["n_chars"] = F.when(changed, letters).otherwise(out["n_chars"])
+    return cut.select(*[column.alias(c) for c, column in out.items()])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
