@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import UNKNOWN, blank_to, trim_lower
 from sluice.operators.cleaning import alias_expr
+from sluice.operators.formats import format_drift
 from sluice.operators.quality import Check, run_checks
 from sluice.plans import change_feed, home_values
 from sluice.plans import housing as H
@@ -461,3 +462,10 @@ def area_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def bracket_survival(spark: SparkSession, root: str) -> DataFrame:
     """How likely homes are to stay in a price bracket beyond each age, open stays included."""
     return home_values.bracket_survival(H.bracket_runs(_history(spark, root)))
+
+
+def delivery_format_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file and column, lines in formats never delivered before and how far the mix of formats moved."""
+    drift = [format_drift(read_table(spark, root, name)).select(F.lit(name).alias("table_name"), "*")
+             for name in ("property_rolls", "owner_lines")]
+    return drift[0].unionByName(drift[1])
