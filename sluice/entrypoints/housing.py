@@ -469,3 +469,8 @@ def delivery_format_drift(spark: SparkSession, root: str) -> DataFrame:
     drift = [format_drift(read_table(spark, root, name)).select(F.lit(name).alias("table_name"), "*")
              for name in ("property_rolls", "owner_lines")]
     return drift[0].unionByName(drift[1])
+
+
+def comparable_home_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every current home's market value against that of the homes most like it in its ZIP."""
+    return home_values.comparable_home_values(_history(spark, root))

@@ -140,3 +140,37 @@ def bracket_survival(runs: DataFrame) -> DataFrame:
     return ages.withColumn("at_risk", F.sum("__runs").over(older)).filter("ended > 0").withColumn(
         "still_in_bracket", F.product(1 - F.col("ended") / F.col("at_risk")).over(younger)
     ).select("quartile", "age_years", "at_risk", "ended", "still_in_bracket")
+
+
+# --- homes alike ------------------------------------------------------------------------------
+
+ALIKE = ["dim_zip_code", "dim_state_class"]
+
+
+def comparable_home_values(history: DataFrame, as_of: str = H.AS_OF, comparables: int = 10) -> DataFrame:
+    """Each home's value beside what the homes most like it in size, ZIP and class would make of it.
+
+    Homes of one size are alike, so only the first few of each size can be
+    anybody's comparables, and they stand among the nearest sizes on either
+    side.  A window thus runs over sizes, not homes, and each home looks
+    through a short list, however many homes its ZIP has.
+    """
+    homes = H.exclude_sentinels(history).filter(F.col(H.YEAR) == F.lit(as_of).cast("date"))
+    area = F.col("m_building_area")
+    own = F.struct(F.col(H.ACCOUNT).alias("account"), area.alias("area"), (F.col(VALUE) / area).alias("rate"))
+    in_size = Window.partitionBy(*ALIKE, "m_building_area").orderBy(H.ACCOUNT)
+    sizes = homes.filter(area > 0).withColumn("__place", F.row_number().over(in_size)).filter(
+        F.col("__place") <= comparables + 1).groupBy(*ALIKE, "m_building_area").agg(F.collect_list(own).alias("__first"))
+    around = Window.partitionBy(*ALIKE).orderBy("m_building_area").rowsBetween(-comparables, comparables)
+    near = sizes.select(*ALIKE, "m_building_area", F.flatten(F.collect_list("__first").over(around)).alias("__near"))
+
+    ranked = F.array_sort(F.transform(
+        F.filter("__near", lambda h: h["account"] != F.col(H.ACCOUNT)),
+        lambda h: F.struct(F.abs(h["area"] - area).alias("distance"), h["account"].alias("account"), h["rate"].alias("rate"))))
+    rates = F.array_sort(F.transform(F.slice(ranked, 1, comparables), lambda h: h["rate"]))
+    found = homes.join(near, [*ALIKE, "m_building_area"], "left").withColumn(
+        "__rates", F.coalesce(rates, F.array().cast("array<double>"))).withColumn("comparables", F.size("__rates"))
+    middle = F.when(F.col("comparables") > 0, F.get("__rates", F.floor((F.col("comparables") - 1) / 2).cast("int")))
+    return found.withColumn("comparable_value", area * middle).select(
+        H.ACCOUNT, "dim_zip_code", VALUE, "comparables", "comparable_value",
+        (F.col(VALUE) / F.col("comparable_value")).alias("value_ratio"))

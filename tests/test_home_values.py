@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 from collections import defaultdict
 from statistics import median
 
@@ -124,3 +125,23 @@ def test_survival_counts_open_stays(spark, build):
             wanted[bracket, age] = (at_risk, ended, pytest.approx(share))
     found = V.bracket_survival(runs).collect()
     assert {(r["quartile"], r["age_years"]): tuple(r)[2:] for r in found} == wanted
+
+
+def test_comparables_are_the_nearest_in_size(spark):
+    rng = random.Random(6)
+    # Made-up homes: many of one size, sizes that tie on both sides, and homes without a size.
+    homes = [(f"{i:03d}", rng.choice(["77001", "77002"]), rng.choice(["a", "b"]),
+              rng.choice([None, 0, 1000, 1000, 1010, 990, rng.randrange(900, 1100)]), rng.randrange(1, 9) * 10_000)
+             for i in range(150)] + [("900", "77003", "a", 1000, 5), ("901", "77004", "a", 9, 5), ("902", "77004", "a", 9, 7)]
+    history = spark.createDataFrame([(a, datetime.date(2025, 1, 1), z, c, s, v) for a, z, c, s, v in homes],
+                                    "dim_account_number string, dim_year_date date, dim_zip_code string, "
+                                    "dim_state_class string, m_building_area bigint, m_total_market_value bigint")
+    wanted = {}
+    for a, z, c, s, v in homes:
+        near = sorted((abs(o[3] - s), o[0], o[4] / o[3]) for o in homes
+                      if s and o[3] and o[0] != a and o[1:3] == (z, c))[:4]
+        rates = sorted(r for _, _, r in near)
+        value = s * rates[math.ceil(len(rates) / 2) - 1] if rates else None
+        wanted[a] = (z, v, len(near), value and pytest.approx(value), value and pytest.approx(v / value))
+    found = V.comparable_home_values(history, comparables=4).collect()
+    assert len(found) == len(homes) and {r[H.ACCOUNT]: tuple(r)[1:] for r in found} == wanted
