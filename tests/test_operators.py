@@ -174,7 +174,8 @@ def test_quarantine_reasons_in_order(spark):
     df = strings(spark, [("1", "road"), ("1", "x"), ("unknown", None), ("2", "road")], ["id", "line"])
     out = quarantine_split(df, QuarantineRules(("id",), {"line": ["road"]})).collect()
     got = sorted((r.id, r.line, r.accepted, tuple(r.reasons)) for r in out)
-    assert got == [("1", "road", False, ("key_repeated",)), ("1", "x", False, ("enum:line", "key_repeated")),
+    # keys are counted among the rows that the value rules leave
+    assert got == [("1", "road", True, ()), ("1", "x", False, ("enum:line",)),
                    ("2", "road", True, ()), ("unknown", None, False, ("enum:line", "key_unknown"))]
 
 
