@@ -9,6 +9,8 @@ shared folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sluice.functions.hashing import surrogate_hash
 from sluice.functions.text import SEPARATOR_MODES, UNKNOWN, blank_to, trim_lower
 from sluice.operators.cleaning import alias_expr, enum_condition, impute_arithmetic
 from sluice.operators.quality import reject_bad_keys as reject_keys
+from sluice.plans import demand
 from sluice.plans import retail as R
 from sluice.plans.retail_specs import (
     CATEGORIES_SPEC,
@@ -275,3 +278,11 @@ def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Product pairs that customers buy in one order, with their lift over chance."""
     return R.products_bought_together(reject_keys(_prepared(spark, root, SALES.clean_name), list(SALES.primary_key)))
+
+
+DEMAND_QUARTERS = (datetime.date(2025, 10, 1), datetime.date(2026, 1, 1))
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product expected next quarter, and in the last known quarter as proof."""
+    return demand.product_demand_forecast(_prepared(spark, root, SALES.clean_name), DEMAND_QUARTERS)
