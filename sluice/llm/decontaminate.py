@@ -24,6 +24,9 @@ BLOCK_CHARS = 4_000_000
 PIECE_CHARS = 1 << 19
 TABLE_BITS = 22
 WINDOW = 64
+# a q-gram that a passage holds so often (rulers, padding) is counted by whole bands
+OFTEN = 16
+PAIRS = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MATCHES = "doc_id long, item_id long, start long, length long, edits long"
 
@@ -56,6 +59,9 @@ class PassageIndex:
     """The q-grams of one block of benchmark passages.
 
     ``codes`` is sorted; ``items`` and ``offsets`` say where each code occurs.
+    A code that one passage holds OFTEN times or more stands in ``repeated``
+    instead, with a column for each such passage: code, item, first and last
+    offset, and number of occurrences.
     """
 
     ids: list[int]
@@ -63,6 +69,7 @@ class PassageIndex:
     codes: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
+    repeated: np.ndarray
     budgets: np.ndarray
     bounds: np.ndarray
     density: int
@@ -72,7 +79,6 @@ class PassageIndex:
     def of(cls, passages: list[tuple[int, str]]) -> PassageIndex:
         grams = [gram_codes(text) for _, text in passages]
         codes = np.concatenate(grams)
-        order = np.argsort(codes, kind="stable")
         sizes = np.array([len(g) for g in grams])
         items = np.repeat(np.arange(len(grams)), sizes)
         offsets = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -81,17 +87,60 @@ class PassageIndex:
         bounds = np.maximum(1, sizes - budgets * Q)
         # an occurrence spans so many windows, one of which holds its share of the common q-grams
         spans = -(-(lengths + budgets) // WINDOW) + 1
+        order = np.lexsort((offsets, items, codes))
+        codes, items, offsets = codes[order], items[order], offsets[order]
+        first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (items[1:] != items[:-1])))
+        number = np.diff(np.append(first, len(codes)))
+        often, rare = number >= OFTEN, np.repeat(number < OFTEN, number)
+        low = first[often]
+        last = low + number[often] - 1
+        repeated = np.stack([codes[low].view(np.int64), items[low], offsets[low], offsets[last], number[often]])
         return cls(
-            [i for i, _ in passages], [t for _, t in passages], codes[order], items[order], offsets[order],
+            [i for i, _ in passages], [t for _, t in passages], codes[rare], items[rare], offsets[rare], repeated,
             budgets, bounds, int(max(1, (bounds // spans).min())), int((lengths + budgets).max()),
         )
 
     def slots(self) -> np.ndarray:
         """Table of the hash slots that hold a q-gram."""
         table = np.zeros(1 << TABLE_BITS, np.uint8)
-        table[(self.codes * MIX) >> np.uint64(64 - TABLE_BITS)] = 1
+        for codes in (self.codes, self.repeated[0].view(np.uint64)):
+            table[(codes * MIX) >> np.uint64(64 - TABLE_BITS)] = 1
         return table
 
+    def bands(self, region: str) -> tuple[np.ndarray, np.ndarray]:
+        """(keys, shared): the q-grams that a region shares with each passage in each diagonal band.
+
+        A key is item << 40 | band.  Bands are twice as wide as the edits can
+        drift, each overlapping the next by half.  A repeated q-gram counts in
+        full in every band that it can reach, which is never too little.
+        """
+        codes = gram_codes(region)
+        zero = len(region) + self.reach
+        first = np.searchsorted(self.codes, codes, "left")
+        number = np.searchsorted(self.codes, codes, "right") - first
+        keys, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        pairs = np.cumsum(number)
+        cuts = np.searchsorted(pairs, np.arange(PAIRS, pairs[-1] if len(pairs) else 0, PAIRS)) + 1
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)]):
+            own = number[low:high]
+            at = np.repeat(np.arange(low, high), own)
+            entry = np.arange(len(at)) - np.repeat(np.cumsum(own) - own, own) + np.repeat(first[low:high], own)
+            items = self.items[entry]
+            band = (at - self.offsets[entry] + zero) // (2 * self.budgets[items] + 1)
+            part = np.unique(np.concatenate([items << 40 | band, items << 40 | np.maximum(band - 1, 0)]), return_counts=True)
+            keys.append(part[0])
+            shared.append(part[1])
+        for code, item, start, end, occurrences in self.repeated[:, np.isin(self.repeated[0], codes.view(np.int64))].T.tolist():
+            at = np.flatnonzero(codes.view(np.int64) == code) + zero
+            width = 2 * int(self.budgets[item]) + 1
+            low, high = np.maximum((at - end) // width - 1, 0), (at - start) // width
+            open_bands = np.bincount(low, minlength=high[-1] + 2) - np.bincount(high + 1, minlength=high[-1] + 2)
+            reached = np.flatnonzero(np.cumsum(open_bands))
+            keys.append(item << 40 | reached)
+            shared.append(np.full(len(reached), occurrences))
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate(shared), len(keys)).astype(np.int64)
+
 
 def banded_edits(passage: str, region: str, shift: int, width: int, budget: int) -> tuple[int, int, int] | None:
     """Best alignment of a passage within a region, near one diagonal.
@@ -136,24 +185,14 @@ def matches(index: PassageIndex, text: str, rich: np.ndarray) -> list[tuple[int,
     for low, high in zip(rich[np.append(0, cuts + 1)].tolist(), rich[np.append(cuts, len(rich) - 1)].tolist()):
         begin = max(0, low - index.reach)
         region = text[begin : high + WINDOW + Q + index.reach]
-        codes = gram_codes(region)
-        first = np.searchsorted(index.codes, codes, "left")
-        number = np.searchsorted(index.codes, codes, "right") - first
-        at = np.repeat(np.arange(len(codes)), number)
-        entry = np.arange(len(at)) - np.repeat(np.cumsum(number) - number, number) + np.repeat(first, number)
-        items = index.items[entry]
-        diagonal = at - index.offsets[entry] + len(region) + index.reach
-        band = 2 * index.budgets[items] + 1
-        # bands twice as wide as the edits can drift, each overlapping the next by half
-        keys = np.concatenate([items << 40 | diagonal // band, items << 40 | np.maximum(diagonal // band - 1, 0)])
-        keys, shared = np.unique(keys, return_counts=True)
+        keys, shared = index.bands(region)
         for key in keys[shared >= index.bounds[keys >> 40]].tolist():
             item, number = key >> 40, key & ((1 << 40) - 1)
             passage, budget = index.texts[item], int(index.budgets[item])
             width = 2 * budget + 1
             shift = number * width - len(region) - index.reach - budget
-            exact = region.find(passage, max(0, shift))
-            if 0 <= exact <= shift + 2 * width + budget:
+            exact = region.find(passage, max(0, shift), shift + 2 * width + budget + len(passage))
+            if exact >= 0:
                 hit = (0, exact, exact + len(passage))
             else:
                 hit = banded_edits(passage, region, shift, 2 * width + 2 * budget, budget)

@@ -11,12 +11,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.scratch import Scratch
+
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 69_069_069)
 SPAN = 16
@@ -127,88 +131,71 @@ def as_text(values: np.ndarray) -> str:
     return values.astype(">u2").tobytes().hex()
 
 
-def in_order(documents: DataFrame, buckets: int) -> DataFrame:
-    """Rows (bucket, guest, doc_id, text) such that a row's successor follows it.
-
-    Documents are cut into ranges of doc_id, each sorted in one partition.
-    The first document of every range is also sent, as a guest, to the end
-    of the range before it (the very first one to the last range), so each
-    text is shuffled once and no task sees more than its range.  Only one
-    id per range boundary reaches the driver.
-    """
-    cuts = documents.stat.approxQuantile("doc_id", [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))
-    cuts = sorted(set(cuts))
-    bucket = F.lit(0)
-    if cuts:
-        marks = F.array(*[F.lit(int(c)) for c in cuts])
-        bucket = F.size(F.filter(marks, lambda mark: mark <= F.col("doc_id")))
-    placed = documents.withColumn("bucket", bucket)
-    firsts = {r[0]: r[1] for r in placed.groupBy("bucket").agg(F.min("doc_id")).collect()}
-    used = sorted(firsts)
-    before = {firsts[b]: used[i - 1] for i, b in enumerate(used)}
-    home = F.struct(F.col("bucket"), F.lit(False).alias("guest"))
-    if before:
-        host = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-        guest = F.struct(F.try_element_at(host, F.col("doc_id")).alias("bucket"), F.lit(True).alias("guest"))
-        where = F.when(F.col("doc_id").isin(list(before)), F.array(home, guest)).otherwise(F.array(home))
-    else:
-        where = F.array(home)
-    rows = placed.withColumn("at", F.explode(where)).select("at.bucket", "at.guest", "doc_id", "text")
-    return rows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "guest", "doc_id", "text")
-
-
-SCHEMA = (
+RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double, common_start long"
 )
+# a range's last document waits for the first one of the next range
+EDGE = "range int, first_text string, last_text string"
+KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+
+
+class Printed:
+    """A text with its prefix hashes and sketch."""
+
+    def __init__(self, text: str | None):
+        self.text = text or ""
+        self.hashes = PrefixHashes(self.text)
+        self.sketch = sketch(self.hashes)
+
+
+def _compared(doc_id: int, own: Printed, following: Printed) -> tuple:
+    """The result row of a document, given the next one."""
+    half = len(own.text) // 2
+    edited = Printed(own.text[: len(own.text) - half] + following.text[:half])
+    return (
+        doc_id, len(own.text), hashlib.sha256(edited.text.encode("utf-8", "surrogatepass")).hexdigest(),
+        as_text(own.sketch), as_text(edited.sketch), likeness(own.sketch, edited.sketch),
+        likeness(own.sketch, following.sketch), own.hashes.common_extension(0, edited.hashes, 0),
+    )
+
+
+def _batches(rows: Iterator[tuple], schema: str, size: int = 1000) -> Iterator[pa.RecordBatch]:
+    fields = [c.split() for c in schema.split(", ")]
+    while part := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, KINDS[kind]) for c, (_, kind) in zip(zip(*part), fields)], [name for name, _ in fields])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """(row, next row) of (bucket, guest, doc_id, text) for every row that is no guest."""
-    held = None
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            row = (*row[:3], row[3] or "")
-            if held and not held[1]:
-                yield held, row
-            held = row
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out, known = [], (None, None, None)
-    for own, following in _pairs(batches):
-        text = own[3]
-        if known[0] == own[:3]:
-            hashes, signature = known[1:]
-        else:
-            hashes = PrefixHashes(text)
-            signature = sketch(hashes)
-        next_hashes = PrefixHashes(following[3])
-        next_signature = sketch(next_hashes)
-        known = (following[:3], next_hashes, next_signature)
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[3][:half]
-        edited_hashes = PrefixHashes(edited)
-        edited_signature = sketch(edited_hashes)
-        out.append((
-            own[2], len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-            as_text(signature), as_text(edited_signature), likeness(signature, edited_signature),
-            likeness(signature, next_signature), hashes.common_extension(0, edited_hashes, 0),
-        ))
-        if len(out) == 1000:
-            yield _batch(out)
-            out = []
-    if out:
-        yield _batch(out)
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64())
-    names = [c.split()[0] for c in SCHEMA.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-
-def document_fingerprints(documents: DataFrame, buckets: int | None = None) -> DataFrame:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _compare_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Results of a sorted range of documents (doc_id, text), and its edge."""
+
+    def results() -> Iterator[tuple]:
+        first = last = held = None
+        for doc_id, text in _rows(batches):
+            printed = Printed(text)
+            if held:
+                yield (*_compared(last, held, printed), None, None, None)
+            else:
+                first = printed.text
+            last, held = doc_id, printed
+        if held:
+            yield (last, *[None] * 7, TaskContext.get().partitionId(), first, held.text)
+
+    return _batches(results(), f"{RESULT}, {EDGE}")
+
+
+def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (_compared(doc_id, Printed(text), Printed(following)) for doc_id, text, following in _rows(batches))
+    return _batches(rows, RESULT)
+
+
+def document_fingerprints(documents: DataFrame, scratch: Scratch, ranges: int | None = None) -> DataFrame:
     """Fingerprint every text, and compare it with an edited copy and with the next document.
 
     The edited copy ends in the start of the next document by doc_id (after
@@ -216,8 +203,22 @@ def document_fingerprints(documents: DataFrame, buckets: int | None = None) -> D
     are ordered by their text, so the result does not depend on the input's
     order.  ``common_start`` is the longest common start of a text and its
     edited copy, in characters.  An empty table gives an empty result.
+
+    Spark cuts the documents into sorted ``ranges``, one for each task.  Only
+    the last document of a range needs a text from another, so each range
+    passes on its first text; just the ranges' numbers reach the driver.
     """
     spark = documents.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = in_order(documents.select("doc_id", "text"), buckets)
-    return rows.mapInArrow(_compare, SCHEMA)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(
+        ranges, "doc_id").sortWithinPartitions("doc_id", "text")
+    compared, _ = scratch.save(in_order.mapInArrow(_compare_range, f"{RESULT}, {EDGE}"))
+    inside = compared.filter("range is null").select(*[c.split()[0] for c in RESULT.split(", ")])
+    edges = compared.filter("range is not null")
+    used = sorted(r[0] for r in edges.select("range").collect())
+    if not used:
+        return inside
+    following = spark.createDataFrame(list(zip(used, [*used[1:], used[0]])), "range int, next int")
+    firsts = edges.select(F.col("range").alias("next"), F.col("first_text").alias("following"))
+    pairs = edges.join(following, "range").join(firsts, "next").select("doc_id", "last_text", "following")
+    return inside.union(pairs.mapInArrow(_compare_edges, RESULT))

@@ -81,7 +81,7 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
-    return prefix_hash.document_fingerprints(_table(spark, root, "documents"))
+    return prefix_hash.document_fingerprints(_table(spark, root, "documents"), Scratch(spark, "fingerprints"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

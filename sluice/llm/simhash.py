@@ -59,7 +59,10 @@ def fingerprints(documents: DataFrame, shingle_words: int, text: str = "text") -
     return documents.withColumn("simhash", of(text))
 
 
-def segment_plan(max_distance: int, segments: int = 3) -> list[tuple[int, int, int]]:
+SEGMENTS = 3
+
+
+def segment_plan(max_distance: int, segments: int = SEGMENTS) -> list[tuple[int, int, int]]:
     """(shift, width, radius) of each segment.
 
     The radii plus one sum to ``max_distance + 1``: were each segment's
@@ -74,10 +77,10 @@ def segment_plan(max_distance: int, segments: int = 3) -> list[tuple[int, int, i
     return plan
 
 
-def _keys(max_distance: int, ball: bool):
+def _keys(max_distance: int, ball: bool, segments: int):
     """Array of lookup keys (segment number above the segment's bits) of column ``fp``."""
     keys = []
-    for number, (shift, width, radius) in enumerate(segment_plan(max_distance)):
+    for number, (shift, width, radius) in enumerate(segment_plan(max_distance, segments)):
         own, tag = F.col("fp"), 0
         if width < 64:
             own = F.shiftrightunsigned("fp", shift).bitwiseAND(F.lit((1 << width) - 1))
@@ -88,7 +91,7 @@ def _keys(max_distance: int, ball: bool):
     return F.array(*keys)
 
 
-def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch, segments: int = SEGMENTS) -> DataFrame:
     """Edges (a, b) that connect all fingerprints ``fp`` within ``max_distance`` bits.
 
     First every fingerprint is tied to the smallest one of its segment
@@ -97,7 +100,7 @@ def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> Data
     not yet joined, never all pairs of a large group.
     """
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_distance
-    exact = distinct.select("fp", F.explode(_keys(max_distance, ball=False)).alias("key"))
+    exact = distinct.select("fp", F.explode(_keys(max_distance, False, segments)).alias("key"))
     leaders = exact.groupBy("key").agg(F.min("fp").alias("other"))
     tied, _ = scratch.save(
         exact.join(leaders, "key").filter((F.col("fp") != F.col("other")) & near).select("fp", "other").distinct()
@@ -107,9 +110,9 @@ def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> Data
     ).select("fp", F.coalesce("component", "fp").alias("part"))
     grouped, _ = scratch.save(grouped)
     table = grouped.select(
-        F.explode(_keys(max_distance, ball=False)).alias("key"), F.col("fp").alias("other"), F.col("part").alias("rest")
+        F.explode(_keys(max_distance, False, segments)).alias("key"), F.col("fp").alias("other"), F.col("part").alias("rest")
     )
-    probes = grouped.select(F.explode(_keys(max_distance, ball=True)).alias("key"), "fp", "part")
+    probes = grouped.select(F.explode(_keys(max_distance, True, segments)).alias("key"), "fp", "part")
     found = probes.join(
         table, (probes["key"] == table["key"]) & (F.col("part") != F.col("rest")) & near
     ).select("fp", "other")
@@ -117,7 +120,8 @@ def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> Data
 
 
 def near_duplicates(
-    documents: DataFrame, scratch: Scratch, shingle_words: int, max_distance: int, doc_id: str = "doc_id"
+    documents: DataFrame, scratch: Scratch, shingle_words: int, max_distance: int, doc_id: str = "doc_id",
+    segments: int = SEGMENTS,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -125,6 +129,11 @@ def near_duplicates(
     component is named by its smallest document id.  Texts without words
     share fingerprint 0 and are linked like any others; an empty table gives
     an empty result.
+
+    The number of ``segments`` changes the work, never the groups.  At 4 bits,
+    three look up 45 keys for each fingerprint, which meets one in 47,000 of
+    all others by chance; two look up 562 keys, and it meets one in 7 million.
+    Two are less work from some 25 million different fingerprints on.
     """
     printed, _ = scratch.save(
         fingerprints(documents.select(doc_id, "text"), shingle_words).select(F.col(doc_id).alias("doc_id"), "simhash")
@@ -132,7 +141,7 @@ def near_duplicates(
     distinct, _ = scratch.save(
         printed.groupBy(F.col("simhash").alias("fp")).agg(F.min("doc_id").alias("first"))
     )
-    parts = connected_components(near_links(distinct.select("fp"), max_distance, scratch), scratch)
+    parts = connected_components(near_links(distinct.select("fp"), max_distance, scratch, segments), scratch)
     named = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )

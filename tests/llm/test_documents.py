@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -105,6 +106,11 @@ def test_dense_group_of_fingerprints_is_one_component(spark):
     assert parts.count() == len(set(prints))
 
 
+def test_segments_change_no_group(spark, documents):
+    groups = [sorted(simhash.near_duplicates(documents, Scratch(spark, "test"), 4, 4, segments=n).collect()) for n in (2, 3)]
+    assert groups[0] == groups[1]
+
+
 def test_documents_without_an_id_are_no_near_duplicates(spark):
     text = "one text that all of these rows hold"
     documents = spark.createDataFrame([(1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
@@ -148,8 +154,17 @@ def test_best_fill_reaches_what_brute_force_reaches():
         assert total == (64 if 64 in sums else max(whole) if whole else max(sums))
 
 
-def test_fingerprints_compare_texts(documents, texts):
-    rows = {r["doc_id"]: r for r in prefix_hash.document_fingerprints(documents, 4).collect()}
+def spans_of(text: str) -> set[str]:
+    width = min(prefix_hash.SPAN, len(text))
+    return {text[i : i + width] for i in range(len(text) - width + 1)} if text else set()
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 100])
+def test_fingerprints_compare_texts(spark, documents, texts, ranges):
+    found = prefix_hash.document_fingerprints(documents, Scratch(spark, "test"), ranges).collect()
+    rows = {r["doc_id"]: r for r in found}
+    assert len(found) == len(rows)
+    errors = []
     order = sorted(texts)
     assert sorted(rows) == order
     for at, i in enumerate(order):
@@ -160,9 +175,13 @@ def test_fingerprints_compare_texts(documents, texts):
         assert rows[i]["n_chars"] == len(text)
         same = next((k for k, (a, b) in enumerate(zip(text, edited)) if a != b), min(len(text), len(edited)))
         assert rows[i]["common_start"] == same
+        if text:
+            own, other = spans_of(text), spans_of(edited)
+            errors.append(abs(rows[i]["near_edited"] - 2 * len(own & other) / (len(own) + len(other))))
         for j in order:
             if texts[j] == text:
                 assert rows[j]["fingerprint"] == rows[i]["fingerprint"]
+    assert np.mean(errors) < 0.08 and max(errors) < 0.35
 
 
 def test_spans_are_equal_exactly_when_their_hashes_are():
@@ -191,6 +210,36 @@ def test_passages_with_edits_are_found_and_clean_texts_are_not(spark):
     assert {r["doc_id"] for r in decontaminate.without_leaks(documents, found).collect()} == {900, 901, 902}
 
 
+def test_shared_grams_are_never_counted_too_low():
+    rng = random.Random(9)
+    passages = [(0, "-" * 90), (1, "a title " + "-=" * 60 + " and the end"), (2, "".join(rng.choices("abc", k=200)))]
+    index = decontaminate.PassageIndex.of(passages)
+    region = "".join(rng.choices("abc", k=300)) + "-" * 150 + passages[2][1] + "-=" * 80 + passages[1][1]
+    counts = Counter()
+    for item, text in passages:
+        width = 2 * int(index.budgets[item]) + 1
+        for at, offset in ((a, b) for a in range(len(region) - 9) for b in range(len(text) - 9)):
+            if region[at : at + 10] == text[offset : offset + 10]:
+                band = (at - offset + len(region) + index.reach) // width
+                counts.update({(item, band, offset), (item, max(band - 1, 0), offset)})
+    least = Counter((item, band) for item, band, _ in counts)
+    keys, shared = index.bands(region)
+    found = {(k >> 40, k & ((1 << 40) - 1)): n for k, n in zip(keys.tolist(), shared.tolist())}
+    assert least and all(found[band] >= n for band, n in least.items())
+
+
+def test_long_runs_of_one_character_stay_small():
+    # a ruler of dashes, as tables in plain text have it
+    passages = ["-" * 2000, "who made glue, and when was that?"]
+    index = decontaminate.PassageIndex.of([*enumerate(passages)])
+    tracemalloc.start()
+    found = {item for _, (item, *_) in decontaminate.find_passages(
+        index, index.slots(), ["-" * 160_000, f"{passages[1]} {'-' * 160_000}", "- " * 50_000])}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {0, 1} and peak < 100e6
+
+
 def test_short_texts_between_others_are_searched(spark):
     # questions made up for this test
     passages = ["who made glue?", "name two rivers", "what is a vole?", "how old is tin?", "where do eels go?"]
@@ -308,7 +357,7 @@ def test_empty_tables_give_empty_results(spark, documents):
     definition = packing.tokenizer_json()
     for result in (
         repeats.cut_repeats(none, Scratch(spark, "test")), simhash.near_duplicates(none, Scratch(spark, "test"), 4, 4),
-        packing.pack(none, definition, Scratch(spark, "test")), prefix_hash.document_fingerprints(none, 4),
+        packing.pack(none, definition, Scratch(spark, "test")), prefix_hash.document_fingerprints(none, Scratch(spark, "test"), 4),
         lm_scores.score_documents(none, Scratch(spark, "test")), quality.score_quality(none, quality.train([])),
         language_id.predict_language(none, language_id.train({"a": [b"b"]})),
         decontaminate.benchmark_matches(documents, none.select(F.col("doc_id").alias("item_id"), "text")),
