@@ -22,30 +22,20 @@ def share_rollup(
 
     Lines are first summed per (key, name): that shuffle is keyed by the
     name too, so an account with a huge owner list is spread over many
-    tasks.  Share totals and name lists are both derived from that one
-    aggregate (Spark reuses its exchange), and names are collected only
-    for keys whose total passes: an account whose shares do not add up
-    (a timeshare with thousands of owners) is dropped before any list is
-    built.  Keys whose total is NULL (no valid share) drop out.  A kept
-    key with no non-NULL name gets an empty list.
+    tasks.  The totals that pass are found from this aggregate and joined
+    back to it (Spark runs it once for both), and names are collected only
+    for those keys: an account whose shares do not add up (a timeshare with
+    thousands of owners) is dropped before any list is built.  Keys whose
+    total is NULL (no valid share) drop out.  A kept key with no non-NULL
+    name gets an empty list.
     """
     keys = list(keys)
     lo = F.lit(str(low)).cast("decimal(10,2)")
     hi = F.lit(str(high)).cast("decimal(10,2)")
     per_name = lines.groupBy(*keys, F.col(name_col).alias("__name")).agg(F.sum(share_col).alias("__s"))
-    totals = (per_name.groupBy(*keys).agg(F.sum("__s").alias(total_out))
-              .filter(F.col(total_out).between(lo, hi)))
-    names = per_name.filter(F.col("__name").isNotNull()).select(*keys, "__name")
-    kept_names = names.join(totals.select(*keys), keys_cond(names, totals, keys), "left_semi")
-    lists = kept_names.groupBy(*keys).agg(F.sort_array(F.collect_list("__name")).alias(names_out))
-    out = totals.join(lists, keys_cond(totals, lists, keys), "left")
-    return out.select(
-        *[totals[k] for k in keys],
-        F.coalesce(lists[names_out], F.array().cast("array<string>")).alias(names_out),
-        totals[total_out].cast("decimal(10,2)").alias(total_out),
-    )
-
-
-def keys_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Null-safe equality on every key column."""
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+    passing = per_name.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.sum("__s").alias("__total")).filter(
+        F.col("__total").between(lo, hi))
+    # both uses of the aggregate need all of its columns, else each would be computed by itself
+    kept = per_name.join(passing, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_semi")
+    return kept.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("__name")).alias(names_out), F.sum("__s").cast("decimal(10,2)").alias(total_out))
