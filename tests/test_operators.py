@@ -22,6 +22,7 @@ from sluice.operators.cleaning import (
 from sluice.operators.joins import consolidate_sources
 from sluice.operators.quality import Check, QuarantineRules, quarantine_split, reject_bad_keys, run_checks
 from sluice.operators.rollups import share_rollup
+from sluice.operators.snapshots import latest_file_lines
 from sluice.operators.runs import change_flags, collapse_runs
 from sluice.plans.retail_specs import KeySplit, split_bounds
 from sluice.sinks import upsert
@@ -203,3 +204,24 @@ def test_share_rollup_with_a_hot_account(spark):
     assert len(out["full"].dim_name_list) == 3001
     assert out["full"].dim_name_list == sorted(out["full"].dim_name_list)
     assert out["small"].dim_name_list == ["a", "b"]
+
+
+def shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange SinglePartition")
+
+
+def test_latest_file_lines_tell_repeats_by_whole_lines(spark):
+    rows = [("a", "1", "x", 1), ("a", "2", "x", 2), ("a", "2", "x", 2), ("a", "2", "y", 2),  # the second file counts
+            (None, "3", "x", 1), (None, "4", None, 2), (None, "4", "", 2), ("", "5", "x", 1)]
+    df = spark.createDataFrame(rows, "acct string, value string, note string, loaded_at int")
+    kept = latest_file_lines(df, {"key": F.col("acct")}, ["value"])
+    assert sorted(map(tuple, kept.collect()), key=str) == [("", "5"), ("a", "2"), ("a", "2"), (None, "4"), (None, "4")]
+
+
+def test_lines_are_shuffled_once_for_the_latest_file_and_once_for_the_roll_up(spark):
+    df = spark.createDataFrame([("a", "n", "note", "1", 1)], "acct string, name string, note string, share string, loaded_at int")
+    kept = latest_file_lines(df, {"key": F.col("acct")}, ["name", "share"])
+    assert shuffles(kept) == 2  # the lines and the latest load time of every key
+    shares = df.withColumn("share", F.col("share").cast("decimal(10,2)"))
+    assert shuffles(share_rollup(shares, ["acct"], "name", "share")) == 2  # the lines and the total of every key
