@@ -26,9 +26,9 @@ def home_report_status(raw_property: DataFrame, passing_years: Sequence, zip_loo
 
     ``passing_years`` are the years (as dates) that passed their gates.  Every
     line keeps its account through the whole job.  Of an account's lines in
-    one year, the one that gets furthest decides.
+    one year, the one that gets furthest decides, so repeats need not be found.
     """
-    lines = H.typed_property(raw_property, years).filter(F.col(H.YEAR).isNotNull())
+    lines = H.typed_property(raw_property, years, repeats=True).filter(F.col(H.YEAR).isNotNull())
     passed = F.col(H.YEAR).isin(list(passing_years)) if passing_years else F.lit(False)
     stopped = [
         ~F.col("dim_state_class").isin(list(H.STATE_CLASS_NAMES)),

@@ -219,6 +219,15 @@ def test_latest_file_lines_tell_repeats_by_whole_lines(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [("", "5"), ("a", "2"), ("a", "2"), (None, "4"), (None, "4")]
 
 
+def test_latest_file_lines_may_keep_repeats_and_then_shuffle_fewer_columns(spark):
+    rows = [("a", "1", "x", 1), ("a", "2", "x", 2), ("a", "2", "x", 2), (None, "3", "x", 1), (None, "4", "x", 2)]
+    df = spark.createDataFrame(rows, "acct string, value string, note string, loaded_at int")
+    kept = latest_file_lines(df, {"key": F.col("acct")}, ["value", "note"], repeats=True)
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", "2", "x"), ("a", "2", "x"), (None, "4", "x")]
+    plan = kept.select("key", "value")._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" not in plan and "note" not in plan.split("LogicalRDD")[0]
+
+
 def test_lines_are_shuffled_once_for_the_latest_file_and_once_for_the_roll_up(spark):
     df = spark.createDataFrame([("a", "n", "note", "1", 1)], "acct string, name string, note string, share string, loaded_at int")
     kept = latest_file_lines(df, {"key": F.col("acct")}, ["name", "share"])
