@@ -95,6 +95,17 @@ def _new_snapshots(raw_property: DataFrame, raw_owners: DataFrame, years: Sequen
     return sorted((Snapshot(r[LANDED], r["year"]) for r in rows), key=lambda s: (s.landed_at, s.year or 0))
 
 
+def _complete_since(raw_property: DataFrame, raw_owners: DataFrame, years: Sequence[int]) -> dict[int, datetime.datetime]:
+    """When each year first had lines of both tables; until then it has no history."""
+    def first(raw: DataFrame, year, name: str) -> DataFrame:
+        return raw.select(year.alias("year"), F.col("loaded_at").cast("timestamp_ntz").alias(name)).filter(
+            F.col("year").isin([str(y) for y in years])).groupBy("year").agg(F.min(name).alias(name))
+
+    both = first(raw_property, H.property_year(raw_property), "property").join(
+        first(raw_owners, H.owner_year(raw_owners), "owners"), "year")
+    return {int(r["year"]): max(r["property"], r["owners"]) for r in both.collect()}  # a row for each year
+
+
 def _as_landed(raw: DataFrame, year, snapshots: DataFrame) -> DataFrame:
     """Each line once for every snapshot that it is part of."""
     lines = raw.withColumn("__year", year)
@@ -176,7 +187,10 @@ def _write_batch(part: list[Snapshot], raw_property: DataFrame, raw_owners: Data
                      for at, after in zip(sorted(all_), [*sorted(all_)[1:], None])]
         snapshots = wh.spark.createDataFrame(
             following, f"__of string, {LANDED} timestamp_ntz, __next timestamp_ntz")
-        rows = _snapshot_rows(raw_property, raw_owners, lookup, snapshots, wh, params)
+        since = _complete_since(raw_property, raw_owners, list(times))
+        complete = wh.spark.createDataFrame(
+            [s for s in following if int(s[0]) in since and s[1] >= since[int(s[0])]], snapshots.schema)
+        rows = _snapshot_rows(raw_property, raw_owners, lookup, complete, wh, params)
         stored = history(wh)
         (rows.withColumn(BATCH, F.lit(batch)).write.mode("append")
          .partitionBy(BATCH, H.YEAR).parquet(wh.path(*STATES)))

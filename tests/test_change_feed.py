@@ -49,6 +49,15 @@ def test_applied_in_order_the_changes_give_the_history(spark, raw, fed):
     assert state == values(built) and kinds == {"insert", "update", "delete"}
 
 
+def test_a_year_is_built_only_once_both_tables_have_it(spark, raw, fed):
+    first = {r["year"]: r["landed"] for r in raw[1].groupBy(H.owner_year(raw[1]).cast("int").alias("year")).agg(
+        F.min("loaded_at").alias("landed")).collect()}
+    staged = spark.read.parquet(f"{fed.root}/_staging/feed-property-*")
+    built = staged.select(F.year(H.YEAR).alias("year"), "landed_at").distinct().collect()
+    assert {r["year"] for r in built} == set(PARAMS.years)
+    assert all(r["landed_at"] >= first[r["year"]] for r in built)
+
+
 def test_an_earlier_state_can_still_be_read(spark, raw, fed):
     early = [loaded_before(t, "2021-01-01") for t in raw[:2]]
     built = H.build_history(*early, raw[2], Warehouse(spark, new_work_dir(spark, "test-feed-early")), PARAMS).history
