@@ -222,3 +222,13 @@ def test_a_history_without_lines_is_empty(spark, raw, params, missing):
     wh = Warehouse(spark, new_work_dir(spark, "test-none"))
     tables = [t.limit(0) if i in missing else t for i, t in enumerate(raw)]
     assert H.build_history(*tables, wh, params).history.collect() == []
+
+
+def test_written_tables_are_packed_tightly(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test-packed"))
+    rows = spark.range(3).withColumn("note", F.lit("text"))
+    wh.append(rows, "gold", "appended")
+    for table in (wh.stage(rows, "staged"), wh.overwrite(rows, "gold", "replaced"), wh.create_once(rows, "gold", "once")[0],
+                  wh.read("gold", "appended")):
+        assert table.count() == 3
+        assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
