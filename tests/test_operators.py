@@ -24,6 +24,7 @@ from sluice.operators.quality import Check, QuarantineRules, quarantine_split, r
 from sluice.operators.rollups import share_rollup
 from sluice.operators.snapshots import latest_file_lines
 from sluice.operators.runs import change_flags, collapse_runs
+from sluice.plans import housing
 from sluice.plans.retail_specs import KeySplit, split_bounds
 from sluice.sinks import upsert
 from sluice.sources.html_tables import table_body_rows
@@ -234,3 +235,22 @@ def test_lines_are_shuffled_once_for_the_latest_file_and_once_for_the_roll_up(sp
     assert shuffles(kept) == 2  # the lines and the latest load time of every key
     shares = df.withColumn("share", F.col("share").cast("decimal(10,2)"))
     assert shuffles(share_rollup(shares, ["acct"], "name", "share")) == 2  # the lines and the total of every key
+
+
+def test_owner_lines_are_shuffled_once_for_totals_and_names_joined_by_year(spark, tmp_path):
+    # Made-up owner lines.
+    spark.createDataFrame(
+        [("1", "1", "DOE", "", "0.5", "owners_2020.txt", 1), ("1", "2", "ROE", "", "0.5", "owners_2020.txt", 1)],
+        "acct string, ln_num string, name string, aka string, pct_own string, src_file string, loaded_at int",
+    ).write.parquet(str(tmp_path / "owners"))
+    homes = spark.createDataFrame([("1", datetime.date(2020, 1, 1))], "dim_account_number string, dim_year_date date")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        owners = housing.clean_owners(spark.read.parquet(str(tmp_path / "owners")), [2020])
+        joined = housing.enrich_owners(homes, owners)
+        assert [r["dim_name_list"] for r in joined.collect()] == [["doe", "roe"]]
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("ReusedExchange") == 2  # the lines and the latest load time of every key
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
