@@ -52,6 +52,15 @@ class Snapshot:
     batch: str = ""
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """A landing that has lines of a year in one of the two raw tables."""
+
+    table: str
+    landed_at: datetime.datetime | None
+    year: int | None
+
+
 def commits(wh: Warehouse) -> list[Snapshot]:
     """Every committed snapshot, oldest first: at most one for each landed file and year."""
     if not wh.exists(*COMMITS):
@@ -81,29 +90,40 @@ def changes(wh: Warehouse, batches: Sequence[str] | None = None) -> DataFrame:
     return wh.read(*CHANGES, CHANGE_SCHEMA).filter(F.col(BATCH).isin(sorted(wanted))).drop(BATCH)
 
 
-def _new_snapshots(raw_property: DataFrame, raw_owners: DataFrame, years: Sequence[int],
-                   after: datetime.datetime | None) -> list[Snapshot]:
-    """The landings since ``after`` with the years they have lines of (none: no year at all)."""
-    def arrivals(raw: DataFrame, year) -> DataFrame:
-        found = raw.select(F.col("loaded_at").cast("timestamp_ntz").alias(LANDED), year.alias("year"))
-        return found if after is None else found.filter(F.col(LANDED) > F.lit(after).cast("timestamp_ntz"))
+def arrivals(raw_property: DataFrame, raw_owners: DataFrame, wh: Warehouse, params: H.HousingParams) -> list[Arrival]:
+    """What has landed since the last commit and, if anything has, what landed before it."""
+    H.require_columns(raw_property, H.PROPERTY_REQUIRED, "property")
+    H.require_columns(raw_owners, H.OWNER_REQUIRED, "owners")
 
-    known = F.when(F.col("year").isin([str(y) for y in years]), F.col("year").cast("int"))
-    rows = (arrivals(raw_property, H.property_year(raw_property))
-            .union(arrivals(raw_owners, H.owner_year(raw_owners)))
-            .select(LANDED, known.alias("year")).distinct().collect())  # files x years
-    return sorted((Snapshot(r[LANDED], r["year"]) for r in rows), key=lambda s: (s.landed_at, s.year or 0))
+    def found(table: str, raw: DataFrame, year) -> DataFrame:
+        known = F.when(year.isin([str(y) for y in params.years]), year.cast("int"))
+        return raw.select(F.lit(table).alias("table"), F.col("loaded_at").cast("timestamp_ntz").alias(LANDED),
+                          known.alias("year"))
 
+    both = found("property", raw_property, H.property_year(raw_property)).union(
+        found("owners", raw_owners, H.owner_year(raw_owners))).distinct()  # files x years
+    done = commits(wh)
+    if not done:
+        return [Arrival(*r) for r in both.collect()]
+    last = F.lit(done[-1].landed_at).cast("timestamp_ntz")
+    new = both.filter(F.col(LANDED) > last).collect()
+    return [Arrival(*r) for r in (*new, *both.filter(F.col(LANDED) <= last).collect())] if new else []
 
-def _complete_since(raw_property: DataFrame, raw_owners: DataFrame, years: Sequence[int]) -> dict[int, datetime.datetime]:
-    """When each year first had lines of both tables; until then it has no history."""
-    def first(raw: DataFrame, year, name: str) -> DataFrame:
-        return raw.select(year.alias("year"), F.col("loaded_at").cast("timestamp_ntz").alias(name)).filter(
-            F.col("year").isin([str(y) for y in years])).groupBy("year").agg(F.min(name).alias(name))
 
-    both = first(raw_property, H.property_year(raw_property), "property").join(
-        first(raw_owners, H.owner_year(raw_owners), "owners"), "year")
-    return {int(r["year"]): max(r["property"], r["owners"]) for r in both.collect()}  # a row for each year
+def _new_snapshots(arrived: Sequence[Arrival], after: datetime.datetime | None) -> list[Snapshot]:
+    """The landings since ``after`` with the years they have lines of (none: no year at all)."""
+    new = {Snapshot(a.landed_at, a.year) for a in arrived if after is None or (a.landed_at and a.landed_at > after)}
+    return sorted(new, key=lambda s: (s.landed_at, s.year or 0))
+
+
+def _complete_since(arrived: Sequence[Arrival]) -> dict[int, datetime.datetime]:
+    """When each year first had lines of both tables; until then it has no history."""
+    first: dict[int, dict[str, datetime.datetime]] = {}
+    for a in arrived:
+        if a.year and a.landed_at:
+            tables = first.setdefault(a.year, {})
+            tables[a.table] = min(a.landed_at, tables.get(a.table, a.landed_at))
+    return {year: max(tables.values()) for year, tables in first.items() if len(tables) == 2}
 
 
 def _as_landed(raw: DataFrame, year, snapshots: DataFrame) -> DataFrame:
@@ -149,34 +169,36 @@ def compare(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def update_history(raw_property: DataFrame, raw_owners: DataFrame, pages: DataFrame, wh: Warehouse,
                    params: H.HousingParams, landings_per_batch: int | None = None,
-                   each_landing: bool = True) -> list[str]:
+                   each_landing: bool = True, arrived: Sequence[Arrival] | None = None) -> list[str]:
     """Bring the stored history up to date and record the changes; returns the batches written.
 
     All new landings go in one batch, or ``landings_per_batch`` at a time.
     With ``each_landing`` off a batch counts as one landing, its last: a
     first load needs no account of how it came about.  A rerun without new
-    files writes nothing.
+    files writes nothing.  ``arrived`` are the ``arrivals`` of these lines,
+    for a caller that has looked them up.
     """
-    H.require_columns(raw_property, H.PROPERTY_REQUIRED, "property")
-    H.require_columns(raw_owners, H.OWNER_REQUIRED, "owners")
+    if arrived is None:
+        arrived = arrivals(raw_property, raw_owners, wh, params)
     done = commits(wh)
-    new = _new_snapshots(raw_property, raw_owners, params.years, done[-1].landed_at if done else None)
+    new = _new_snapshots(arrived, done[-1].landed_at if done else None)
     landings = sorted({s.landed_at for s in new})
     if not landings:
         return []
     lookup = H.publish_zip_lookup(pages, wh, params)
+    since = _complete_since(arrived)
     size, written = landings_per_batch or len(landings), []
     for first in range(0, len(landings), size):
         group = landings[first : first + size]
         part = [s for s in new if s.landed_at in group]
         if not each_landing:
             part = [Snapshot(group[-1], year) for year in {s.year for s in part}]
-        written.append(_write_batch(part, raw_property, raw_owners, lookup, wh, params))
+        written.append(_write_batch(part, since, raw_property, raw_owners, lookup, wh, params))
     return written
 
 
-def _write_batch(part: list[Snapshot], raw_property: DataFrame, raw_owners: DataFrame, lookup: DataFrame,
-                 wh: Warehouse, params: H.HousingParams) -> str:
+def _write_batch(part: list[Snapshot], since: dict[int, datetime.datetime], raw_property: DataFrame,
+                 raw_owners: DataFrame, lookup: DataFrame, wh: Warehouse, params: H.HousingParams) -> str:
     batch = uuid.uuid4().hex[:12]
     times: dict[int, list] = {}
     for s in part:
@@ -187,7 +209,6 @@ def _write_batch(part: list[Snapshot], raw_property: DataFrame, raw_owners: Data
                      for at, after in zip(sorted(all_), [*sorted(all_)[1:], None])]
         snapshots = wh.spark.createDataFrame(
             following, f"__of string, {LANDED} timestamp_ntz, __next timestamp_ntz")
-        since = _complete_since(raw_property, raw_owners, list(times))
         complete = wh.spark.createDataFrame(
             [s for s in following if int(s[0]) in since and s[1] >= since[int(s[0])]], snapshots.schema)
         rows = _snapshot_rows(raw_property, raw_owners, lookup, complete, wh, params)

@@ -26,7 +26,7 @@ from sluice.plans import housing as H
 from sluice.plans.audit import AuditLog
 from sluice.sinks import Warehouse, require_unique_keys
 from sluice.operators.snapshots import loaded_before
-from sluice.plans.change_feed import update_history, update_runs
+from sluice.plans.change_feed import arrivals, update_history, update_runs
 
 HISTORY = ("silver", "history")
 RUNS = ("gold", "bracket_runs")
@@ -115,8 +115,12 @@ def correct_late_files(raw_property, raw_owners, pages, wh: Warehouse, params: H
     nothing.
     """
     early = (loaded_before(raw_property, cutoff), loaded_before(raw_owners, cutoff))
-    for lines in (early, (raw_property, raw_owners)):
-        update_history(*lines, pages, wh, params, each_landing=False)
+    # both updates learn from one search of the raw tables what has landed when
+    arrived = arrivals(raw_property, raw_owners, wh, params)
+    first_late = wh.spark.sql("SELECT CAST(? AS TIMESTAMP_NTZ)", args=[cutoff]).first()[0]
+    in_early = [a for a in arrived if a.landed_at and a.landed_at < first_late]
+    for lines, known in ((early, in_early), ((raw_property, raw_owners), arrived)):
+        update_history(*lines, pages, wh, params, each_landing=False, arrived=known)
         runs = update_runs(wh, params)
     return runs
 

@@ -84,6 +84,26 @@ def test_a_stop_inside_a_landing_neither_loses_nor_repeats_a_change(spark, raw,
     assert C.update_history(*raw, wh, PARAMS) == []
 
 
+def test_landings_of_both_tables_are_found_in_one_search(spark):
+    """Made-up lines: one without a landing time, one without a year, one of a year nobody asked for, one repeated."""
+    import datetime as dt
+    first, second, third = (dt.datetime(2020, month, 1) for month in (1, 2, 3))
+    schema = "yr string, src_file string, loaded_at timestamp_ntz"
+    prop = spark.createDataFrame([(" 2019", "p", first), ("2019", "p", second), ("2019", "p", second), ("2020", "p", None),
+                                  (None, "p", second), ("1999", "p", third)], schema)
+    owners = spark.createDataFrame([("", "owners_2019.txt", second), ("", "owners_2020.txt", third)], schema)
+    for c in {*H.PROPERTY_REQUIRED, *H.OWNER_REQUIRED} - {"yr"}:
+        prop, owners = prop.withColumn(c, F.lit(None).cast("string")), owners.withColumn(c, F.lit(None).cast("string"))
+    found = C.arrivals(prop, owners, Warehouse(spark, new_work_dir(spark, "test-arrivals")), PARAMS)
+    assert {(a.table, a.landed_at, a.year) for a in found} == {
+        ("property", first, 2019), ("property", second, 2019), ("property", None, 2020), ("property", second, None),
+        ("property", third, None), ("owners", second, 2019), ("owners", third, 2020)}
+    assert len(found) == 7
+    assert [(s.landed_at, s.year) for s in C._new_snapshots(found, first)] == [
+        (second, None), (second, 2019), (third, None), (third, 2020)]
+    assert C._complete_since(found) == {2019: second}
+
+
 def test_states_compare_with_nulls_equal(spark):
     def state(*rows):
         return spark.createDataFrame(rows, C.STATE_SCHEMA).drop("batch")

@@ -125,6 +125,20 @@ def test_late_correction_equals_runs_from_all_files(spark, raw, params, backfill
     assert as_multiset(again) == as_multiset(expected)
 
 
+def test_late_correction_looks_up_the_landings_once(spark, raw, params, monkeypatch):
+    look_up, calls = change_feed.arrivals, []
+
+    def counted(*args):
+        calls.append(1)
+        return look_up(*args)
+
+    for module in (change_feed, HI):
+        monkeypatch.setattr(module, "arrivals", counted)
+    wh = Warehouse(spark, new_work_dir(spark, "test-late-once"))
+    HI.correct_late_files(*raw, wh, params, "2026-01-01")
+    assert len(calls) == 1 and len({s.batch for s in change_feed.commits(wh)}) == 2
+
+
 def test_runs_never_overlap_and_neighbours_differ(spark):
     runs = Q.bracket_runs(spark, data_dir(ROOT_SCALE))
     by_account: dict[str, list] = {}
