create_once_reports: clean only the years that later files change

Symptom: The second run, over all files, cleaned and gated every year again and built the ZIP lookup again, though later files hold lines of a few years only.
Evidence: On the small input of 0.01 GB the query read 3,063,965 rows and wrote 62 MB of shuffle data, part of it for years that had not changed since the first run.
Fix: The second run looks up which years have later lines, cleans and gates those, and joins them with the clean rows that the first run staged for the others. Clean tables, history, runs and logs are complete after it, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3059 -> 2124 s, shuffle 6.54 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.13 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 956 -> 956 MB; at 6 GB of input CPU 11976 -> 7804 s, shuffle 39.80 -> 26.84 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 18.86 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 2415 -> 1576 s, shuffle 4.68 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.25 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 956 -> 956 MB.

@@ -50,3 +50,8 @@ def loaded_before(df: DataFrame, cutoff: str | None, loaded_col: str = "loaded_a
     dtype = dict(df.dtypes)[loaded_col]
     return df.filter(F.col(loaded_col) < F.lit(cutoff).cast(dtype))
 
+
+def loaded_since(df: DataFrame, cutoff: str, loaded_col: str = "loaded_at") -> DataFrame:
+    """The lines that ``loaded_before`` leaves out, those without a load time included."""
+    loaded = F.col(loaded_col)
+    return df.filter((loaded >= F.lit(cutoff).cast(dict(df.dtypes)[loaded_col])) | loaded.isNull())

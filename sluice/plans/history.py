@@ -17,6 +17,7 @@ stores are single-writer and a rewrite is not atomic.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from sluice.plans import housing as H
 from sluice.plans.audit import AuditLog
 from sluice.sinks import Warehouse, require_unique_keys
-from sluice.operators.snapshots import loaded_before
+from sluice.operators.snapshots import loaded_before, loaded_since
 from sluice.plans.change_feed import arrivals, update_history, update_runs
 
 HISTORY = ("silver", "history")
@@ -136,16 +137,40 @@ def build_reports(runs: DataFrame, params: H.HousingParams) -> dict[str, DataFra
     }
 
 
+def add_later_files(first: H.HistoryBuild, raw_property, raw_owners, pages, wh: Warehouse, params: H.HousingParams,
+                    cutoff: str) -> DataFrame:
+    """The history of all files, where ``first`` was built from those landed before ``cutoff``.
+
+    Later files change only the years they have lines of.  Just these are
+    cleaned and gated again; the clean rows of all other years still hold.
+    """
+    years, later = H.landed_years(loaded_since(raw_property, cutoff), loaded_since(raw_owners, cutoff), params.years)
+    lines = {table: Counter(first.raw_rows[table]) + Counter(found) for table, found in later.items()}
+    build = H.build_history(raw_property, raw_owners, pages, wh, replace(params, years=tuple(y.year for y in years)),
+                            write=False, zip_lookup=first.zip_lookup, landed=(years, lines))
+    unchanged = sorted(set(first.passing_years) - set(years))
+    clean = []
+    for table, before, now in (("property", first.property_clean, build.property_clean),
+                               ("owners", first.owner_clean, build.owner_clean)):
+        passing = now.filter(F.col(H.YEAR).isin(build.passing_years))
+        if build.passing_years:
+            wh.overwrite(passing, "silver", table, [H.YEAR], partitions_only=True)
+        clean.append(before.filter(F.col(H.YEAR).isin(unchanged)).unionByName(passing))
+    history = H.join_history_rows(*clean, first.zip_lookup)
+    return wh.overwrite(history, *HISTORY, [H.YEAR]).select(*H.HISTORY_COLUMNS)
+
+
 def create_reports_once(raw_property, raw_owners, pages, wh: Warehouse, params: H.HousingParams,
                         first_cutoff: str) -> dict[str, DataFrame]:
     """Two runs (files before ``first_cutoff``, then all files); reports only written when absent."""
-    out: dict[str, DataFrame] = {}
-    for cutoff in (first_cutoff, None):
-        build = H.build_history(raw_property, raw_owners, pages, wh, replace(params, files_before=cutoff))
-        runs = publish_runs(wh, build.history, params)
-        for name, df in build_reports(runs, params).items():
-            out[name], _ = wh.create_once(df, "gold", name)
-    return out
+    def publish(history: DataFrame) -> dict[str, DataFrame]:
+        reports = build_reports(publish_runs(wh, history, params), params)
+        return {name: wh.create_once(df, "gold", name)[0] for name, df in reports.items()}
+
+    first = H.build_history(raw_property, raw_owners, pages, wh, replace(params, files_before=first_cutoff))
+    publish(first.history)
+    return publish(add_later_files(first, raw_property, raw_owners, pages, wh, replace(params, files_before=None),
+                                   first_cutoff))
 
 
 @dataclass(frozen=True)

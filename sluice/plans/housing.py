@@ -635,6 +635,7 @@ class HistoryBuild:
     checks: DataFrame
     gates: list = field(default_factory=list)
     passing_years: list = field(default_factory=list)
+    raw_rows: dict = field(default_factory=dict)
 
 
 NOTEBOOK = {"zip": "zip_codes_silver", "owners": "owners_silver", "property": "property_silver"}
@@ -782,6 +783,7 @@ def build_history(
     log: AuditLog | None = None,
     write: bool = True,
     zip_lookup: DataFrame | None = None,
+    landed: tuple[list, dict] | None = None,
 ) -> HistoryBuild:
     """Clean, gate and join every year at once into the history table.
 
@@ -790,7 +792,8 @@ def build_history(
     stops the job; a failed property or owner gate drops only its year.
     Gate results (a few rows per year) are the only data collected.
     A ``zip_lookup`` already published by ``publish_zip_lookup`` is
-    reused instead of rebuilt.  With ``write`` off, a ``log`` passed in is
+    reused instead of rebuilt, and so is what ``landed_years`` has found of
+    these lines (``landed``).  With ``write`` off, a ``log`` passed in is
     left for the caller to save once it has stored the rows.
     """
     save_log = write or log is None
@@ -802,7 +805,7 @@ def build_history(
 
     if zip_lookup is None:
         zip_lookup = publish_zip_lookup(pages, warehouse, params, log)
-    years, raw_rows = landed_years(raw_property, raw_owners, params.years)
+    years, raw_rows = landed or landed_years(raw_property, raw_owners, params.years)
     steps = (("property_silver", "bronze.property", "silver.property_{}"),
              ("owners_silver", "bronze.owners", "silver.owners_{}"), ("joined_silver", "silver", "silver.history"))
     for y in years:
@@ -865,7 +868,7 @@ def build_history(
     if save_log:
         log.flush()
     gate_rows = [(g, y, "FAIL" if f else "PASS", sorted(f)) for (g, y), f in gates.items()]
-    return HistoryBuild(history, zip_lookup, prop, owners, checks, gate_rows, passing)
+    return HistoryBuild(history, zip_lookup, prop, owners, checks, gate_rows, passing, raw_rows)
 
 
 def merge_year(history: DataFrame | None, source: DataFrame,

@@ -172,6 +172,42 @@ def test_create_once_keeps_first_reports(spark, raw, params):
     assert as_multiset(reports["stability_report"].collect()) == as_multiset(expected)
 
 
+def test_second_run_of_the_reports_cleans_only_years_with_later_lines(spark, raw, params, monkeypatch):
+    """Made-up lines: two of 2022 without an account, which fail that year from then on, and one without a load time."""
+    import datetime as dt
+    prop, owners, pages = raw
+    made_up = [dict({c: None for c in prop.columns}, acct=account, yr=year, site_addr_1=street, site_addr_2="TALLOW",
+                    site_addr_3="77015", state_class="A1", bld_ar="1", land_ar="1", tot_mkt_val="100000",
+                    src_file="made_up.txt", loaded_at=landed)
+               for account, year, street, landed in (("", "2022", "1 A ST", dt.datetime(2026, 3, 1)),
+                                                     ("", "2022", "2 B ST", dt.datetime(2026, 3, 1)),
+                                                     ("made up", "2018", "3 C ST", None))]
+    prop = prop.unionByName(spark.createDataFrame([tuple(r[c] for c in prop.columns) for r in made_up], prop.schema))
+    wh, ref = (Warehouse(spark, new_work_dir(spark, f"test-once-{name}")) for name in ("later", "later-ref"))
+    clean, cleaned = H.clean_property, []
+
+    def noted(lines, years):
+        cleaned.append(set(years))
+        return clean(lines, years)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(H, "clean_property", noted)
+        HI.create_reports_once(prop, owners, pages, wh, params, "2024-06-01")
+    whole = H.build_history(prop, owners, pages, ref, params)
+    assert 2022 not in {y.year for y in whole.passing_years}
+    for layer, name in (HI.HISTORY, HI.RUNS):
+        expected = whole.history if name == "history" else H.bracket_runs(whole.history)
+        assert as_multiset(wh.read(layer, name).select(*expected.columns).collect()) == as_multiset(expected.collect())
+    logged = [{(r["notebook"], r["stage"], r["metric_name"]): r["metric_value"]
+               for r in AuditLog(store, "run").read("metric_log").collect()} for store in (wh, ref)]
+    assert logged[0] == logged[1]
+
+    later = {int(r["y"]) for t, year in ((prop, H.property_year(prop)), (owners, H.owner_year(owners)))
+             for r in t.filter("loaded_at >= '2024-06-01' or loaded_at is null").select(year.alias("y")).distinct().collect()
+             if r["y"] and int(r["y"]) in params.years}
+    assert cleaned == [set(params.years), later] and later < set(params.years)
+
+
 def test_audit_logs_record_every_stage(spark):
     root = data_dir(ROOT_SCALE)
     runs = {(r["notebook"], r["stage"]): r for r in Q.run_log(spark, root).collect()}
