@@ -66,3 +66,19 @@ def test_input_contract_reports_empty_sources(spark):
     rows = H.input_contract(empty(H.PROPERTY_REQUIRED), empty([*H.OWNER_REQUIRED, "src_file"]), empty(H.ZIP_REQUIRED))
     assert sorted((r["source"], r["complete_rows"], r["status"]) for r in rows.collect()) == [
         ("owner_lines", 0, "FAIL"), ("property_rolls", 0, "FAIL"), ("zip_page_extract", 0, "FAIL")]
+
+
+def test_orphan_report_reads_the_property_rows_once_for_each_side(spark):
+    """Rows without a year, ZIP or account, and repeated ones, count as unmatched or matched like any other."""
+    first, second = D(2020, 1, 1), D(2021, 1, 1)
+    prop = spark.createDataFrame(
+        [("1", first, "77001"), ("1", first, "77001"), ("2", first, None), (None, first, "77002"), ("3", second, "99999"),
+         ("4", None, "77001")], f"{H.ACCOUNT} string, {H.YEAR} date, dim_zip_code string")
+    owners = spark.createDataFrame([("1", first), ("9", first), ("9", second), ("5", None)], f"{H.ACCOUNT} string, {H.YEAR} date")
+    lookup = spark.createDataFrame([("77001",), ("77002",), ("77003",)], "dim_zip_code string")
+    report = H.orphan_report(prop, owners, lookup)
+    assert {tuple(r) for r in report.collect()} == {(first, 1, 1, 2, 1), (second, 1, 3, 1, 1), (None, 0, 2, 1, 1)}
+    sources = report._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert sources == 4  # property rows twice, owners and lookup
+    none = H.orphan_report(prop.limit(0), owners, lookup)
+    assert none.collect() == []
